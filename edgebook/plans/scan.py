@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, EXAMPLE_AS_OF, BettingConfig
 from edgebook.operators import market as M
+from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
 from edgebook.sources.tables import read_dimension, read_table
@@ -80,7 +81,9 @@ def scan_value_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS
 
 def tracked_events(spark: SparkSession, root: str) -> DataFrame:
     polls = read_table(spark, root, "odds_polls").select("seq", "id", "sport")
-    return M.tracked_events(polls, read_dimension(spark, root, "tracked_leagues"))
+    return M.tracked_events(polls, read_dimension(spark, root, "tracked_leagues")).select(
+        "seq", "id", "sport", "league_pos"
+    )
 
 
 def events_in_horizon(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
@@ -89,8 +92,10 @@ def events_in_horizon(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_
 
 
 def latest_odds_poll(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
-    polls = read_table(spark, root, "odds_polls")
-    return M.latest_odds_poll(polls, as_of)
+    polls = read_table(spark, root, "odds_polls").select("seq", "id", "polled_at", "sport", "commence_time")
+    return M.latest_odds_poll(polls.withColumn("home_team", F.lit(None)).withColumn("away_team", F.lit(None)), as_of).select(
+        "id", "seq", "polled_at", "sport", "commence_time"
+    )
 
 
 def flatten_quotes(spark: SparkSession, root: str, market: str = DEFAULT.market) -> DataFrame:
@@ -189,3 +194,74 @@ def run_scan(
     appended.write.mode("errorifexists").parquet(coupons_path)
     alert_rows(picks, inputs.tracked, cfg).write.mode("errorifexists").parquet(outbox_path)
     return ScanResult(n, coupons_path, outbox_path)
+
+
+# Reference SQL (DuckDB) of the scan queries, over the landed tables by name.
+
+TRACKED_EVENTS_SQL = """
+SELECT p.seq, p.id, p.sport, t.league_pos
+FROM odds_polls p JOIN tracked_leagues t ON t.league_key = p.sport"""
+
+EVENTS_IN_HORIZON_SQL = f"""
+SELECT seq, id, kickoff FROM (SELECT seq, id, {P.iso_utc('commence_time', True)} AS kickoff FROM odds_polls)
+WHERE kickoff > {P.AS_OF} AND kickoff < {P.AS_OF} + INTERVAL 48 HOUR"""
+
+_LATEST_POLLS_CTE = f"""
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, seq DESC) AS rn
+                 FROM odds_polls WHERE polled_at <= {P.AS_OF_TZ}) WHERE rn = 1)"""
+
+LATEST_ODDS_POLL_SQL = f"""
+WITH {_LATEST_POLLS_CTE}
+SELECT id, seq, polled_at, sport, commence_time FROM latest"""
+
+FLATTEN_QUOTES_SQL = f"""
+WITH {P.quotes_cte('odds_polls')}
+SELECT seq, quote_pos, id, bookmaker, outcome, price FROM quotes"""
+
+MARKET_CONSENSUS_SQL = f"""
+WITH {_LATEST_POLLS_CTE}, {P.quotes_cte('latest')}
+{P.CONSENSUS_SELECT}"""
+
+LEAGUE_PROFIT_SQL = f"""
+SELECT sport, {P.money_sum('profit')} AS profit FROM bet_ledger WHERE sport IS NOT NULL GROUP BY sport"""
+
+LEAGUE_STAKE_POLICY_SQL = f"""
+WITH {P.POLICY_CTE}
+SELECT league_key, profit, stake, min_edge FROM policy"""
+
+_CANDIDATES_CTE = f"""
+{_LATEST_POLLS_CTE},
+upcoming AS (
+  SELECT l.*, t.league_pos FROM latest l JOIN tracked_leagues t ON t.league_key = l.sport
+  WHERE {P.iso_utc('l.commence_time', True)} > {P.AS_OF}
+    AND {P.iso_utc('l.commence_time', True)} < {P.AS_OF} + INTERVAL 48 HOUR
+    AND NOT EXISTS (SELECT 1 FROM coupons c WHERE c.id = l.id)),
+{P.quotes_cte('upcoming')},
+consensus AS ({P.CONSENSUS_SELECT}),
+{P.POLICY_CTE},
+candidates AS (
+  SELECT c.*, u.sport, u.home_team, u.away_team, u.commence_time, p.stake, p.min_edge
+  FROM consensus c JOIN upcoming u ON u.id = c.id JOIN policy p ON p.league_key = u.sport
+  WHERE lower(c.outcome) <> 'draw' AND c.n_quotes >= 3 AND c.best_price BETWEEN 1.80 AND 4.50
+    AND round(c.edge, 9) > CAST(p.min_edge AS DOUBLE)),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(edge, 9) DESC, first_pos) AS rk
+                 FROM candidates) WHERE rk = 1)"""
+
+VALUE_CANDIDATES_SQL = f"""
+WITH {_CANDIDATES_CTE}
+SELECT id, outcome, best_price, edge, stake FROM candidates"""
+
+BEST_PICK_SQL = f"""
+WITH {_CANDIDATES_CTE}
+SELECT id, outcome, best_price AS odds, edge, stake FROM best"""
+
+SCAN_VALUE_BETS_SQL = f"""
+WITH {_CANDIDATES_CTE}
+SELECT id, sport, home_team AS home, away_team AS away, outcome, best_price AS odds, stake, edge,
+       commence_time AS time
+FROM best"""
+
+UNSEEN_EVENTS_SQL = """
+SELECT seq, id FROM odds_polls p WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE c.id = p.id)"""
