@@ -18,6 +18,7 @@ from edgebook.functions.times import parse_iso_utc, ts_literal
 from edgebook.operators import maintenance as MT
 from edgebook.operators import outbox as O
 from edgebook.operators import reporting as R
+from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_dimension, read_table
 
 EXAMPLE_DAY = date(2026, 3, 19)
@@ -225,3 +226,186 @@ def country_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def alias_league_profit(spark: SparkSession, root: str) -> DataFrame:
     return MT.alias_league_profit(_ledger(spark, root), read_dimension(spark, root, "league_aliases"))
+
+
+# Reference SQL (DuckDB) of the report queries.
+
+_TURNOVER = (
+    "coalesce(nullif(CAST(stake AS DECIMAL(18,2)), 0), nullif(CAST(stawka AS DECIMAL(18,2)), 0), 250)"
+)
+
+
+def _pct(num: str, den: str, places: int) -> str:
+    return f"CASE WHEN {den} > 0 THEN round(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) * 100, {places}) ELSE 0.0 END"
+
+
+ACTIVE_BETS_SQL = f"SELECT seq, id, sport, status, profit FROM bet_ledger WHERE {P.ACTIVE}"
+
+BANKROLL_TOTALS_SQL = f"""
+SELECT s AS profit, CAST(5000 + s AS DECIMAL(18,2)) AS bankroll, t AS turnover, {_pct('s', 't', 2)} AS yield
+FROM (SELECT {P.money_sum('profit')} AS s, CAST(coalesce(sum({_TURNOVER}), 0) AS DECIMAL(18,2)) AS t FROM bet_ledger)"""
+
+SETTLED_YIELD_SQL = f"""
+SELECT s AS profit, CAST(5000 + s AS DECIMAL(18,2)) AS bankroll, t AS turnover, {_pct('s', 't', 2)} AS yield
+FROM (SELECT {P.money_sum('profit')} AS s,
+             {P.money_sum("CASE WHEN status IN ('WIN', 'LOSS') THEN stake END")} AS t FROM bet_ledger)"""
+
+HIT_RATE_SQL = f"""
+SELECT w AS wins, l AS losses, {_pct('w', 'w + l', 1)} AS hit_rate
+FROM (SELECT count(*) FILTER (WHERE status = 'WIN') AS w, count(*) FILTER (WHERE status = 'LOSS') AS l
+      FROM bet_ledger)"""
+
+WIN_RATE_SQL = f"""
+SELECT s AS profit, n AS rows, pos AS positive, {_pct('pos', 'n', 1)} AS win_rate
+FROM (SELECT {P.money_sum('profit')} AS s, count(*) AS n, count(*) FILTER (WHERE profit > 0) AS pos FROM bet_ledger)"""
+
+TRAILING_PROFIT_SQL = f"""
+SELECT {P.money_sum('profit')} AS profit, count(*) AS rows FROM bet_ledger
+WHERE {P.iso_utc('time', True)} > {P.AS_OF} - INTERVAL 24 HOUR"""
+
+DAY_PROFIT_SQL = f"""
+SELECT DATE '2026-03-19' AS day, {P.money_sum('profit')} AS profit, count(*) AS rows FROM bet_ledger
+WHERE CAST({P.iso_utc('time')} AS DATE) = DATE '2026-03-19'"""
+
+MONTHLY_PROFIT_SQL = f"""
+SELECT month, profit, rows, CAST(row_number() OVER (ORDER BY month DESC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT strftime({P.iso_utc('time')}, '%Y-%m') AS month, {P.money_sum('profit')} AS profit, count(*) AS rows
+      FROM bet_ledger GROUP BY 1)"""
+
+DISCIPLINE_RANKING_SQL = f"""
+SELECT label, profit, rows, CAST(row_number() OVER (ORDER BY profit DESC, first_seq) AS INTEGER) AS position
+FROM (SELECT {P.REPORT_LABEL} AS label, {P.money_sum('profit')} AS profit, count(*) AS rows, min(seq) AS first_seq
+      FROM bet_ledger GROUP BY 1)"""
+
+_BREAKDOWN = f"""
+SELECT sport, profit, bets, CAST(row_number() OVER (ORDER BY profit DESC, first_seq) AS INTEGER) AS position
+FROM (SELECT sport, {P.money_sum('profit')} AS profit, count(*) AS bets, min(seq) AS first_seq
+      FROM bet_ledger WHERE {P.ACTIVE} GROUP BY sport)"""
+
+LEAGUE_BREAKDOWN_SQL = _BREAKDOWN
+
+CASH_MOVED_SQL = f"""
+SELECT {P.money_sum('abs(profit)')} AS cash_moved FROM bet_ledger
+WHERE (sport IS NOT DISTINCT FROM 'FINANCE' OR entry_type IS NOT DISTINCT FROM 'WITHDRAW')
+  AND status IS DISTINCT FROM 'ARCHIVED'"""
+
+DASHBOARD_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM coupons) AS open_coupons,
+       (SELECT count(*) FROM bet_ledger WHERE {P.ACTIVE}) AS active_bets"""
+
+_CURVE_CTE = f"""
+curve_rows AS (
+  SELECT seq, {P.iso_utc('time')} AS event_time, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p FROM bet_ledger),
+curve AS (
+  SELECT 0 AS point_no, NULL::BIGINT AS seq, NULL::TIMESTAMP AS event_time, CAST(5000 AS DECIMAL(18,2)) AS bankroll
+  UNION ALL
+  SELECT row_number() OVER w, seq, event_time, CAST(5000 + sum(p) OVER w AS DECIMAL(18,2))
+  FROM curve_rows
+  WINDOW w AS (ORDER BY event_time ASC NULLS FIRST, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+EQUITY_CURVE_SQL = f"""
+WITH {_CURVE_CTE}
+SELECT point_no, seq, event_time, bankroll FROM curve"""
+
+EQUITY_TAIL_SQL = f"""
+WITH {_CURVE_CTE}
+SELECT point_no, bankroll FROM curve ORDER BY point_no DESC LIMIT 100"""
+
+DOWNSAMPLE_CURVE_SQL = f"""
+WITH {_CURVE_CTE}, n AS (SELECT count(*) AS n FROM curve)
+SELECT point_no, event_time, bankroll FROM curve, n
+WHERE point_no % CAST(ceil(n / 8.0) AS BIGINT) = 0 OR point_no = n - 1"""
+
+LEDGER_TAIL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY seq DESC) AS INTEGER) AS position, seq, id, status, profit
+FROM (SELECT * FROM bet_ledger ORDER BY seq DESC LIMIT 5)"""
+
+RECENT_BETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY seq DESC) AS INTEGER) AS position, seq, home, away,
+       coalesce(nullif(score, ''), '@' || regexp_replace(regexp_replace(CAST(CAST(odds AS DECIMAL(18,6)) AS VARCHAR),
+                '0+$', ''), '\\.$', '')) AS shown,
+       profit
+FROM (SELECT * FROM bet_ledger WHERE {P.ACTIVE} ORDER BY seq DESC LIMIT 10)"""
+
+FIRST_COUPONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY seq) AS INTEGER) AS position, seq, id, home, away, time
+FROM (SELECT * FROM coupons ORDER BY seq LIMIT 10)"""
+
+LEAGUE_HISTORY_SQL = f"""
+SELECT seq, sport, CAST(row_number() OVER (PARTITION BY sport ORDER BY seq DESC) AS INTEGER) AS rank, profit,
+       CAST(sum(CAST(coalesce(profit, 0) AS DECIMAL(18,2))) OVER (PARTITION BY sport) AS DECIMAL(18,2))
+         AS league_profit,
+       count(*) OVER (PARTITION BY sport) AS league_bets
+FROM bet_ledger WHERE {P.ACTIVE}"""
+
+DASHBOARD_TILES_SQL = f"""
+SELECT profit, w AS wins, l AS losses, {_pct('w', 'w + l', 1)} AS hit_rate,
+       ({CASH_MOVED_SQL}) AS cash_moved, (SELECT count(*) FROM coupons) AS open_coupons, n AS active_bets
+FROM (SELECT {P.money_sum(f"CASE WHEN {P.ACTIVE} THEN profit END")} AS profit,
+             count(*) FILTER (WHERE {P.ACTIVE} AND status = 'WIN') AS w,
+             count(*) FILTER (WHERE {P.ACTIVE} AND status = 'LOSS') AS l,
+             count(*) FILTER (WHERE {P.ACTIVE}) AS n
+      FROM bet_ledger)"""
+
+FULL_REPORT_SQL = f"""
+WITH r AS (
+  SELECT seq, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p, {P.iso_utc('time')} AS t, {P.REPORT_LABEL} AS label
+  FROM bet_ledger)
+SELECT 'overall' AS section, 1 AS position, NULL AS label, CAST(sum(p) AS DECIMAL(18,2)) AS profit, count(*) AS n,
+       round(count(*) FILTER (WHERE p > 0) / count(*) * 100, 1) AS win_rate, sum(p) >= 0 AS positive
+FROM r HAVING count(*) > 0
+UNION ALL
+SELECT 'today', 1, '2026-03-20', CAST(coalesce(sum(p) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), 0)
+       AS DECIMAL(18,2)), count(*) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), NULL,
+       coalesce(sum(p) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), 0) >= 0
+FROM r HAVING count(*) > 0
+UNION ALL
+SELECT 'month', CAST(row_number() OVER (ORDER BY m DESC NULLS LAST) AS INTEGER), m, s, n, NULL, s >= 0
+FROM (SELECT strftime(t, '%Y-%m') AS m, CAST(sum(p) AS DECIMAL(18,2)) AS s, count(*) AS n FROM r GROUP BY 1)
+UNION ALL
+SELECT 'discipline', CAST(row_number() OVER (ORDER BY s DESC, f) AS INTEGER), label, s, n, NULL, s >= 0
+FROM (SELECT label, CAST(sum(p) AS DECIMAL(18,2)) AS s, count(*) AS n, min(seq) AS f FROM r GROUP BY 1)"""
+
+LEAGUE_LABELS_SQL = """
+SELECT sport,
+       replace(replace(replace(upper(sport), 'SOCCER_', ''), 'ICEHOCKEY_', ''), '_', ' ') AS alert,
+       coalesce(replace(replace(upper(sport), 'SOCCER_', ''), '_', ' '), 'INNE') AS report,
+       replace(sport, '_', ' ') AS dashboard
+FROM (SELECT DISTINCT sport FROM bet_ledger)"""
+
+_COUNTRY_CTE = """
+league_codes AS (
+  SELECT s.sport, coalesce(arg_min(r.code, r.priority), 'un') AS code
+  FROM (SELECT DISTINCT sport FROM bet_ledger) s
+  LEFT JOIN country_rules r ON contains(lower(s.sport), r.keyword)
+  GROUP BY s.sport)"""
+
+LEAGUE_COUNTRY_SQL = f"""
+WITH {_COUNTRY_CTE}
+SELECT sport, code FROM league_codes"""
+
+LEAGUE_TABLE_FLAGS_SQL = f"""
+WITH {_COUNTRY_CTE}, b AS ({_BREAKDOWN})
+SELECT b.sport, coalesce(c.code, 'un') AS code, b.profit, b.bets, b.position
+FROM b LEFT JOIN league_codes c ON c.sport IS NOT DISTINCT FROM b.sport"""
+
+COUNTRY_PROFIT_SQL = f"""
+WITH {_COUNTRY_CTE}
+SELECT coalesce(c.code, 'un') AS code, {P.money_sum('l.profit')} AS profit, count(*) AS bets,
+       count(DISTINCT coalesce(l.sport, chr(0))) AS leagues
+FROM bet_ledger l LEFT JOIN league_codes c ON c.sport IS NOT DISTINCT FROM l.sport
+WHERE {P.ACTIVE.replace('sport', 'l.sport').replace('status', 'l.status')}
+GROUP BY 1"""
+
+ALIAS_LEAGUE_PROFIT_SQL = f"""
+SELECT coalesce(a.new_key, l.sport) AS sport, {P.money_sum('l.profit')} AS profit, count(*) AS rows
+FROM bet_ledger l LEFT JOIN league_aliases a ON a.old_key = l.sport
+WHERE coalesce(a.new_key, l.sport) IS NOT NULL GROUP BY 1"""
+
+LEDGER_LINES_SQL = f"""
+SELECT seq, status IS NOT DISTINCT FROM 'WIN' AS won,
+       CASE WHEN status IS NOT DISTINCT FROM 'WIN' THEN '✅' ELSE '❌' END || ' ' || coalesce(home, '') || ' - '
+         || coalesce(away, '') || ' (' || coalesce(CAST(profit AS VARCHAR), 'None') || ' PLN)' AS line,
+       strftime({P.iso_utc('time')}, '%d.%m') AS day,
+       CASE WHEN profit IS NOT NULL THEN printf('%+.2f', profit) END AS signed_profit
+FROM bet_ledger"""
