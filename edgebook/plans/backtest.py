@@ -16,6 +16,7 @@ from edgebook.functions.money import money_sum
 from edgebook.operators import market as M
 from edgebook.operators import replay as RP
 from edgebook.operators import settlement as S
+from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_dimension, read_table
 
 
@@ -42,7 +43,7 @@ def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
         money_sum(F.when(is_graded, F.col("stake"))).alias("staked"),
     ).withColumn(
         "roi",
-        F.when(F.col("staked") != 0, F.round(F.col("profit").cast("double") / F.col("staked").cast("double") * 100, 2)),
+        F.when(F.col("staked") != 0, F.col("profit").cast("double") / F.col("staked").cast("double") * 100),
     )
 
 
@@ -51,3 +52,40 @@ def bankroll_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB): every tracked poll judged at its own poll time, the
+# first pick per match, graded against the match's last landed result.
+
+FIRST_POLL_PICKS_CTE = f"""
+{P.POLICY_CTE},
+live AS (
+  SELECT p.* FROM odds_polls p JOIN tracked_leagues t ON t.league_key = p.sport
+  WHERE {P.iso_utc('p.commence_time', True)} > timezone('UTC', p.polled_at)
+    AND {P.iso_utc('p.commence_time', True)} < timezone('UTC', p.polled_at) + INTERVAL 48 HOUR),
+{P.quotes_cte('live')},
+cons AS (
+  SELECT seq, id, outcome, count(*) AS n_quotes, max(price) AS best_price, avg(1.0 / price) * max(price) - 1 AS edge,
+         min(quote_pos) AS first_pos
+  FROM quotes WHERE price > 0 GROUP BY seq, id, outcome),
+cand AS (
+  SELECT c.*, l.sport, pol.stake FROM cons c JOIN live l ON l.seq = c.seq JOIN policy pol ON pol.league_key = l.sport
+  WHERE lower(c.outcome) <> 'draw' AND c.n_quotes >= 3 AND c.best_price BETWEEN 1.80 AND 4.50
+    AND round(c.edge, 9) > CAST(pol.min_edge AS DOUBLE)),
+per_poll AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY round(edge, 9) DESC, first_pos) AS rk
+                 FROM cand) WHERE rk = 1),
+first_pick AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rk2 FROM per_poll) WHERE rk2 = 1)"""
+
+PICK_BACKTEST_SQL = f"""
+WITH {FIRST_POLL_PICKS_CTE}, {P.MATCH_SCORES_CTE},
+picks AS (SELECT id, sport, outcome, best_price AS odds, stake FROM first_pick),
+graded AS ({P.graded_select('picks')}),
+agg AS (
+  SELECT p.sport, count(*) AS picks, count(g.id) AS graded, count(*) FILTER (WHERE g.status = 'WIN') AS wins,
+         {P.money_sum('g.profit')} AS profit, {P.money_sum('CASE WHEN g.id IS NOT NULL THEN p.stake END')} AS staked
+  FROM picks p LEFT JOIN graded g ON g.id = p.id GROUP BY p.sport)
+SELECT sport, picks, graded, wins, profit, staked,
+       CASE WHEN staked <> 0 THEN CAST(profit AS DOUBLE) / CAST(staked AS DOUBLE) * 100 END AS roi
+FROM agg"""

@@ -293,26 +293,16 @@ DASHBOARD_COUNTS_SQL = f"""
 SELECT (SELECT count(*) FROM coupons) AS open_coupons,
        (SELECT count(*) FROM bet_ledger WHERE {P.ACTIVE}) AS active_bets"""
 
-_CURVE_CTE = f"""
-curve_rows AS (
-  SELECT seq, {P.iso_utc('time')} AS event_time, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p FROM bet_ledger),
-curve AS (
-  SELECT 0 AS point_no, NULL::BIGINT AS seq, NULL::TIMESTAMP AS event_time, CAST(5000 AS DECIMAL(18,2)) AS bankroll
-  UNION ALL
-  SELECT row_number() OVER w, seq, event_time, CAST(5000 + sum(p) OVER w AS DECIMAL(18,2))
-  FROM curve_rows
-  WINDOW w AS (ORDER BY event_time ASC NULLS FIRST, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
-
 EQUITY_CURVE_SQL = f"""
-WITH {_CURVE_CTE}
+WITH {P.EQUITY_CURVE_CTE}
 SELECT point_no, seq, event_time, bankroll FROM curve"""
 
 EQUITY_TAIL_SQL = f"""
-WITH {_CURVE_CTE}
+WITH {P.EQUITY_CURVE_CTE}
 SELECT point_no, bankroll FROM curve ORDER BY point_no DESC LIMIT 100"""
 
 DOWNSAMPLE_CURVE_SQL = f"""
-WITH {_CURVE_CTE}, n AS (SELECT count(*) AS n FROM curve)
+WITH {P.EQUITY_CURVE_CTE}, n AS (SELECT count(*) AS n FROM curve)
 SELECT point_no, event_time, bankroll FROM curve, n
 WHERE point_no % CAST(ceil(n / 8.0) AS BIGINT) = 0 OR point_no = n - 1"""
 

@@ -241,7 +241,7 @@ upcoming AS (
 consensus AS ({P.CONSENSUS_SELECT}),
 {P.POLICY_CTE},
 candidates AS (
-  SELECT c.*, u.sport, u.home_team, u.away_team, u.commence_time, p.stake, p.min_edge
+  SELECT c.*, u.seq AS poll_seq, u.league_pos, u.sport, u.home_team, u.away_team, u.commence_time, p.stake, p.min_edge
   FROM consensus c JOIN upcoming u ON u.id = c.id JOIN policy p ON p.league_key = u.sport
   WHERE lower(c.outcome) <> 'draw' AND c.n_quotes >= 3 AND c.best_price BETWEEN 1.80 AND 4.50
     AND round(c.edge, 9) > CAST(p.min_edge AS DOUBLE)),
@@ -265,3 +265,12 @@ FROM best"""
 
 UNSEEN_EVENTS_SQL = """
 SELECT seq, id FROM odds_polls p WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE c.id = p.id)"""
+
+APPEND_COUPONS_SQL = f"""
+WITH {_CANDIDATES_CTE},
+span AS (SELECT coalesce(max(poll_seq), 0) + 1 AS span FROM best)
+SELECT seq, id, home, away, outcome, odds, stake, sport, time, false AS is_new FROM coupons
+UNION ALL
+SELECT (SELECT coalesce(max(seq), -1) + 1 FROM coupons) + league_pos * span + poll_seq, id, home_team, away_team,
+       outcome, best_price, CAST(stake AS DOUBLE), sport, commence_time, true
+FROM best, span"""

@@ -18,6 +18,7 @@ from edgebook.functions.money import MONEY, money_sum, ratio_pct
 from edgebook.functions.times import sync_text, ts_literal
 from edgebook.operators import maintenance as MT
 from edgebook.operators import reporting as R
+from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_dimension, read_table
 
 DASHBOARD_FIELDS = ("bankroll", "zysk_total", "zysk_24h", "obrot", "yield", "last_sync", "upcoming_val", "history_graph")
@@ -200,3 +201,50 @@ def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
     for p in parts:
         out = out.unionByName(p.select("r.*"))
     return out
+
+
+# Reference SQL (DuckDB) of the snapshot queries.
+
+SNAPSHOT_HISTORY_CHECK_SQL = """
+SELECT seq,
+       coalesce(abs(bankroll - (5000 + zysk_total)) <= 0.01 + 1e-9, false) AS bankroll_ok,
+       coalesce(CASE WHEN obrot <= 0 THEN yield = 0
+                     ELSE abs(yield - round(zysk_total / obrot * 100, 2)) <= 0.01 + 1e-9 END, false) AS yield_ok,
+       coalesce(history_graph IS NOT NULL AND len(history_graph) <= 100 AND len(history_graph) > 0
+                AND abs(history_graph[-1] - bankroll) <= 0.01 + 1e-9, false) AS curve_ok,
+       try_strptime(last_sync, '%d.%m.%Y %H:%M') AS sync_time
+FROM dashboard_snapshots"""
+
+CREDIT_SNAPSHOT_SQL = """
+SELECT CAST(round(coalesce(s.bankroll, 0) + d.credit, 2) AS DECIMAL(18,2)) AS bankroll, s.zysk_total, s.zysk_24h,
+       s.obrot, s.yield, '20.03.2026 12:00' AS last_sync, s.upcoming_val, s.history_graph
+FROM (SELECT * FROM dashboard_snapshots ORDER BY seq DESC LIMIT 1) s,
+     (SELECT CAST(coalesce(sum(CAST(amount AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS credit FROM cash_movements
+      WHERE kind = 'deposit' AND amount IS NOT NULL AND moved_at <= TIMESTAMPTZ '2026-03-20 12:00:00+00') d"""
+
+_TRAILING = f"""(SELECT {P.money_sum('profit')} FROM bet_ledger
+                 WHERE {P.iso_utc('time', True)} > {P.AS_OF} - INTERVAL 24 HOUR)"""
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+WITH {P.EQUITY_CURVE_CTE},
+tot AS (SELECT {P.money_sum('profit')} AS s,
+               CAST(coalesce(sum(coalesce(nullif(CAST(stake AS DECIMAL(18,2)), 0),
+                    nullif(CAST(stawka AS DECIMAL(18,2)), 0), 250)), 0) AS DECIMAL(18,2)) AS t FROM bet_ledger),
+tail AS (SELECT list(bankroll ORDER BY point_no) AS g FROM (SELECT * FROM curve ORDER BY point_no DESC LIMIT 100))
+SELECT CAST(5000 + s AS DECIMAL(18,2)) AS bankroll, s AS zysk_total, {_TRAILING} AS zysk_24h, t AS obrot,
+       CASE WHEN t > 0 THEN round(CAST(s AS DOUBLE) / CAST(t AS DOUBLE) * 100, 2) ELSE 0.0 END AS yield,
+       '20.03.2026 12:00' AS last_sync, (SELECT count(*) FROM coupons) AS upcoming_val, g AS history_graph
+FROM tot, tail"""
+
+SUMMARY_SNAPSHOT_SQL = f"""
+WITH a AS (
+  SELECT {P.money_sum('profit')} AS s, count(*) FILTER (WHERE status = 'WIN') AS w,
+         count(*) FILTER (WHERE status = 'LOSS') AS l,
+         {P.money_sum("CASE WHEN status IN ('WIN', 'LOSS') THEN stake END")} AS st
+  FROM bet_ledger),
+p AS (SELECT coalesce(list(seq ORDER BY seq), []) AS preview FROM (SELECT seq FROM bet_ledger ORDER BY seq DESC LIMIT 10))
+SELECT CAST(5000 + s AS DECIMAL(18,2)) AS bankroll, s AS total_profit, {_TRAILING} AS last_24h,
+       CASE WHEN w + l > 0 THEN round(w / (w + l) * 100, 1) ELSE 0.0 END AS accuracy,
+       CASE WHEN st > 0 THEN round(CAST(s AS DOUBLE) / CAST(st AS DOUBLE) * 100, 2) ELSE 0.0 END AS yield,
+       w + l AS total_matches, '20.03.2026 12:00' AS last_update, preview AS history_preview
+FROM a, p"""

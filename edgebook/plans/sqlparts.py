@@ -116,3 +116,15 @@ def graded_select(coupons: str) -> str:
               ELSE CAST(-c.stake AS DECIMAL(18,2)) END AS profit,
          CAST(m.home_goals AS VARCHAR) || ':' || CAST(m.away_goals AS VARCHAR) AS score
   FROM {coupons} c JOIN match_scores m ON m.id = c.id"""
+
+
+# The equity curve: seed point 0, then capital plus running profit in time order.
+EQUITY_CURVE_CTE = f"""
+curve_rows AS (
+  SELECT seq, {iso_utc('time')} AS event_time, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p FROM bet_ledger),
+curve AS (
+  SELECT 0 AS point_no, NULL::BIGINT AS seq, NULL::TIMESTAMP AS event_time, CAST(5000 AS DECIMAL(18,2)) AS bankroll
+  UNION ALL
+  SELECT row_number() OVER w, seq, event_time, CAST(5000 + sum(p) OVER w AS DECIMAL(18,2))
+  FROM curve_rows
+  WINDOW w AS (ORDER BY event_time ASC NULLS FIRST, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""

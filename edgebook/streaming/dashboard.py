@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from edgebook.functions.money import MONEY
 from edgebook.operators.reporting import is_active
+from edgebook.plans import sqlparts as P
 from edgebook.session import new_work_dir
 from edgebook.streaming.sources import table_stream, trigger_options
 
@@ -62,3 +63,11 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{work}/tables").select(
         "kind", "sport", F.col("profit").cast(MONEY).alias("profit"), "bets"
     )
+
+
+# Reference SQL (DuckDB): the batch result the stream must equal.
+STREAM_DASHBOARD_SQL = f"""
+SELECT 'league' AS kind, sport, {P.money_sum('profit')} AS profit, count(*) AS bets
+FROM bet_ledger WHERE {P.ACTIVE} GROUP BY sport
+UNION ALL
+SELECT 'total', NULL, {P.money_sum('profit')}, count(*) FROM bet_ledger WHERE {P.ACTIVE}"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgebook.plans import sqlparts as P
 from edgebook.session import new_work_dir
 from edgebook.sources.feeds import typed_odds, typed_scores
 from edgebook.streaming.sources import table_stream, trigger_options
@@ -48,3 +49,10 @@ def stream_scores_landing(spark: SparkSession, root: str) -> DataFrame:
     q = land_scores(spark, table_stream(spark, root, "score_polls"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/table").select("seq", "id", "polled_at", "completed")
+
+
+# Reference SQL (DuckDB): every landed row exactly once.
+STREAM_ODDS_LANDING_SQL = f"""
+SELECT seq, sport, polled_at, id, {P.iso_utc('commence_time', True)} AS kickoff FROM odds_polls"""
+
+STREAM_SCORES_LANDING_SQL = "SELECT seq, id, polled_at, completed FROM score_polls"

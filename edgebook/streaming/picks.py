@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from edgebook.config import DEFAULT, BettingConfig
 from edgebook.operators import market as M
 from edgebook.operators.replay import poll_picks
+from edgebook.plans.backtest import FIRST_POLL_PICKS_CTE
 from edgebook.session import new_work_dir
 from edgebook.sources.tables import read_dimension, read_table
 from edgebook.streaming.batches import earlier_batches, read_all, write_batch
@@ -75,3 +76,10 @@ def stream_picks(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_picks(spark, f"{work}/state").select("id", "poll_seq", "outcome", "odds", "stake", "edge")
+
+
+# Reference SQL (DuckDB): the batch replay the stream must equal.
+STREAM_PICKS_SQL = f"""
+WITH {FIRST_POLL_PICKS_CTE}
+SELECT id, seq AS poll_seq, outcome, best_price AS odds, stake, edge FROM first_pick f
+WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE c.id = f.id)"""

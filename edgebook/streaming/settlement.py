@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edgebook.functions.scores import is_completed, scores_usable
 from edgebook.operators import settlement as S
+from edgebook.plans import sqlparts as P
 from edgebook.session import new_work_dir
 from edgebook.sources.tables import read_table
 from edgebook.streaming.batches import earlier_batches, read_all, write_batch
@@ -90,3 +91,17 @@ def stream_settlement(spark: SparkSession, root: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_settlements(spark, f"{work}/state").select("id", "result_seq", "status", "profit", "score")
+
+
+# Reference SQL (DuckDB): the batch result the stream must equal.
+STREAM_SETTLEMENT_SQL = f"""
+WITH {P.DEDUPED_COUPONS_CTE},
+open_coupons AS (SELECT * FROM deduped d WHERE NOT EXISTS (SELECT 1 FROM bet_ledger l WHERE l.id = d.id)),
+first_usable AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM score_polls
+                 WHERE coalesce(completed, false) AND {P.SCORES_USABLE}) WHERE rn = 1),
+match_scores AS (
+  SELECT id, seq AS result_seq, home_team, away_team, {P.goals('home_team')} AS home_goals,
+         {P.goals('away_team')} AS away_goals FROM first_usable),
+graded AS ({P.graded_select('open_coupons')})
+SELECT id, result_seq, status, profit, score FROM graded"""
