@@ -7,8 +7,12 @@ sort key, which splits even one hot timestamp or league across tasks because
 partition and group) are turned into offsets with a small window, and each
 row adds its partition's offset to a running sum inside its own partition.
 
-The partition count is fixed explicitly so that adaptive execution does not
-coalesce the range partitions between the two uses of the same exchange.
+The range partitioner samples its boundaries with a seed taken from its RDD,
+so two plannings of the same exchange may cut the rows differently. The
+range-partitioned rows (only the sort key and the summed values) are
+therefore materialised once with a reliable checkpoint into the shared
+checkpoint folder; both the partition totals and the per-row sums read those
+same partitions.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgebook.session import checkpoint_root
+
 PART = "_range_part"
 
 
@@ -42,8 +48,9 @@ def running_totals(
     if count_as:
         values["_v_count"] = F.lit(1).cast("long")
     staged = df.select("*", *[e.alias(k) for k, e in values.items()])
+    checkpoint_root(spark)
     ranged = staged.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
-    ranged = ranged.withColumn(PART, F.spark_partition_id())
+    ranged = ranged.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
 
     totals = ranged.groupBy(*group, PART).agg(*[F.sum(k).alias(k) for k in values])
     before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -255,7 +255,7 @@ def first_coupons(coupons: DataFrame, n: int = 10) -> DataFrame:
 
 def league_history(ledger: DataFrame) -> DataFrame:
     """Each active row with its rank in its league (newest appended first) and the league total."""
-    active = active_bets(ledger).select("seq", "sport", "profit", "home", "away")
+    active = active_bets(ledger).select("seq", "sport", "profit")
     ranked = running_totals(active, [F.col("seq").desc()], {}, group=["sport"], count_as="rank")
     totals = active.groupBy("sport").agg(money_sum("profit").alias("league_profit"), F.count("*").alias("league_bets"))
     joined = ranked.join(totals, ranked["sport"].eqNullSafe(totals["sport"]), "left").drop(totals["sport"])
