@@ -193,16 +193,53 @@ def chosen_quotes(polls: DataFrame, chosen: DataFrame, market: str = DEFAULT.mar
     return flatten_quotes(heavy, market)
 
 
+INFO = ("seq", "sport", "league_pos", "home_team", "away_team", "commence_time")
+
+
+def chosen_consensus(
+    polls: DataFrame,
+    chosen: DataFrame,
+    as_of: datetime,
+    tracked_keys: list[str],
+    cfg: BettingConfig = DEFAULT,
+) -> DataFrame:
+    """Consensus per outcome of the chosen polls, carrying each poll's details.
+
+    The heavy nested column is read once: the scan is narrowed by the filters
+    every chosen poll satisfies (poll time, tracked league as a literal list,
+    which prunes league-partitioned folders and pushes into Parquet), joined
+    to the chosen polls (broadcast when small), unnested and aggregated per
+    match and outcome. The poll details depend on the match only, so they are
+    grouping keys of the same hash aggregation instead of a join back.
+    """
+    heavy = polls.select("seq", "polled_at", "sport", "bookmakers").filter(
+        (F.col("polled_at") <= ts_literal(as_of)) & F.col("sport").isin(tracked_keys)
+    )
+    joined = heavy.select("seq", "bookmakers").join(chosen.select("id", *INFO), "seq", "inner")
+    quotes = joined.select(
+        "id", *INFO, F.posexplode(quote_list("bookmakers", cfg.market)).alias("quote_pos", "q")
+    ).filter(F.col("q.price") > 0)
+    agg = quotes.groupBy("id", *INFO, F.col("q.name").alias("outcome")).agg(
+        F.count("*").alias("n_quotes"),
+        F.max("q.price").alias("best_price"),
+        F.avg(1.0 / F.col("q.price")).alias("fair_prob"),
+        F.min("quote_pos").cast("int").alias("first_pos"),
+    )
+    return agg.withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0)
+
+
 def value_candidates(
-    consensus: DataFrame, events: DataFrame, policy: DataFrame, cfg: BettingConfig = DEFAULT
+    consensus: DataFrame, events: DataFrame | None, policy: DataFrame, cfg: BettingConfig = DEFAULT
 ) -> DataFrame:
     """Outcomes that beat their league's required edge inside the price band.
 
-    ``events`` carries id and sport of each chosen poll; ``policy`` the stake
-    and min_edge per league key.
+    ``events`` carries id and sport of each chosen poll (None when the
+    consensus already carries sport); ``policy`` the stake and min_edge per
+    league key.
     """
     rules = policy.select(F.col("league_key").alias("sport"), "stake", "min_edge")
-    scored = consensus.join(events, "id", "inner").join(rules, "sport", "inner")
+    scored = consensus if events is None else consensus.join(events, "id", "inner")
+    scored = scored.join(rules, "sport", "inner")
     return scored.filter(
         (F.lower(F.col("outcome")) != DRAW)
         & (F.col("n_quotes") >= cfg.min_quotes)

@@ -22,31 +22,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, DRAW, LOSS, WIN, BettingConfig
-from edgebook.operators.market import EDGE_PLACES, flatten_quotes, kickoff
+from edgebook.operators.market import EDGE_PLACES, kickoff, quote_list
 from edgebook.operators.ordered import running_totals
 from edgebook.functions.times import parse_iso_utc
 
 
 def poll_candidates(polls: DataFrame, tracked: DataFrame, policy: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
-    """Value candidates of every tracked poll, each judged at its own poll time."""
+    """Value candidates of every tracked poll, each judged at its own poll time.
+
+    One read of the polls: the poll's details are grouping keys of the
+    per-outcome hash aggregation (they depend on the poll only), so nothing
+    is joined back to the heavy table.
+    """
     leagues = tracked.select(F.col("league_key").alias("sport"), "league_pos")
-    k = kickoff("commence_time")
     horizon = F.make_dt_interval(F.lit(0), F.lit(cfg.horizon_hours))
     live = (
         polls.join(leagues, "sport", "inner")
-        .withColumn("kickoff", k)
+        .withColumn("kickoff", kickoff("commence_time"))
         .filter((F.col("kickoff") > F.col("polled_at")) & (F.col("kickoff") < F.col("polled_at") + horizon))
     )
-    quotes = flatten_quotes(live.select("seq", "id", "bookmakers"), cfg.market).filter(F.col("price") > 0)
-    cons = quotes.groupBy("seq", "id", "outcome").agg(
+    info = ["seq", "id", "sport", "polled_at", "home_team", "away_team", "commence_time", "league_pos"]
+    quotes = live.select(*info, F.posexplode(quote_list("bookmakers", cfg.market)).alias("quote_pos", "q")).filter(
+        F.col("q.price") > 0
+    )
+    cons = quotes.groupBy(*info, F.col("q.name").alias("outcome")).agg(
         F.count("*").alias("n_quotes"),
-        F.max("price").alias("best_price"),
-        F.avg(1.0 / F.col("price")).alias("fair_prob"),
-        F.min("quote_pos").alias("first_pos"),
+        F.max("q.price").alias("best_price"),
+        F.avg(1.0 / F.col("q.price")).alias("fair_prob"),
+        F.min("quote_pos").cast("int").alias("first_pos"),
     ).withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0)
-    info = live.select("seq", "sport", "polled_at", "home_team", "away_team", "commence_time", "league_pos")
     rules = policy.select(F.col("league_key").alias("sport"), "stake", "min_edge")
-    scored = cons.join(info, "seq").join(rules, "sport")
+    scored = cons.join(rules, "sport")
     return scored.filter(
         (F.lower(F.col("outcome")) != DRAW)
         & (F.col("n_quotes") >= cfg.min_quotes)

@@ -27,7 +27,7 @@ from edgebook.operators import market as M
 from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
-from edgebook.sources.tables import read_dimension, read_table
+from edgebook.sources.tables import dimension_values, read_dimension, read_table
 
 
 @dataclass
@@ -52,25 +52,22 @@ def policy_of(inputs: ScanInputs, cfg: BettingConfig = DEFAULT) -> DataFrame:
     return F.broadcast(M.stake_policy(inputs.tracked, M.league_profit(inputs.ledger), cfg))
 
 
-def candidates_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(chosen upcoming polls, value candidates) for one scan."""
+def candidates_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> DataFrame:
+    """Value candidates of one scan, each carrying its poll's details."""
     chosen = M.upcoming_unseen(inputs.polls, inputs.tracked, inputs.coupons, as_of, cfg)
-    consensus = M.market_consensus(M.chosen_quotes(inputs.polls, chosen, cfg.market))
-    cands = M.value_candidates(consensus, chosen.select("id", "sport"), policy_of(inputs, cfg), cfg)
-    return chosen, cands
+    keys = dimension_values(inputs.tracked, "league_key")
+    consensus = M.chosen_consensus(inputs.polls, chosen, as_of, keys, cfg)
+    return M.value_candidates(consensus, None, policy_of(inputs, cfg), cfg)
 
 
 def picks_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> DataFrame:
     """Staked picks with the chosen poll's details (seq, league_pos, kick-off text)."""
-    chosen, cands = candidates_of(inputs, as_of, cfg)
-    best = M.best_pick(cands.select("id", "outcome", "best_price", "edge", "stake", "first_pos"))
-    info = chosen.select(
-        "id", F.col("seq").alias("poll_seq"), "sport", "league_pos",
-        F.col("home_team").alias("home"), F.col("away_team").alias("away"), F.col("commence_time").alias("time"),
-    )
-    return best.join(info, "id").select(
-        "id", "sport", "home", "away", "outcome", F.col("best_price").alias("odds"), "stake", "edge", "time",
-        "poll_seq", "league_pos",
+    cands = candidates_of(inputs, as_of, cfg)
+    best = M.best_pick(cands.select("id", "outcome", "best_price", "edge", "stake", "first_pos", *M.INFO))
+    return best.select(
+        "id", "sport", F.col("home_team").alias("home"), F.col("away_team").alias("away"), "outcome",
+        F.col("best_price").alias("odds"), "stake", "edge", F.col("commence_time").alias("time"),
+        F.col("seq").alias("poll_seq"), "league_pos",
     )
 
 
@@ -121,7 +118,7 @@ def league_stake_policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_candidates(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
-    _, cands = candidates_of(load(spark, root), as_of)
+    cands = candidates_of(load(spark, root), as_of)
     return cands.select("id", "outcome", "best_price", "edge", "stake")
 
 
@@ -135,13 +132,14 @@ def unseen_events(spark: SparkSession, root: str) -> DataFrame:
     return polls.join(coupons, "id", "left_anti").select("seq", "id")
 
 
-def coupon_rows(picks: DataFrame) -> DataFrame:
+def coupon_rows(picks: DataFrame, polls: DataFrame) -> DataFrame:
     """Picks shaped as coupons; the edge is dropped.
 
     The order key puts picks in tracked-league order, then feed order: the
-    poll's seq is offset by the league position times a bound on all seqs.
+    poll's seq is offset by the league position times a bound on all poll
+    seqs (a scalar subquery over the seq column only).
     """
-    span = picks.agg(F.coalesce(F.max("poll_seq"), F.lit(0)) + 1).scalar()
+    span = polls.agg(F.coalesce(F.max("seq"), F.lit(0)) + 1).scalar()
     order = F.col("league_pos").cast("long") * span + F.col("poll_seq")
     return picks.select(
         "id", "home", "away", "outcome", "odds", F.col("stake").cast("double").alias("stake"), "sport", "time",
@@ -152,7 +150,7 @@ def coupon_rows(picks: DataFrame) -> DataFrame:
 def append_coupons(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """The coupon table after a scan: existing rows, then the new picks."""
     inputs = load(spark, root)
-    new = coupon_rows(picks_of(inputs, as_of))
+    new = coupon_rows(picks_of(inputs, as_of), inputs.polls)
     out = append_with_seq(inputs.coupons, new, "_order").drop("_order")
     return out.select("seq", "id", "home", "away", "outcome", "odds", "stake", "sport", "time", "is_new")
 
@@ -189,7 +187,7 @@ def run_scan(
     if n == 0:
         return ScanResult(0, None, None)
     coupons_path, outbox_path = f"{out_dir}/coupons", f"{out_dir}/outbox"
-    new = coupon_rows(picks)
+    new = coupon_rows(picks, inputs.polls)
     appended = append_with_seq(inputs.coupons, new, "_order").drop("_order", "is_new")
     appended.write.mode("errorifexists").parquet(coupons_path)
     alert_rows(picks, inputs.tracked, cfg).write.mode("errorifexists").parquet(outbox_path)
@@ -268,7 +266,7 @@ SELECT seq, id FROM odds_polls p WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE
 
 APPEND_COUPONS_SQL = f"""
 WITH {_CANDIDATES_CTE},
-span AS (SELECT coalesce(max(poll_seq), 0) + 1 AS span FROM best)
+span AS (SELECT coalesce(max(seq), 0) + 1 AS span FROM odds_polls)
 SELECT seq, id, home, away, outcome, odds, stake, sport, time, false AS is_new FROM coupons
 UNION ALL
 SELECT (SELECT coalesce(max(seq), -1) + 1 FROM coupons) + league_pos * span + poll_seq, id, home_team, away_team,

@@ -83,3 +83,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> Data
     """Broadcast a derived frame after checking that it holds at most max_rows rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def dimension_values(df: DataFrame, column: str, max_rows: int = MAX_DIMENSION_ROWS) -> list:
+    """The values of one column of a small dimension, for literal IN filters.
+
+    Raises when the dimension holds more than ``max_rows`` rows, so an
+    unbounded table is never pulled to the driver.
+    """
+    rows = df.select(column).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"dimension has more than {max_rows} rows; join it instead")
+    return [r[0] for r in rows]
