@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.config import LOSS, WIN
-from edgebook.functions.money import MONEY, bet_profit
+from edgebook.functions.money import bet_profit
 from edgebook.functions.scores import is_completed, scores_usable, team_goals
 
 COUPON_VALUES = ("home", "away", "outcome", "odds", "stake", "sport", "time")
@@ -113,24 +113,6 @@ def append_with_seq(base: DataFrame, new_rows: DataFrame, order_seq: str) -> Dat
     return old.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
 
-def ledger_rows_for(graded: DataFrame) -> DataFrame:
-    """Shape graded coupons as ledger rows carrying every coupon field."""
-    return graded.select(
-        "id",
-        "home",
-        "away",
-        "outcome",
-        "odds",
-        "stake",
-        "sport",
-        "time",
-        F.col("profit").cast("double").alias("profit"),
-        "status",
-        "score",
-        F.col("seq").alias("coupon_seq"),
-    )
-
-
 def settle_rows(coupons: DataFrame, results: DataFrame, ledger: DataFrame) -> DataFrame:
     """One settlement cycle's grading, one row per distinct coupon id.
 

@@ -21,10 +21,6 @@ from edgebook.operators import reporting as R
 from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_dimension, read_table
 
-DASHBOARD_FIELDS = ("bankroll", "zysk_total", "zysk_24h", "obrot", "yield", "last_sync", "upcoming_val", "history_graph")
-SUMMARY_FIELDS = (
-    "bankroll", "total_profit", "last_24h", "accuracy", "yield", "total_matches", "last_update", "history_preview",
-)
 DASHBOARD_SCHEMA = (
     "bankroll double, zysk_total double, zysk_24h double, obrot double, yield double, last_sync string, "
     "upcoming_val bigint, history_graph array<double>"

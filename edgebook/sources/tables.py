@@ -79,12 +79,6 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     return F.broadcast(df) if _checked_sizes[path] <= MAX_DIMENSION_ROWS else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast a derived frame after checking that it holds at most max_rows rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def dimension_values(df: DataFrame, column: str, max_rows: int = MAX_DIMENSION_ROWS) -> list:
     """The values of one column of a small dimension, for literal IN filters.
 

@@ -111,3 +111,17 @@ def test_stream_dashboard_equals_batch(spark, data_dir, scratch):
     got = dashboard.read_latest(spark, f"{scratch}/out")
     want = dashboard.league_totals(ledger)
     assert not diff(got.collect(), want.select(*got.columns).collect())
+
+
+def test_streamed_settlements_append_after_the_ledger(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    ledger = read_table(spark, root, "bet_ledger")
+    state, ck = f"{scratch}/state", f"{scratch}/ck"
+    stream = read_stream(spark, root, "score_polls", file_glob="score_polls.parquet")
+    _drain(settlement.start_settlement(spark, stream, read_table(spark, root, "coupons"), ledger, state, ck))
+    settled = settlement.read_settlements(spark, state)
+    out = settlement.ledger_with_settlements(ledger, settled)
+    top = ledger.agg(F.max("seq")).first()[0]
+    new = out.filter("is_new")
+    assert new.count() == settled.count() > 0
+    assert new.agg(F.min("seq")).first()[0] > top
