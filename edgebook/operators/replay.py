@@ -15,8 +15,6 @@ large a league is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,42 +77,52 @@ def poll_picks(polls: DataFrame, tracked: DataFrame, policy: DataFrame, cfg: Bet
     return first_pick_per_match(best_per_poll(poll_candidates(polls, tracked, policy, cfg)))
 
 
-def _stake_cents(p_cents: int, hockey: bool, cfg: BettingConfig) -> int:
-    """The stake policy's tier for a league profit, in cents (same tiers as the scan)."""
-    p = p_cents / 100.0
+def _restaker(cfg: BettingConfig):
+    """The per-partition replay function.
+
+    It is a closure over plain numbers that uses only pandas, so Spark ships
+    it to the Python workers by value and they need no access to this
+    package. It walks sorted bets and carries each league's replayed profit
+    (in cents) across Arrow batches.
+    """
     base = cfg.base_stake
-    if p <= cfg.loss_limit:
-        stake = base * cfg.loss_tier.multiplier
-    elif p >= cfg.profit_level_2:
-        stake = base * cfg.level_2_multiplier
-    elif p >= cfg.profit_level_1:
-        stake = base * cfg.level_1_multiplier
-    else:
-        stake = base * cfg.base_tier.multiplier
-    if hockey and p > 0:
-        stake *= cfg.hockey_profit_multiplier
-    return int(round(round(stake, 2) * 100))
-
-
-def _restake(batches: Iterator[pd.DataFrame], cfg: BettingConfig) -> Iterator[pd.DataFrame]:
-    """Walk sorted bets, carrying each league's replayed profit across batches."""
-    league_cents: dict[object, int] = {}
-    for pdf in batches:
-        stakes, profits = [], []
-        for sport, status, odds in zip(pdf["sport"], pdf["status"], pdf["odds"]):
-            key = None if sport is None or (isinstance(sport, float) and pd.isna(sport)) else sport
-            p = league_cents.get(key, 0)
-            hockey = key is not None and "icehockey" in str(key).lower()
-            stake_c = _stake_cents(p, hockey, cfg)
-            stake = stake_c / 100.0
-            if status == WIN:
-                profit_c = int(round(round(stake * float(odds) - stake, 2) * 100))
-            else:
-                profit_c = -stake_c
-            league_cents[key] = p + profit_c
-            stakes.append(stake_c)
-            profits.append(profit_c)
-        yield pd.DataFrame({"seq": pdf["seq"].values, "stake_cents": stakes, "profit_cents": profits})
+    loss_limit, level_1, level_2 = cfg.loss_limit, cfg.profit_level_1, cfg.profit_level_2
+    loss_mult, base_mult = cfg.loss_tier.multiplier, cfg.base_tier.multiplier
+    mult_1, mult_2, hockey_mult = cfg.level_1_multiplier, cfg.level_2_multiplier, cfg.hockey_profit_multiplier
+
+    def stake_cents(p_cents, hockey):
+        p = p_cents / 100.0
+        if p <= loss_limit:
+            stake = base * loss_mult
+        elif p >= level_2:
+            stake = base * mult_2
+        elif p >= level_1:
+            stake = base * mult_1
+        else:
+            stake = base * base_mult
+        if hockey and p > 0:
+            stake *= hockey_mult
+        return int(round(round(stake, 2) * 100))
+
+    def restake(batches):
+        league_cents = {}
+        for pdf in batches:
+            stakes, profits = [], []
+            for sport, status, odds in zip(pdf["sport"], pdf["status"], pdf["odds"]):
+                key = None if sport is None or (isinstance(sport, float) and pd.isna(sport)) else sport
+                p = league_cents.get(key, 0)
+                stake_c = stake_cents(p, key is not None and "icehockey" in str(key).lower())
+                stake = stake_c / 100.0
+                if status == "WIN":
+                    profit_c = int(round(round(stake * float(odds) - stake, 2) * 100))
+                else:
+                    profit_c = -stake_c
+                league_cents[key] = p + profit_c
+                stakes.append(stake_c)
+                profits.append(profit_c)
+            yield pd.DataFrame({"seq": pdf["seq"].values, "stake_cents": stakes, "profit_cents": profits})
+
+    return restake
 
 
 def _cents_to_money(cents):
@@ -129,9 +137,7 @@ def replay_stakes(ledger: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
     ordered = bets.repartition("sport").sortWithinPartitions(
         F.col("sport").asc_nulls_first(), F.col("event_time").asc_nulls_first(), F.col("seq").asc()
     )
-    restaked = ordered.mapInPandas(
-        lambda it: _restake(it, cfg), "seq long, stake_cents long, profit_cents long"
-    )
+    restaked = ordered.mapInPandas(_restaker(cfg), "seq long, stake_cents long, profit_cents long")
     joined = restaked.join(bets.select("seq", "sport", "event_time"), "seq")
     run = running_totals(
         joined,
