@@ -27,6 +27,25 @@ from edgebook.session import checkpoint_root
 PART = "_range_part"
 
 
+def _ranged(df: DataFrame, order: Sequence[Column], group: list[str], partitions: int | None) -> DataFrame:
+    """Range-partition on (group, order), tag each row with its partition and
+    materialise the result once, so every later read sees the same cut."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+    return ranged.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def _join_offsets(ranged: DataFrame, offsets: DataFrame, group: list[str]) -> DataFrame:
+    """Attach each partition's offsets (keyed by ``_g_part`` and ``_g_<group>``).
+
+    Group values may be null, so the offsets are joined null-safely.
+    """
+    cond = [ranged[PART] == offsets["_g_part"]] + [ranged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
+    return ranged.join(offsets, cond, "left").drop("_g_part", *[f"_g_{g}" for g in group])
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
@@ -41,16 +60,11 @@ def running_totals(
     ``sums`` maps output names to the numeric expressions to accumulate.
     Sums restart for each ``group`` value. The result is unordered.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group = list(group)
     values = {f"_v_{name}": expr for name, expr in sums.items()}
     if count_as:
         values["_v_count"] = F.lit(1).cast("long")
-    staged = df.select("*", *[e.alias(k) for k, e in values.items()])
-    checkpoint_root(spark)
-    ranged = staged.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
-    ranged = ranged.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
+    ranged = _ranged(df.select("*", *[e.alias(k) for k, e in values.items()]), order, list(group), partitions)
+    group = list(group)
 
     totals = ranged.groupBy(*group, PART).agg(*[F.sum(k).alias(k) for k in values])
     before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -60,10 +74,8 @@ def running_totals(
         *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"_off{k}") for k in values],
     )
 
-    # Group values may be null, so the offsets are joined null-safely.
-    cond = [ranged[PART] == offsets["_g_part"]] + [ranged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group]
     within = Window.partitionBy(PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(offsets, cond, "left").drop("_g_part", *[f"_g_{g}" for g in group])
+    out = _join_offsets(ranged, offsets, group)
     for name in sums:
         k = f"_v_{name}"
         out = out.withColumn(name, F.sum(k).over(within) + F.col(f"_off{k}"))
@@ -71,3 +83,45 @@ def running_totals(
         out = out.withColumn(count_as, F.sum("_v_count").over(within) + F.col("_off_v_count"))
     drop = [PART, *values.keys(), *[f"_off{k}" for k in values]]
     return out.drop(*drop)
+
+
+def running_peak(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: Column,
+    group: Sequence[str] = (),
+    floor: Column | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the running sum of ``value`` (``cum``) and its running maximum (``peak``).
+
+    ``peak`` is the largest ``cum`` so far, never below ``floor`` (the level
+    before the first row, 0 by default), so ``peak - cum`` is the fall from
+    the running peak at that row. Both restart for each ``group`` value.
+
+    Each range partition is summarised by its total and the largest of its
+    own running sums; a row's peak is the greatest of the floor, the best
+    level reached in earlier partitions (their offset plus their largest
+    running sum) and the best level reached so far in its own partition.
+    """
+    group = list(group)
+    floor = F.lit(0) if floor is None else floor
+    ranged = _ranged(df.select("*", value.alias("_v")), order, group, partitions)
+    within = Window.partitionBy(PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_lcum", F.sum("_v").over(within))
+
+    totals = local.groupBy(*group, PART).agg(F.sum("_v").alias("_psum"), F.max("_lcum").alias("_pmax"))
+    before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    with_sum = totals.withColumn("_osum", F.coalesce(F.sum("_psum").over(before), F.lit(0)))
+    offsets = with_sum.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group],
+        F.col(PART).alias("_g_part"),
+        "_osum",
+        F.max(F.col("_osum") + F.col("_pmax")).over(before).alias("_opeak"),
+    )
+
+    out = _join_offsets(local, offsets, group)
+    cum = F.col("_osum") + F.col("_lcum")
+    # greatest() skips nulls: the first partition of a group has no earlier peak.
+    peak = F.greatest(floor, F.col("_opeak"), F.col("_osum") + F.max("_lcum").over(within))
+    return out.withColumn("cum", cum).withColumn("peak", peak).drop(PART, "_v", "_lcum", "_osum", "_opeak")

@@ -26,7 +26,7 @@ from edgebook.config import ARCHIVED, DEFAULT, FINANCE, LOSS, WIN, WITHDRAW
 from edgebook.functions.labels import report_label
 from edgebook.functions.money import MONEY, money, money_sum, ratio_pct
 from edgebook.functions.times import has_utc_offset, parse_iso_utc, ts_literal
-from edgebook.operators.ordered import running_totals
+from edgebook.operators.ordered import running_peak, running_totals
 
 
 def is_active(sport: Column | str = "sport", status: Column | str = "status") -> Column:
@@ -144,6 +144,31 @@ def league_breakdown(ledger: DataFrame) -> DataFrame:
     return _rank(agg, [F.col("profit").desc(), F.col("first_seq").asc()]).drop("first_seq")
 
 
+def league_drawdown(ledger: DataFrame, cfg=DEFAULT) -> DataFrame:
+    """Per league over active rows: bets, profit, turnover, yield and the deepest drawdown.
+
+    A league's profit runs in equity-curve order (parsed time, null first,
+    then append order) from 0; the drawdown at a row is the fall from the
+    highest level reached so far (0 included, so early losses count), and the
+    league's figure is the largest such fall. Running sums are range
+    partitioned (see :mod:`edgebook.operators.ordered`), so a league holding
+    most of the rows is still spread over many tasks.
+    """
+    rows = active_bets(ledger).select(
+        "seq", "sport", parse_iso_utc("time").alias("event_time"),
+        F.coalesce(money("profit"), F.lit(0).cast(MONEY)).alias("p"), turnover_stake(cfg).alias("turnover_stake"),
+    )
+    run = running_peak(rows, curve_order(), F.col("p"), group=["sport"])
+    agg = run.groupBy("sport").agg(
+        F.count("*").alias("bets"),
+        money_sum("p").alias("profit"),
+        money_sum("turnover_stake").alias("turnover"),
+        F.max("peak").cast(MONEY).alias("peak_profit"),
+        F.max(F.col("peak") - F.col("cum")).cast(MONEY).alias("max_drawdown"),
+    )
+    return agg.withColumn("yield", ratio_pct(F.col("profit"), F.col("turnover"), 2))
+
+
 def cash_moved(ledger: DataFrame) -> DataFrame:
     """Sum of |profit| over unarchived cash rows (sport FINANCE or entry_type WITHDRAW)."""
     cash = (F.col("sport").eqNullSafe(F.lit(FINANCE)) | F.col("entry_type").eqNullSafe(F.lit(WITHDRAW))) & ~F.col(

@@ -68,6 +68,11 @@ def league_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return R.league_breakdown(_ledger(spark, root))
 
 
+def league_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per league: bets, profit, turnover, yield, the best level reached and the deepest fall from it."""
+    return R.league_drawdown(_ledger(spark, root))
+
+
 def cash_moved(spark: SparkSession, root: str) -> DataFrame:
     return R.cash_moved(_ledger(spark, root))
 
@@ -284,6 +289,22 @@ FROM (SELECT sport, {P.money_sum('profit')} AS profit, count(*) AS bets, min(seq
 
 LEAGUE_BREAKDOWN_SQL = _BREAKDOWN
 
+LEAGUE_DRAWDOWN_SQL = f"""
+WITH r AS (
+  SELECT sport, seq, {P.iso_utc('time')} AS event_time, CAST(coalesce(CAST(profit AS DECIMAL(18,2)), 0) AS DECIMAL(18,2)) AS p,
+         {_TURNOVER} AS t
+  FROM bet_ledger WHERE {P.ACTIVE}),
+c AS (
+  SELECT *, sum(p) OVER w AS cum, greatest(0, max(s) OVER w) AS peak
+  FROM (SELECT *, sum(p) OVER w AS s FROM r
+        WINDOW w AS (PARTITION BY sport ORDER BY event_time ASC NULLS FIRST, seq ROWS UNBOUNDED PRECEDING))
+  WINDOW w AS (PARTITION BY sport ORDER BY event_time ASC NULLS FIRST, seq ROWS UNBOUNDED PRECEDING)),
+agg AS (
+  SELECT sport, count(*) AS bets, {P.money_sum('p')} AS profit, {P.money_sum('t')} AS turnover,
+         CAST(max(peak) AS DECIMAL(18,2)) AS peak_profit, CAST(max(peak - cum) AS DECIMAL(18,2)) AS max_drawdown
+  FROM c GROUP BY sport)
+SELECT *, {_pct('profit', 'turnover', 2)} AS yield FROM agg"""
+
 CASH_MOVED_SQL = f"""
 SELECT {P.money_sum('abs(profit)')} AS cash_moved FROM bet_ledger
 WHERE (sport IS NOT DISTINCT FROM 'FINANCE' OR entry_type IS NOT DISTINCT FROM 'WITHDRAW')

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from edgebook.operators.ordered import running_totals
+from edgebook.operators.ordered import running_peak, running_totals
 from edgebook.operators.replay import replay_stakes
 from edgebook.sources.tables import read_table
 
@@ -32,6 +32,31 @@ def test_running_totals_equal_global_window(spark, partitions):
     assert sorted((r["seq"], r["rank"]) for r in got_g.collect()) == sorted(tuple(r) for r in want_g.collect())
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_running_peak_equals_group_windows(spark, partitions):
+    # Made-up rows: one hot group, a null group, tied and missing times.
+    rnd = random.Random(11)
+    rows = []
+    for seq in range(2500):
+        t = None if seq % 13 == 0 else (9 if seq % 4 == 0 else rnd.randint(0, 300))
+        g = "hot" if seq % 3 else rnd.choice(["a", None])
+        rows.append((seq, t, g, rnd.randint(-400, 300)))
+    df = spark.createDataFrame(rows, "seq long, t long, g string, v long")
+    order = [F.col("t").asc_nulls_first(), F.col("seq").asc()]
+    got = running_peak(df, order, F.col("v"), group=["g"], partitions=partitions)
+    w = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    cum = df.select("seq", F.sum("v").over(w).alias("cum"), "g", "t")
+    want = cum.select("seq", "cum", F.greatest(F.lit(0), F.max("cum").over(w)).alias("peak"))
+    assert sorted((r["seq"], r["cum"], r["peak"]) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_running_peak_by_hand(spark):
+    df = spark.createDataFrame([(1, -50), (2, 100), (3, -30), (4, 80), (5, -200)], "seq long, v long")
+    got = {r["seq"]: (r["cum"], r["peak"]) for r in running_peak(df, [F.col("seq")], F.col("v"), partitions=2).collect()}
+    # The fall below 0 at seq 1 counts from the starting level 0.
+    assert got == {1: (-50, 0), 2: (50, 50), 3: (20, 50), 4: (100, 100), 5: (-100, 100)}
+
+
 def _replay_by_hand(rows):
     """The stake recurrence written out row by row, for comparison."""
     league, cum, out = {}, 0, {}
