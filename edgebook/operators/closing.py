@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, LOSS, WIN
-from edgebook.operators.market import kickoff, quote_list
+from edgebook.operators.market import kickoff, quote_rows
 from edgebook.operators.settlement import dedupe_coupons
 
 
@@ -47,13 +47,11 @@ def pre_kickoff(polls: DataFrame) -> DataFrame:
 
 def poll_outcome_prices(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
     """Per pre-kick-off poll and outcome: quote count, best price, mean implied probability."""
-    quotes = pre_kickoff(polls).select(
-        "seq", "id", "polled_at", F.explode(quote_list("bookmakers", market)).alias("q")
-    ).filter(F.col("q.price") > 0)
-    return quotes.groupBy("seq", "id", "polled_at", outcome_key("q.name").alias("outcome_key")).agg(
+    quotes = quote_rows(pre_kickoff(polls), ["seq", "id", "polled_at"], market).filter(F.col("price") > 0)
+    return quotes.groupBy("seq", "id", "polled_at", outcome_key("outcome").alias("outcome_key")).agg(
         F.count("*").alias("n_quotes"),
-        F.max("q.price").alias("best_price"),
-        F.avg(1.0 / F.col("q.price")).alias("fair_prob"),
+        F.max("price").alias("best_price"),
+        F.avg(1.0 / F.col("price")).alias("fair_prob"),
     )
 
 

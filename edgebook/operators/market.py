@@ -21,6 +21,7 @@ league that holds a large share of rows never lands in one task whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +72,40 @@ def latest_odds_poll(polls: DataFrame, as_of: datetime) -> DataFrame:
     return latest.select("id", "p.*")
 
 
+def quote_rows(polls: DataFrame, carry: Sequence[str], market: str = DEFAULT.market) -> DataFrame:
+    """One row per quote of one market: the carried columns, ``quote_key``,
+    bookmaker, outcome name and price.
+
+    ``quote_key`` is the quote's (bookmaker, market, outcome) index triple; its
+    order is list order, so the smallest key of a group is its first-quoted
+    quote. The unnesting is a chain of generators over the nested lists,
+    which stays inside whole-stage code generation; missing bookmaker,
+    market or outcome lists give no rows.
+    """
+    carry = list(carry)
+    books = polls.select(*carry, F.posexplode("bookmakers").alias("_bpos", "_b"))
+    markets = books.select(
+        *carry, "_bpos", F.col("_b.key").alias("bookmaker"), F.posexplode("_b.markets").alias("_mpos", "_m")
+    ).filter(F.col("_m.key") == F.lit(market))
+    outs = markets.select(*carry, "_bpos", "_mpos", "bookmaker", F.posexplode("_m.outcomes").alias("_opos", "_o"))
+    key = F.struct(F.col("_bpos").alias("b"), F.col("_mpos").alias("m"), F.col("_opos").alias("o"))
+    return outs.select(
+        *carry, key.alias("quote_key"), "bookmaker", F.col("_o.name").alias("outcome"), F.col("_o.price").alias("price")
+    )
+
+
+def best_first(edge: Column, first_key: Column) -> Column:
+    """Ordering key for ``min_by``: highest rounded edge, then the first-quoted outcome."""
+    return F.struct(-F.round(edge, EDGE_PLACES), first_key)
+
+
 def quote_list(bookmakers: Column | str, market: str = DEFAULT.market) -> Column:
-    """The poll's outcomes of one market, in list order (bookmaker, market, outcome).
+    """The poll's outcomes of one market as one list, in list order (bookmaker, market, outcome).
 
+    Its positions are the dense quote numbers 0, 1, 2, ... of the poll.
     Missing bookmaker, market or outcome lists contribute nothing instead of
-    voiding the whole poll.
+    voiding the whole poll. Building the list runs lambda functions outside
+    code generation, so the hot paths use :func:`quote_rows` instead.
     """
     books = F.col(bookmakers) if isinstance(bookmakers, str) else bookmakers
     empty = F.array().cast("array<struct<bookmaker:string,name:string,price:double>>")
@@ -216,14 +246,12 @@ def chosen_consensus(
         (F.col("polled_at") <= ts_literal(as_of)) & F.col("sport").isin(tracked_keys)
     )
     joined = heavy.select("seq", "bookmakers").join(chosen.select("id", *INFO), "seq", "inner")
-    quotes = joined.select(
-        "id", *INFO, F.posexplode(quote_list("bookmakers", cfg.market)).alias("quote_pos", "q")
-    ).filter(F.col("q.price") > 0)
-    agg = quotes.groupBy("id", *INFO, F.col("q.name").alias("outcome")).agg(
+    quotes = quote_rows(joined, ["id", *INFO], cfg.market).filter(F.col("price") > 0)
+    agg = quotes.groupBy("id", *INFO, "outcome").agg(
         F.count("*").alias("n_quotes"),
-        F.max("q.price").alias("best_price"),
-        F.avg(1.0 / F.col("q.price")).alias("fair_prob"),
-        F.min("quote_pos").cast("int").alias("first_pos"),
+        F.max("price").alias("best_price"),
+        F.avg(1.0 / F.col("price")).alias("fair_prob"),
+        F.min("quote_key").alias("first_key"),
     )
     return agg.withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0)
 
@@ -250,9 +278,11 @@ def value_candidates(
 
 
 def best_pick(candidates: DataFrame) -> DataFrame:
-    """At most one pick per match: highest rounded edge, ties to the first-quoted outcome."""
-    rank_key = F.struct(F.round(F.col("edge"), EDGE_PLACES), -F.col("first_pos"))
+    """At most one pick per match: highest rounded edge, ties to the first-quoted outcome.
+
+    Candidates carry ``first_key``, the list position of the outcome's first quote.
+    """
     keep = [c for c in candidates.columns if c != "id"]
     return candidates.groupBy("id").agg(
-        F.max_by(F.struct(*keep), rank_key).alias("b")
+        F.min_by(F.struct(*keep), best_first(F.col("edge"), F.col("first_key"))).alias("b")
     ).select("id", "b.*")

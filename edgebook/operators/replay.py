@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, DRAW, LOSS, WIN, BettingConfig
-from edgebook.operators.market import EDGE_PLACES, kickoff, quote_list
+from edgebook.operators.market import EDGE_PLACES, best_first, kickoff, quote_rows
 from edgebook.operators.ordered import running_totals
 from edgebook.functions.times import parse_iso_utc
 
@@ -40,14 +40,12 @@ def poll_candidates(polls: DataFrame, tracked: DataFrame, policy: DataFrame, cfg
         .filter((F.col("kickoff") > F.col("polled_at")) & (F.col("kickoff") < F.col("polled_at") + horizon))
     )
     info = ["seq", "id", "sport", "polled_at", "home_team", "away_team", "commence_time", "league_pos"]
-    quotes = live.select(*info, F.posexplode(quote_list("bookmakers", cfg.market)).alias("quote_pos", "q")).filter(
-        F.col("q.price") > 0
-    )
-    cons = quotes.groupBy(*info, F.col("q.name").alias("outcome")).agg(
+    quotes = quote_rows(live, info, cfg.market).filter(F.col("price") > 0)
+    cons = quotes.groupBy(*info, "outcome").agg(
         F.count("*").alias("n_quotes"),
-        F.max("q.price").alias("best_price"),
-        F.avg(1.0 / F.col("q.price")).alias("fair_prob"),
-        F.min("quote_pos").cast("int").alias("first_pos"),
+        F.max("price").alias("best_price"),
+        F.avg(1.0 / F.col("price")).alias("fair_prob"),
+        F.min("quote_key").alias("first_key"),
     ).withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0)
     rules = policy.select(F.col("league_key").alias("sport"), "stake", "min_edge")
     scored = cons.join(rules, "sport")
@@ -62,9 +60,9 @@ def poll_candidates(polls: DataFrame, tracked: DataFrame, policy: DataFrame, cfg
 
 def best_per_poll(candidates: DataFrame) -> DataFrame:
     """The best outcome of each poll: highest rounded edge, ties to the first-quoted."""
-    rank_key = F.struct(F.round(F.col("edge"), EDGE_PLACES), -F.col("first_pos"))
     keep = [c for c in candidates.columns if c != "seq"]
-    return candidates.groupBy("seq").agg(F.max_by(F.struct(*keep), rank_key).alias("b")).select("seq", "b.*")
+    rank_key = best_first(F.col("edge"), F.col("first_key"))
+    return candidates.groupBy("seq").agg(F.min_by(F.struct(*keep), rank_key).alias("b")).select("seq", "b.*")
 
 
 def first_pick_per_match(per_poll: DataFrame) -> DataFrame:

@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgebook.operators import closing as C
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import read_table
+from edgebook.sources.tables import read_table, spread
 
 
 def closing_line_value(spark: SparkSession, root: str) -> DataFrame:
     """Every placed pick with its outcome's closing price, clv, closing edge and whether it beat the close."""
-    polls = read_table(spark, root, "odds_polls")
+    polls = spread(read_table(spark, root, "odds_polls"))
     picks = C.placed_picks(read_table(spark, root, "coupons"), read_table(spark, root, "bet_ledger"))
     return C.closing_line_value(picks, C.closing_prices(polls))
 
 
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker and league: closing markets counted and their mean, lowest and highest overround."""
-    return C.bookmaker_margin(read_table(spark, root, "odds_polls"))
+    return C.bookmaker_margin(spread(read_table(spark, root, "odds_polls")))
 
 
 # Reference SQL (DuckDB) of the market reviews.

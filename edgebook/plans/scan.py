@@ -27,7 +27,7 @@ from edgebook.operators import market as M
 from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
-from edgebook.sources.tables import dimension_values, read_dimension, read_table
+from edgebook.sources.tables import dimension_values, read_dimension, read_table, spread
 
 
 @dataclass
@@ -63,7 +63,7 @@ def candidates_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFA
 def picks_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> DataFrame:
     """Staked picks with the chosen poll's details (seq, league_pos, kick-off text)."""
     cands = candidates_of(inputs, as_of, cfg)
-    best = M.best_pick(cands.select("id", "outcome", "best_price", "edge", "stake", "first_pos", *M.INFO))
+    best = M.best_pick(cands.select("id", "outcome", "best_price", "edge", "stake", "first_key", *M.INFO))
     return best.select(
         "id", "sport", F.col("home_team").alias("home"), F.col("away_team").alias("away"), "outcome",
         F.col("best_price").alias("odds"), "stake", "edge", F.col("commence_time").alias("time"),
@@ -96,7 +96,7 @@ def latest_odds_poll(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_A
 
 
 def flatten_quotes(spark: SparkSession, root: str, market: str = DEFAULT.market) -> DataFrame:
-    return M.flatten_quotes(read_table(spark, root, "odds_polls"), market)
+    return M.flatten_quotes(spread(read_table(spark, root, "odds_polls")), market)
 
 
 def market_consensus(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:

@@ -19,7 +19,7 @@ from edgebook.operators import market as M
 from edgebook.operators.replay import poll_picks
 from edgebook.plans.backtest import FIRST_POLL_PICKS_CTE
 from edgebook.session import new_work_dir
-from edgebook.sources.tables import read_dimension, read_table
+from edgebook.sources.tables import read_dimension, read_table, spread
 from edgebook.streaming.batches import earlier_batches, read_all, write_batch
 from edgebook.streaming.sources import table_stream, trigger_options
 
@@ -34,7 +34,7 @@ def picks_of_batch(
     coupons: DataFrame, state: str, cfg: BettingConfig = DEFAULT,
 ) -> DataFrame:
     """New picks of one micro-batch: first qualifying poll per match, unseen matches only."""
-    picks = poll_picks(batch, tracked, policy, cfg)
+    picks = poll_picks(spread(batch), tracked, policy, cfg)
     seen = earlier_batches(spark, state, PICK_SCHEMA, batch_id).select("id")
     fresh = picks.join(coupons.select("id"), "id", "left_anti").join(seen, "id", "left_anti")
     return fresh.select(
