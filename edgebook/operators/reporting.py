@@ -169,6 +169,36 @@ def league_drawdown(ledger: DataFrame, cfg=DEFAULT) -> DataFrame:
     return agg.withColumn("yield", ratio_pct(F.col("profit"), F.col("turnover"), 2))
 
 
+def odds_band_calibration(ledger: DataFrame, band_width: float = 0.25, cfg=DEFAULT) -> DataFrame:
+    """Per odds band of the settled WIN and LOSS bets: hit rate against the odds' implied chance.
+
+    A bet at odds o falls into the band [w x floor(o / w), + w). The band's
+    implied probability is the mean of 1 / o; a hit rate above it means the
+    picks won more often than their prices said. Profit, turnover (stake
+    rule of the dashboard) and yield show what that was worth. Bets with
+    non-positive odds have no implied chance and are left out.
+    """
+    bets = ledger.filter(F.col("status").isin(WIN, LOSS) & (F.col("odds") > 0))
+    low = F.floor(F.col("odds") / F.lit(band_width)) * F.lit(band_width)
+    agg = bets.groupBy(low.cast("decimal(10,2)").alias("band_low")).agg(
+        F.count("*").alias("bets"),
+        F.count_if(F.col("status") == WIN).alias("wins"),
+        F.avg(1.0 / F.col("odds")).alias("implied_prob"),
+        money_sum("profit").alias("profit"),
+        money_sum(turnover_stake(cfg)).alias("turnover"),
+    )
+    return agg.select(
+        "band_low",
+        (F.col("band_low") + F.lit(band_width)).cast("decimal(10,2)").alias("band_high"),
+        "bets", "wins",
+        (F.col("wins") / F.col("bets")).alias("hit_rate"),
+        "implied_prob",
+        (F.col("wins") / F.col("bets") - F.col("implied_prob")).alias("excess_hit_rate"),
+        "profit", "turnover",
+        ratio_pct(F.col("profit"), F.col("turnover"), 2).alias("yield"),
+    )
+
+
 def cash_moved(ledger: DataFrame) -> DataFrame:
     """Sum of |profit| over unarchived cash rows (sport FINANCE or entry_type WITHDRAW)."""
     cash = (F.col("sport").eqNullSafe(F.lit(FINANCE)) | F.col("entry_type").eqNullSafe(F.lit(WITHDRAW))) & ~F.col(

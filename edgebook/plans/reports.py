@@ -73,6 +73,11 @@ def league_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return R.league_drawdown(_ledger(spark, root))
 
 
+def odds_band_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per 0.25-wide odds band of settled bets: bets, wins, hit rate, implied probability, profit and yield."""
+    return R.odds_band_calibration(_ledger(spark, root))
+
+
 def cash_moved(spark: SparkSession, root: str) -> DataFrame:
     return R.cash_moved(_ledger(spark, root))
 
@@ -305,6 +310,16 @@ agg AS (
   FROM c GROUP BY sport)
 SELECT *, {_pct('profit', 'turnover', 2)} AS yield FROM agg"""
 
+ODDS_BAND_CALIBRATION_SQL = f"""
+WITH agg AS (
+  SELECT CAST(floor(odds / 0.25) * 0.25 AS DECIMAL(10,2)) AS band_low, count(*) AS bets,
+         count(*) FILTER (WHERE status = 'WIN') AS wins, avg(1.0 / odds) AS implied_prob,
+         {P.money_sum('profit')} AS profit, {P.money_sum(_TURNOVER)} AS turnover
+  FROM bet_ledger WHERE status IN ('WIN', 'LOSS') AND odds > 0 GROUP BY 1)
+SELECT band_low, CAST(band_low + 0.25 AS DECIMAL(10,2)) AS band_high, bets, wins, wins / bets AS hit_rate, implied_prob,
+       wins / bets - implied_prob AS excess_hit_rate, profit, turnover, {_pct('profit', 'turnover', 2)} AS yield
+FROM agg"""
+
 CASH_MOVED_SQL = f"""
 SELECT {P.money_sum('abs(profit)')} AS cash_moved FROM bet_ledger
 WHERE (sport IS NOT DISTINCT FROM 'FINANCE' OR entry_type IS NOT DISTINCT FROM 'WITHDRAW')

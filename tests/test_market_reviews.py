@@ -107,3 +107,26 @@ def test_league_drawdown(spark):
     # A null profit counts as 0; the legacy stake counts as turnover; the peak stays at the start.
     assert (y["bets"], y["profit"], y["turnover"]) == (3, Decimal("-375.00"), Decimal("625.00"))
     assert (y["peak_profit"], y["max_drawdown"], y["yield"]) == (Decimal("0.00"), Decimal("375.00"), -60.0)
+
+
+def test_odds_band_calibration(spark):
+    ledger = table(spark, "bet_ledger", [
+        ledger_row(0, "soccer_x", 250.0, None, 200.0, "WIN", "t", odds=1.80),
+        ledger_row(1, "soccer_x", 250.0, None, -250.0, "LOSS", "t", odds=2.00),
+        ledger_row(2, "soccer_x", 250.0, None, 310.0, "WIN", "t", odds=2.24),
+        ledger_row(3, "soccer_x", None, 100.0, -100.0, "LOSS", "t", odds=2.25),
+        # Archived bets, cash rows and bets without a usable price are not calibrated.
+        ledger_row(4, "soccer_x", 250.0, None, 250.0, "ARCHIVED", "t", odds=2.00),
+        ledger_row(5, "FINANCE", 0.0, None, 500.0, "DEPOSIT", "t", odds=1.0),
+        ledger_row(6, "soccer_x", 250.0, None, -250.0, "LOSS", "t", odds=0.0),
+    ])
+    rows = {str(r["band_low"]): r for r in R.odds_band_calibration(ledger).collect()}
+    assert set(rows) == {"1.75", "2.00", "2.25"}
+    two = rows["2.00"]
+    assert (str(two["band_high"]), two["bets"], two["wins"], two["hit_rate"]) == ("2.25", 2, 1, 0.5)
+    assert two["implied_prob"] == pytest.approx((1 / 2.00 + 1 / 2.24) / 2)
+    assert two["excess_hit_rate"] == pytest.approx(0.5 - (1 / 2.00 + 1 / 2.24) / 2)
+    assert (two["profit"], two["turnover"], two["yield"]) == (Decimal("60.00"), Decimal("500.00"), 12.0)
+    # The legacy stake counts as turnover when the stake is missing.
+    assert (rows["2.25"]["turnover"], rows["2.25"]["yield"]) == (Decimal("100.00"), -100.0)
+    assert (rows["1.75"]["wins"], rows["1.75"]["hit_rate"]) == (1, 1.0)
