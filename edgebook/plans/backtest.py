@@ -17,13 +17,16 @@ from edgebook.operators import market as M
 from edgebook.operators import replay as RP
 from edgebook.operators import settlement as S
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import read_dimension, read_table, spread
+from edgebook.sources.tables import bounded_broadcast, dimension_rows, read_dimension, read_table, spread
 
 
 def first_poll_picks(spark: SparkSession, root: str) -> DataFrame:
     """Per match, the pick of its lowest-seq poll that yields one (no coupon exclusion)."""
     tracked = read_dimension(spark, root, "tracked_leagues")
-    policy = F.broadcast(M.stake_policy(tracked, M.league_profit(read_table(spark, root, "bet_ledger"))))
+    policy = bounded_broadcast(
+        M.stake_policy(tracked, M.league_profit(read_table(spark, root, "bet_ledger"))),
+        dimension_rows(spark, root, "tracked_leagues"),
+    )
     return RP.poll_picks(spread(read_table(spark, root, "odds_polls")), tracked, policy)
 
 

@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, EXAMPLE_AS_OF, BettingConfig
+from edgebook.functions.times import ts_literal
 from edgebook.operators import market as M
 from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
-from edgebook.sources.tables import dimension_values, read_dimension, read_table, spread
+from edgebook.sources.tables import (
+    bounded_broadcast, dimension_rows, dimension_values, read_dimension, read_table, spread,
+)
 
 
 @dataclass
@@ -36,6 +39,8 @@ class ScanInputs:
     coupons: DataFrame
     ledger: DataFrame
     tracked: DataFrame
+    # Row count of the tracked-league dimension; it bounds the stake policy.
+    tracked_rows: int = 0
 
 
 def load(spark: SparkSession, root: str) -> ScanInputs:
@@ -44,12 +49,13 @@ def load(spark: SparkSession, root: str) -> ScanInputs:
         coupons=read_table(spark, root, "coupons"),
         ledger=read_table(spark, root, "bet_ledger"),
         tracked=read_dimension(spark, root, "tracked_leagues"),
+        tracked_rows=dimension_rows(spark, root, "tracked_leagues"),
     )
 
 
 def policy_of(inputs: ScanInputs, cfg: BettingConfig = DEFAULT) -> DataFrame:
-    # One row per tracked league (a dimension), so the policy is broadcast.
-    return F.broadcast(M.stake_policy(inputs.tracked, M.league_profit(inputs.ledger), cfg))
+    # One row per tracked league, so the policy is broadcast within the dimension bound.
+    return bounded_broadcast(M.stake_policy(inputs.tracked, M.league_profit(inputs.ledger), cfg), inputs.tracked_rows)
 
 
 def candidates_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> DataFrame:
@@ -102,7 +108,8 @@ def flatten_quotes(spark: SparkSession, root: str, market: str = DEFAULT.market)
 def market_consensus(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     polls = read_table(spark, root, "odds_polls")
     latest = M.latest_odds_poll(polls.select("seq", "id", "polled_at", "sport", "commence_time", "home_team", "away_team"), as_of)
-    cons = M.market_consensus(M.chosen_quotes(polls, latest))
+    kept = spread(polls.filter(F.col("polled_at") <= ts_literal(as_of)))
+    cons = M.latest_consensus(kept, latest)
     return cons.select("id", "outcome", "n_quotes", "best_price", "fair_prob", "edge", "first_pos")
 
 

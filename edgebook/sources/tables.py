@@ -66,17 +66,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def dimension_rows(spark: SparkSession, root: str, name: str) -> int:
+    """Row count of a dimension table, counted once per path."""
+    path = table_path(root, name)
+    if path not in _checked_sizes:
+        _checked_sizes[path] = read_table(spark, root, name).count()
+    return _checked_sizes[path]
+
+
+def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` when its row count is within the dimension bound.
+
+    For a table derived one row per dimension row (such as the stake policy
+    per tracked league), ``rows`` is that dimension's count; beyond the bound
+    the planner falls back to a shuffle join.
+    """
+    return F.broadcast(df) if rows <= MAX_DIMENSION_ROWS else df
+
+
 def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a dimension table, broadcast when its row count is within bounds.
 
-    The count is taken once per path; a dimension that has outgrown the bound
-    is returned plain, so the planner falls back to a shuffle join.
+    A dimension that has outgrown the bound is returned plain, so the planner
+    falls back to a shuffle join.
     """
-    df = read_table(spark, root, name)
-    path = table_path(root, name)
-    if path not in _checked_sizes:
-        _checked_sizes[path] = df.count()
-    return F.broadcast(df) if _checked_sizes[path] <= MAX_DIMENSION_ROWS else df
+    return bounded_broadcast(read_table(spark, root, name), dimension_rows(spark, root, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
