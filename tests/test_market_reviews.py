@@ -1,4 +1,4 @@
-"""Worked cases of the market reviews and the league drawdown.
+"""Worked cases of the market reviews, the league drawdown, odds bands, the latest-poll consensus and scan spreading.
 
 Every team, bookmaker, league and price below is made up for the tests.
 """
@@ -9,7 +9,9 @@ import pytest
 from builders import h2h_books, ledger_row, table, utc
 
 from edgebook.operators import closing as C
+from edgebook.operators import market as M
 from edgebook.operators import reporting as R
+from edgebook.sources.tables import spread
 
 KICK = "2024-01-16T12:00:00Z"
 
@@ -130,3 +132,39 @@ def test_odds_band_calibration(spark):
     # The legacy stake counts as turnover when the stake is missing.
     assert (rows["2.25"]["turnover"], rows["2.25"]["yield"]) == (Decimal("100.00"), -100.0)
     assert (rows["1.75"]["wins"], rows["1.75"]["hit_rate"]) == (1, 1.0)
+
+
+def test_latest_consensus_dense_first_position(spark):
+    def book(key, *markets):
+        return (key, None, [(mk, [(name, price, None) for name, price in quotes]) for mk, quotes in markets])
+
+    polls = table(spark, "odds_polls", [
+        _poll(1, "m1", utc(2024, 1, 15, 10), [
+            # A totals market listed first does not count; a null price is listed but never valid.
+            book("b0", ("totals", [("Over", 1.9), ("Under", 1.9)]), ("h2h", [("Home FC", 2.0), ("Away FC", None)])),
+            # A second h2h market of one bookmaker counts after its first.
+            book("b1", ("h2h", [("Home FC", 2.1)]), ("h2h", [("Draw", 3.0), ("Away FC", 3.2)])),
+        ]),
+        # An earlier poll of the same match is not the latest.
+        _poll(0, "m1", utc(2024, 1, 15, 9), [book("b0", ("h2h", [("Away FC", 9.0)]))]),
+    ])
+    latest = spark.createDataFrame([("m1", 1)], "id string, seq long")
+    rows = {r["outcome"]: r for r in M.latest_consensus(polls, latest).collect()}
+    # Dense positions: Home FC 0, Away FC (null) 1, Home FC 2, Draw 3, Away FC 4.
+    assert {k: (r["first_pos"], r["n_quotes"]) for k, r in rows.items()} == {
+        "Home FC": (0, 2), "Draw": (3, 1), "Away FC": (4, 1),
+    }
+    assert rows["Home FC"]["edge"] == pytest.approx((1 / 2.0 + 1 / 2.1) / 2 * 2.1 - 1)
+    flat = {(r["seq"], r["quote_pos"]): r["outcome"] for r in M.flatten_quotes(polls).collect()}
+    assert {k: v for k, v in flat.items() if k[0] == 1} == {
+        (1, 0): "Home FC", (1, 1): "Away FC", (1, 2): "Home FC", (1, 3): "Draw", (1, 4): "Away FC",
+    }
+
+
+def test_spread_only_widens_few_split_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, 1, 1)
+    wide = spark.range(0, 1000, 1, cores)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
+    assert spread(wide) is wide
