@@ -98,6 +98,22 @@ def closing_line_value(picks: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
+def closing_line_by_league(clv: DataFrame) -> DataFrame:
+    """Per league and state (open, settled): picks, picks with a closing price,
+    how many and what share beat the close, mean clv and mean closing edge."""
+    priced = F.col("closing_price").isNotNull()
+    agg = clv.groupBy("sport", "state").agg(
+        F.count("*").alias("picks"),
+        F.count_if(priced).alias("priced"),
+        F.count_if(F.col("beat_close")).alias("beat_close"),
+        F.avg("clv").alias("mean_clv"),
+        F.avg("closing_edge").alias("mean_closing_edge"),
+    )
+    return agg.withColumn(
+        "beat_share", F.when(F.col("priced") > 0, F.col("beat_close") / F.col("priced"))
+    )
+
+
 def _first_market(b: Column, market: str) -> Column:
     """Outcomes of a bookmaker's first listed market with the given key (null if none)."""
     return F.get(F.filter(F.coalesce(b["markets"], F.array()), lambda m: m["key"] == F.lit(market)), 0)["outcomes"]

@@ -3,7 +3,8 @@
 ``closing_line_value`` sets every placed pick (open coupons and settled WIN
 or LOSS bets) beside the closing price of its outcome, the latest
 pre-kick-off quote, to tell whether picks were taken above the market's final
-view. ``bookmaker_margin`` reports, per bookmaker and league, the overround of
+view. ``closing_line_by_league`` sums that up per league and state.
+``bookmaker_margin`` reports, per bookmaker and league, the overround of
 its closing h2h markets. See :mod:`edgebook.operators.closing` for the rules
 and the plan shape.
 """
@@ -24,6 +25,11 @@ def closing_line_value(spark: SparkSession, root: str) -> DataFrame:
     return C.closing_line_value(picks, C.closing_prices(polls))
 
 
+def closing_line_by_league(spark: SparkSession, root: str) -> DataFrame:
+    """Per league and state: picks priced at the close, share beating it, mean clv and closing edge."""
+    return C.closing_line_by_league(closing_line_value(spark, root))
+
+
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker and league: closing markets counted and their mean, lowest and highest overround."""
     return C.bookmaker_margin(spread(read_table(spark, root, "odds_polls")))
@@ -54,6 +60,14 @@ SELECT p.state, p.id, p.seq, p.sport, p.home, p.away, p.outcome, p.odds, p.stake
        p.odds > c.best_price AS beat_close
 FROM picks p LEFT JOIN closing c ON c.id = p.id AND c.outcome_key = lower(trim(p.outcome))"""
 
+CLOSING_LINE_BY_LEAGUE_SQL = f"""
+SELECT sport, state, count(*) AS picks, count(closing_price) AS priced,
+       count(*) FILTER (WHERE beat_close) AS beat_close, avg(clv) AS mean_clv,
+       avg(closing_edge) AS mean_closing_edge,
+       CASE WHEN count(closing_price) > 0
+            THEN count(*) FILTER (WHERE beat_close) / count(closing_price) END AS beat_share
+FROM ({CLOSING_LINE_VALUE_SQL}) GROUP BY sport, state"""
+
 BOOKMAKER_MARGIN_SQL = f"""
 WITH {_PRE_KICKOFF},
 books AS (
