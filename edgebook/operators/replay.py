@@ -118,7 +118,10 @@ def _restaker(cfg: BettingConfig):
                 league_cents[key] = p + profit_c
                 stakes.append(stake_c)
                 profits.append(profit_c)
-            yield pd.DataFrame({"seq": pdf["seq"].values, "stake_cents": stakes, "profit_cents": profits})
+            yield pd.DataFrame({
+                "seq": pdf["seq"].values, "sport": pdf["sport"].values, "event_time": pdf["event_time"].values,
+                "stake_cents": stakes, "profit_cents": profits,
+            })
 
     return restake
 
@@ -135,10 +138,11 @@ def replay_stakes(ledger: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
     ordered = bets.repartition("sport").sortWithinPartitions(
         F.col("sport").asc_nulls_first(), F.col("event_time").asc_nulls_first(), F.col("seq").asc()
     )
-    restaked = ordered.mapInPandas(_restaker(cfg), "seq long, stake_cents long, profit_cents long")
-    joined = restaked.join(bets.select("seq", "sport", "event_time"), "seq")
+    restaked = ordered.mapInPandas(
+        _restaker(cfg), "seq long, sport string, event_time timestamp, stake_cents long, profit_cents long"
+    )
     run = running_totals(
-        joined,
+        restaked,
         [F.col("event_time").asc_nulls_first(), F.col("seq").asc()],
         {"cum_cents": F.col("profit_cents")},
     )

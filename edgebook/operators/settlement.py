@@ -58,12 +58,14 @@ def match_scores(latest: DataFrame) -> DataFrame:
     ).withColumn("score", F.concat_ws(":", F.col("home_goals").cast("string"), F.col("away_goals").cast("string")))
 
 
-def grade(coupons: DataFrame, scores: DataFrame) -> DataFrame:
-    """Grade coupons against match scores (inner match on id only).
+def grade(coupons: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
+    """Grade coupons against match scores (matched on id only).
 
     A pick wins only when it names the home or away team of the result
     exactly and that team scored strictly more; draws and picks naming
-    neither team lose. There are no voids.
+    neither team lose. There are no voids. With ``how="left"`` every coupon
+    is kept, and those without a score have null status, profit and score,
+    so callers that need both graded and open coupons read them once.
     """
     s = scores.select(
         "id",
@@ -74,14 +76,15 @@ def grade(coupons: DataFrame, scores: DataFrame) -> DataFrame:
         "away_goals",
         "score",
     )
-    j = coupons.join(s, "id", "inner")
+    j = coupons.join(s, "id", how)
     won = (
         ((F.col("outcome") == F.col("home_team")) & (F.col("home_goals") > F.col("away_goals")))
         | ((F.col("outcome") == F.col("away_team")) & (F.col("away_goals") > F.col("home_goals")))
     )
     won = F.coalesce(won, F.lit(False))
-    return j.withColumn("status", F.when(won, F.lit(WIN)).otherwise(F.lit(LOSS))).withColumn(
-        "profit", bet_profit(won, "stake", "odds")
+    matched = F.col("result_seq").isNotNull()
+    return j.withColumn("status", F.when(matched, F.when(won, F.lit(WIN)).otherwise(F.lit(LOSS)))).withColumn(
+        "profit", F.when(matched, bet_profit(won, "stake", "odds"))
     )
 
 
@@ -90,9 +93,13 @@ def grade_coupons(coupons: DataFrame, results: DataFrame) -> DataFrame:
     return grade(dedupe_coupons(coupons), match_scores(latest_results(results)))
 
 
-def pending_coupons(deduped: DataFrame, graded: DataFrame) -> DataFrame:
-    """Deduplicated coupons without a grade: no result, not completed, or unusable scores."""
-    return deduped.join(graded.select("id"), "id", "left_anti")
+def pending_coupons(deduped: DataFrame, scores: DataFrame) -> DataFrame:
+    """Deduplicated coupons without a grade: no result, not completed, or unusable scores.
+
+    ``scores`` are the usable completed results (:func:`match_scores`); the
+    coupons are read once, through an anti join on id.
+    """
+    return deduped.join(scores.select("id"), "id", "left_anti")
 
 
 def next_seq_base(table: DataFrame):
@@ -122,8 +129,8 @@ def settle_rows(coupons: DataFrame, results: DataFrame, ledger: DataFrame) -> Da
     """
     deduped = dedupe_coupons(coupons).join(ledger.select("id"), "id", "left_anti")
     scores = match_scores(latest_results(results))
-    graded = grade(deduped, scores).select("id", "status", "profit", "score", "result_seq")
-    out = deduped.join(graded, "id", "left")
+    graded = grade(deduped, scores, how="left")
+    out = graded.select(*deduped.columns, "status", "profit", "score", "result_seq")
     return out.withColumn(
         "state", F.when(F.col("status").isNotNull(), F.lit("SETTLED")).otherwise(F.lit("PENDING"))
     )

@@ -35,8 +35,7 @@ def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
         "id", "sport", F.col("outcome"), F.col("best_price").alias("odds"), "stake"
     )
     scores = S.match_scores(S.latest_results(read_table(spark, root, "score_polls")))
-    graded = S.grade(picks, scores).select("id", "status", F.col("profit").alias("graded_profit"))
-    j = picks.join(graded, "id", "left")
+    j = S.grade(picks, scores, how="left").withColumnRenamed("profit", "graded_profit")
     is_graded = F.col("status").isNotNull()
     return j.groupBy("sport").agg(
         F.count("*").alias("picks"),
