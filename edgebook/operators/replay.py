@@ -25,6 +25,10 @@ from edgebook.operators.ordered import running_totals
 from edgebook.functions.times import parse_iso_utc
 
 
+# Names of the stake policy tiers, from the losing tier up.
+TIERS = ("loss", "base", "level_1", "level_2")
+
+
 def poll_candidates(polls: DataFrame, tracked: DataFrame, policy: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
     """Value candidates of every tracked poll, each judged at its own poll time.
 
@@ -87,29 +91,31 @@ def _restaker(cfg: BettingConfig):
     loss_limit, level_1, level_2 = cfg.loss_limit, cfg.profit_level_1, cfg.profit_level_2
     loss_mult, base_mult = cfg.loss_tier.multiplier, cfg.base_tier.multiplier
     mult_1, mult_2, hockey_mult = cfg.level_1_multiplier, cfg.level_2_multiplier, cfg.hockey_profit_multiplier
+    loss_tier, base_tier, tier_1, tier_2 = TIERS
 
     def stake_cents(p_cents, hockey):
+        """The stake in cents and the policy tier it comes from."""
         p = p_cents / 100.0
         if p <= loss_limit:
-            stake = base * loss_mult
+            stake, tier = base * loss_mult, loss_tier
         elif p >= level_2:
-            stake = base * mult_2
+            stake, tier = base * mult_2, tier_2
         elif p >= level_1:
-            stake = base * mult_1
+            stake, tier = base * mult_1, tier_1
         else:
-            stake = base * base_mult
+            stake, tier = base * base_mult, base_tier
         if hockey and p > 0:
             stake *= hockey_mult
-        return int(round(round(stake, 2) * 100))
+        return int(round(round(stake, 2) * 100)), tier
 
     def restake(batches):
         league_cents = {}
         for pdf in batches:
-            stakes, profits = [], []
+            stakes, profits, tiers = [], [], []
             for sport, status, odds in zip(pdf["sport"], pdf["status"], pdf["odds"]):
                 key = None if sport is None or (isinstance(sport, float) and pd.isna(sport)) else sport
                 p = league_cents.get(key, 0)
-                stake_c = stake_cents(p, key is not None and "icehockey" in str(key).lower())
+                stake_c, tier = stake_cents(p, key is not None and "icehockey" in str(key).lower())
                 stake = stake_c / 100.0
                 if status == "WIN":
                     profit_c = int(round(round(stake * float(odds) - stake, 2) * 100))
@@ -118,20 +124,40 @@ def _restaker(cfg: BettingConfig):
                 league_cents[key] = p + profit_c
                 stakes.append(stake_c)
                 profits.append(profit_c)
+                tiers.append(tier)
             yield pd.DataFrame({
                 "seq": pdf["seq"].values, "sport": pdf["sport"].values, "event_time": pdf["event_time"].values,
-                "stake_cents": stakes, "profit_cents": profits,
+                "tier": tiers, "stake_cents": stakes, "profit_cents": profits,
             })
 
     return restake
 
 
+def stake_tier_history(replayed: DataFrame) -> DataFrame:
+    """Per league, UTC month of the bet and policy tier: replayed bets, wins, stakes and profit.
+
+    ``replayed`` is the output of :func:`replay_stakes`. Bets without a
+    usable time fall in a null month.
+    """
+    month = F.date_format("event_time", "yyyy-MM")
+    return replayed.groupBy("sport", month.alias("month"), "tier").agg(
+        F.count("*").alias("bets"),
+        F.count_if(F.col("profit") > 0).alias("wins"),
+        F.sum("stake").cast("decimal(18,2)").alias("staked"),
+        F.sum("profit").cast("decimal(18,2)").alias("profit"),
+    )
+
+
 def _cents_to_money(cents):
     return (cents.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
 def replay_stakes(ledger: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
-    """Each WIN or LOSS bet restaked from its league's replayed profit, with the running bankroll."""
+    """Each WIN or LOSS bet restaked from its league's replayed profit, with the running bankroll.
+
+    Besides seq, sport, stake, profit and bankroll, each row keeps its
+    parsed time and the policy tier its stake came from.
+    """
     bets = ledger.filter(F.col("status").isin(WIN, LOSS)).select(
         "seq", "sport", "status", "odds", parse_iso_utc("time").alias("event_time")
     )
@@ -139,7 +165,7 @@ def replay_stakes(ledger: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
         F.col("sport").asc_nulls_first(), F.col("event_time").asc_nulls_first(), F.col("seq").asc()
     )
     restaked = ordered.mapInPandas(
-        _restaker(cfg), "seq long, sport string, event_time timestamp, stake_cents long, profit_cents long"
+        _restaker(cfg), "seq long, sport string, event_time timestamp, tier string, stake_cents long, profit_cents long"
     )
     run = running_totals(
         restaked,
@@ -149,6 +175,8 @@ def replay_stakes(ledger: DataFrame, cfg: BettingConfig = DEFAULT) -> DataFrame:
     return run.select(
         "seq",
         "sport",
+        "event_time",
+        "tier",
         _cents_to_money(F.col("stake_cents")).alias("stake"),
         _cents_to_money(F.col("profit_cents")).alias("profit"),
         (F.lit(cfg.capital).cast("decimal(18,2)") + _cents_to_money(F.col("cum_cents"))).cast("decimal(18,2)").alias(

@@ -50,7 +50,13 @@ def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bankroll_replay(spark: SparkSession, root: str) -> DataFrame:
-    return RP.replay_stakes(read_table(spark, root, "bet_ledger"))
+    """Every WIN or LOSS bet restaked from its league's replayed profit, with the running bankroll."""
+    return RP.replay_stakes(read_table(spark, root, "bet_ledger")).select("seq", "sport", "stake", "profit", "bankroll")
+
+
+def stake_tier_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per league, month and stake tier of the replayed staking: bets, wins, stakes and profit."""
+    return RP.stake_tier_history(RP.replay_stakes(read_table(spark, root, "bet_ledger")))
 
 
 

@@ -91,3 +91,27 @@ def test_bankroll_replay_matches_recurrence(spark, data_dir):
     got = {r["seq"]: (round(float(r["stake"]) * 100), round(float(r["profit"]) * 100), round(float(r["bankroll"]) * 100))
            for r in replay_stakes(ledger).collect()}
     assert got == want
+
+
+def test_stake_tier_history_matches_recurrence(spark, data_dir):
+    from edgebook.functions.times import parse_iso_utc
+    from edgebook.operators.replay import stake_tier_history
+
+    ledger = read_table(spark, f"{data_dir}/odd", "bet_ledger")
+    bets = (ledger.filter(F.col("status").isin("WIN", "LOSS"))
+            .select("seq", "sport", "status", "odds", parse_iso_utc("time").alias("t"))
+            .orderBy(F.col("t").asc_nulls_first(), "seq").collect())
+    by_hand = _replay_by_hand([(r["seq"], r["sport"], r["status"], r["odds"]) for r in bets])
+    league, want = {}, {}
+    for r in bets:
+        p = league.get(r["sport"], 0)
+        tier = "loss" if p <= -70000 else "level_2" if p >= 300000 else "level_1" if p >= 100000 else "base"
+        stake, profit, _ = by_hand[r["seq"]]
+        league[r["sport"]] = p + profit
+        key = (r["sport"], r["t"].strftime("%Y-%m") if r["t"] else None, tier)
+        n, wins, staked, total = want.get(key, (0, 0, 0, 0))
+        want[key] = (n + 1, wins + (profit > 0), staked + stake, total + profit)
+    got = {(r["sport"], r["month"], r["tier"]): (r["bets"], r["wins"], round(float(r["staked"]) * 100),
+                                                 round(float(r["profit"]) * 100))
+           for r in stake_tier_history(replay_stakes(ledger)).collect()}
+    assert got == want
