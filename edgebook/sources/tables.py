@@ -93,22 +93,27 @@ def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     return bounded_broadcast(read_table(spark, root, name), dimension_rows(spark, root, name))
 
 
+# A scan is spread when it has at most this share of the session's cores as splits.
+SPREAD_SHARE = 4
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+    """Spread a scan that yields far fewer partitions than the session has cores.
 
     A Parquet row group is read by one task, so a table landed as a few large
     row groups scans in a few tasks, and CPU-heavy work that follows it
-    (unnesting bookmaker lists) would use only those cores. Such a scan is
-    redistributed round-robin; column pruning and filters still apply below
-    the exchange. A scan with enough partitions, which any large table has,
-    is returned unchanged, so this never adds a shuffle at scale.
+    (unnesting bookmaker lists) would use only those cores. A scan with at
+    most a quarter as many splits as cores is redistributed round-robin;
+    column pruning and filters still apply below the exchange. Any larger
+    scan, which every large table has, is returned unchanged, so this never
+    adds a shuffle of big inputs.
 
     ``df`` must be a scan with at most filters and projections on top, so
     that counting its partitions plans the file splits without running
     anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df.repartition(cores) if df.rdd.getNumPartitions() * SPREAD_SHARE <= cores else df
 
 
 def dimension_values(df: DataFrame, column: str, max_rows: int = MAX_DIMENSION_ROWS) -> list:

@@ -170,7 +170,7 @@ def test_latest_consensus_dense_first_position(spark):
 def test_spread_only_widens_few_split_scans(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow = spark.range(0, 1000, 1, 1)
-    wide = spark.range(0, 1000, 1, cores)
+    half = spark.range(0, 1000, 1, max(cores // 2, 2))
     assert spread(narrow).rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
-    assert spread(wide) is wide
+    assert spread(half) is half
