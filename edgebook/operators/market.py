@@ -13,10 +13,12 @@ match keeps at most its best outcome.
 
 Plan shape: choosing the latest poll aggregates only the light columns
 (``id``, ``polled_at``, ``seq`` and a few texts) with a partial
-``max_by``; the heavy nested quotes are read only for the chosen polls,
-through a semi join that adaptive execution broadcasts when the chosen set
-is small. Consensus and best pick are partial aggregations, so a match or a
-league that holds a large share of rows never lands in one task whole.
+``max_by``; the nested quotes are unnested only for polls that pass
+row-local filters every chosen poll satisfies, reduced per poll and outcome
+where they are read, and only those light rows are joined to the chosen
+polls, so the nested column is never broadcast or shuffled. Consensus and
+best pick are partial aggregations, so a match or a league that holds a
+large share of rows never lands in one task whole.
 """
 
 from __future__ import annotations
@@ -276,25 +278,31 @@ def chosen_consensus(
 ) -> DataFrame:
     """Consensus per outcome of the chosen polls, carrying each poll's details.
 
-    The heavy nested column is read once: the scan is narrowed by the filters
-    every chosen poll satisfies (poll time, tracked league as a literal list,
-    which prunes league-partitioned folders and pushes into Parquet), joined
-    to the chosen polls (broadcast when small), unnested and aggregated per
-    match and outcome. The poll details depend on the match only, so they are
-    grouping keys of the same hash aggregation instead of a join back.
+    The nested bookmaker lists never enter a join: the scan is narrowed by
+    row-local filters that every chosen poll satisfies (poll time at or
+    before as_of, tracked league as a literal list, which prunes
+    league-partitioned folders and pushes into Parquet, and kick-off inside
+    the horizon), those polls' quotes are reduced to one row per poll and
+    outcome where they are read, and only those light rows are joined to the
+    chosen polls. A join on the nested column would let the planner
+    broadcast or shuffle it whenever its compressed size looks small.
     """
-    heavy = polls.select("seq", "polled_at", "sport", "bookmakers").filter(
-        (F.col("polled_at") <= ts_literal(as_of)) & F.col("sport").isin(tracked_keys)
+    heavy = polls.select("seq", "polled_at", "sport", "commence_time", "bookmakers").filter(
+        (F.col("polled_at") <= ts_literal(as_of))
+        & F.col("sport").isin(tracked_keys)
+        & in_horizon(kickoff("commence_time"), as_of, cfg.horizon_hours)
     )
-    joined = heavy.select("seq", "bookmakers").join(chosen.select("id", *INFO), "seq", "inner")
-    quotes = quote_rows(joined, ["id", *INFO], cfg.market).filter(F.col("price") > 0)
-    agg = quotes.groupBy("id", *INFO, "outcome").agg(
+    quotes = quote_rows(heavy, ["seq"], cfg.market).filter(F.col("price") > 0)
+    per_poll = quotes.groupBy("seq", "outcome").agg(
         F.count("*").alias("n_quotes"),
         F.max("price").alias("best_price"),
         F.avg(1.0 / F.col("price")).alias("fair_prob"),
         F.min("quote_key").alias("first_key"),
     )
-    return agg.withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0)
+    joined = per_poll.join(chosen.select("id", *INFO), "seq", "inner")
+    return joined.select("id", *INFO, "outcome", "n_quotes", "best_price", "fair_prob", "first_key").withColumn(
+        "edge", F.col("fair_prob") * F.col("best_price") - 1.0
+    )
 
 
 def value_candidates(
