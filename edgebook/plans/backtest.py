@@ -30,14 +30,18 @@ def first_poll_picks(spark: SparkSession, root: str) -> DataFrame:
     return RP.poll_picks(spread(read_table(spark, root, "odds_polls")), tracked, policy)
 
 
-def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
+def graded_first_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Each match's first backtested pick, graded against its last landed result (null when ungraded)."""
     picks = first_poll_picks(spark, root).select(
-        "id", "sport", F.col("outcome"), F.col("best_price").alias("odds"), "stake"
+        "id", "sport", F.col("outcome"), F.col("best_price").alias("odds"), "stake", "edge"
     )
     scores = S.match_scores(S.latest_results(read_table(spark, root, "score_polls")))
-    j = S.grade(picks, scores, how="left").withColumnRenamed("profit", "graded_profit")
+    return S.grade(picks, scores, how="left").withColumnRenamed("profit", "graded_profit")
+
+
+def _backtest_figures(graded: DataFrame, *keys) -> DataFrame:
     is_graded = F.col("status").isNotNull()
-    return j.groupBy("sport").agg(
+    return graded.groupBy(*keys).agg(
         F.count("*").alias("picks"),
         F.count_if(is_graded).alias("graded"),
         F.count_if(F.col("status") == WIN).alias("wins"),
@@ -49,6 +53,25 @@ def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pick_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked league: backtested first picks, graded ones, wins, profit, stakes and roi."""
+    return _backtest_figures(graded_first_picks(spark, root), "sport")
+
+
+def backtest_by_edge(spark: SparkSession, root: str, band_width: float = 0.025) -> DataFrame:
+    """The backtest per band of the pick's edge at pick time: [w x floor(edge / w), + w).
+
+    Tells whether larger edges really earned more, to tune the required edge.
+    """
+    low = (F.floor(F.col("edge") / F.lit(band_width)) * F.lit(band_width)).cast("decimal(8,3)")
+    graded = graded_first_picks(spark, root).withColumn("edge_low", low)
+    out = _backtest_figures(graded, "edge_low")
+    return out.select(
+        "edge_low", (F.col("edge_low") + F.lit(band_width)).cast("decimal(8,3)").alias("edge_high"),
+        "picks", "graded", "wins", "profit", "staked", "roi",
+    )
+
+
 def bankroll_replay(spark: SparkSession, root: str) -> DataFrame:
     """Every WIN or LOSS bet restaked from its league's replayed profit, with the running bankroll."""
     return RP.replay_stakes(read_table(spark, root, "bet_ledger")).select("seq", "sport", "stake", "profit", "bankroll")
@@ -86,6 +109,19 @@ per_poll AS (
 first_pick AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rk2 FROM per_poll) WHERE rk2 = 1)"""
 
+BACKTEST_BY_EDGE_SQL = f"""
+WITH {FIRST_POLL_PICKS_CTE}, {P.MATCH_SCORES_CTE},
+picks AS (SELECT id, sport, outcome, best_price AS odds, stake,
+                 CAST(floor(edge / 0.025) * 0.025 AS DECIMAL(8,3)) AS edge_low FROM first_pick),
+graded AS ({P.graded_select('picks')}),
+agg AS (
+  SELECT p.edge_low, count(*) AS picks, count(g.id) AS graded, count(*) FILTER (WHERE g.status = 'WIN') AS wins,
+         {P.money_sum('g.profit')} AS profit, {P.money_sum('CASE WHEN g.id IS NOT NULL THEN p.stake END')} AS staked
+  FROM picks p LEFT JOIN graded g ON g.id = p.id GROUP BY p.edge_low)
+SELECT edge_low, CAST(edge_low + 0.025 AS DECIMAL(8,3)) AS edge_high, picks, graded, wins, profit, staked,
+       CASE WHEN staked <> 0 THEN CAST(profit AS DOUBLE) / CAST(staked AS DOUBLE) * 100 END AS roi
+FROM agg"""
+
 PICK_BACKTEST_SQL = f"""
 WITH {FIRST_POLL_PICKS_CTE}, {P.MATCH_SCORES_CTE},
 picks AS (SELECT id, sport, outcome, best_price AS odds, stake FROM first_pick),

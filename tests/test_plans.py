@@ -35,7 +35,7 @@ QUERIES = {
     ingest: ["ingest_ledger", "ingest_coupons", "ingest_odds_feed", "ingest_scores_feed"],
     snapshots: ["snapshot_history_check", "credit_snapshot", "dashboard_snapshot", "summary_snapshot",
                 "dashboard_view"],
-    backtest: ["pick_backtest", "bankroll_replay", "stake_tier_history"],
+    backtest: ["pick_backtest", "backtest_by_edge", "bankroll_replay", "stake_tier_history"],
     review: ["closing_line_value", "closing_line_by_league", "bookmaker_margin"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
