@@ -138,6 +138,7 @@ def bookmaker_markets(polls: DataFrame, market: str = DEFAULT.market) -> DataFra
         F.col("b.key").alias("bookmaker"),
         F.size(outs).alias("outcomes"),
         (inverse_sum - 1.0).alias("overround"),
+        outs.alias("quotes"),
     )
 
 
@@ -158,3 +159,29 @@ def bookmaker_margin(polls: DataFrame, market: str = DEFAULT.market) -> DataFram
         F.min("m.overround").alias("min_overround"),
         F.max("m.overround").alias("max_overround"),
     )
+
+
+def bookmaker_best_price_share(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
+    """Per bookmaker and league: how many closing quotes it gave and how many were the best price.
+
+    Each bookmaker's closing market per match is chosen as in
+    :func:`bookmaker_margin`; an outcome's best price is the highest among
+    all bookmakers' closing markets of that match (outcome names matched
+    trimmed and lower-cased). Ties count as best for every bookmaker that
+    quotes the top price. Only light quote rows are shuffled: one per
+    bookmaker, match and outcome.
+    """
+    markets = bookmaker_markets(polls, market)
+    latest = markets.groupBy("bookmaker", "id").agg(
+        F.max_by(F.struct("sport", "quotes"), F.struct("polled_at", "seq", -F.col("book_pos"))).alias("m")
+    )
+    quotes = latest.select("bookmaker", "id", F.col("m.sport").alias("sport"), F.explode("m.quotes").alias("q")).select(
+        "bookmaker", "id", "sport", outcome_key("q.name").alias("outcome_key"), F.col("q.price").alias("price")
+    )
+    best = quotes.groupBy("id", "outcome_key").agg(F.max("price").alias("best_price"))
+    judged = quotes.join(best, ["id", "outcome_key"], "inner")
+    agg = judged.groupBy("bookmaker", "sport").agg(
+        F.count("*").alias("quotes"),
+        F.count_if(F.col("price") == F.col("best_price")).alias("best_quotes"),
+    )
+    return agg.withColumn("best_share", F.col("best_quotes") / F.col("quotes"))

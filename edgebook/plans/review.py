@@ -35,6 +35,11 @@ def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     return C.bookmaker_margin(spread(read_table(spark, root, "odds_polls")))
 
 
+def bookmaker_best_price_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per bookmaker and league: closing quotes, how many were the match's best price, and that share."""
+    return C.bookmaker_best_price_share(spread(read_table(spark, root, "odds_polls")))
+
+
 # Reference SQL (DuckDB) of the market reviews.
 
 _PRE_KICKOFF = f"""
@@ -68,8 +73,8 @@ SELECT sport, state, count(*) AS picks, count(closing_price) AS priced,
             THEN count(*) FILTER (WHERE beat_close) / count(closing_price) END AS beat_share
 FROM ({CLOSING_LINE_VALUE_SQL}) GROUP BY sport, state"""
 
-BOOKMAKER_MARGIN_SQL = f"""
-WITH {_PRE_KICKOFF},
+_CLOSING_MARKETS_CTE = f"""
+{_PRE_KICKOFF},
 books AS (
   SELECT seq, id, sport, polled_at, unnest(bookmakers) AS bk, unnest(range(0, len(bookmakers))) AS bpos FROM pre),
 firsts AS (
@@ -77,13 +82,27 @@ firsts AS (
          list_filter(coalesce(bk.markets, []), lambda m: m.key = 'h2h')[1].outcomes AS outs
   FROM books),
 markets AS (
-  SELECT seq, id, sport, polled_at, bpos, bookmaker,
+  SELECT seq, id, sport, polled_at, bpos, bookmaker, outs,
          list_sum(list_transform(outs, lambda o: 1.0 / o.price)) - 1 AS overround
   FROM firsts
   WHERE len(outs) >= 2 AND list_bool_and(list_transform(outs, lambda o: coalesce(o.price > 0, false)))),
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bookmaker, id ORDER BY polled_at DESC, seq DESC, bpos)
-                 AS rn FROM markets) WHERE rn = 1)
+                 AS rn FROM markets) WHERE rn = 1)"""
+
+BOOKMAKER_MARGIN_SQL = f"""
+WITH {_CLOSING_MARKETS_CTE}
 SELECT bookmaker, sport, count(*) AS matches, avg(overround) AS mean_overround, min(overround) AS min_overround,
        max(overround) AS max_overround
 FROM latest GROUP BY bookmaker, sport"""
+
+BOOKMAKER_BEST_PRICE_SHARE_SQL = f"""
+WITH {_CLOSING_MARKETS_CTE},
+quotes AS (
+  SELECT bookmaker, id, sport, lower(trim(o.name)) AS outcome_key, o.price AS price
+  FROM (SELECT bookmaker, id, sport, unnest(outs) AS o FROM latest)),
+best AS (SELECT id, outcome_key, max(price) AS best_price FROM quotes GROUP BY id, outcome_key)
+SELECT bookmaker, sport, count(*) AS quotes, count(*) FILTER (WHERE q.price = b.best_price) AS best_quotes,
+       count(*) FILTER (WHERE q.price = b.best_price) / count(*) AS best_share
+FROM quotes q JOIN best b USING (id, outcome_key)
+GROUP BY bookmaker, sport"""

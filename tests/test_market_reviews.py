@@ -88,6 +88,11 @@ def test_bookmaker_margin(spark):
     b = rows[("bookB", "soccer_x")]
     assert (b["matches"], b["mean_overround"]) == (1, pytest.approx(2 / 1.9 - 1))
 
+    # Closing quotes: bookA m1 H 1.8 A 2.0 and m2 H 2.1 A 1.8; bookB m1 H 1.9 A 1.9.
+    share = {r["bookmaker"]: (r["quotes"], r["best_quotes"], r["best_share"])
+             for r in C.bookmaker_best_price_share(polls).collect()}
+    assert share == {"bookA": (4, 3, 0.75), "bookB": (2, 1, 0.5)}
+
 
 def test_league_drawdown(spark):
     ledger = table(spark, "bet_ledger", [
