@@ -2,8 +2,8 @@
 
 Jobs run in a UTC session so that parsed kick-off times, months and days are
 UTC. Written tables and streaming checkpoints go below the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``); only when none is configured, as
-in local runs, is a private folder created and registered.
+checkpoint folder (``spark.checkpoint.dir``); only a local session without one
+gets a private folder, created and registered here.
 """
 
 from __future__ import annotations
@@ -22,11 +22,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
+    """The shared folder for checkpoints and written tables.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``): a folder
+    on one machine would not survive losing that machine and is not visible
+    to the executors. Only a local session without one gets a private folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edgebook-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
