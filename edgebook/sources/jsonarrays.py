@@ -16,13 +16,20 @@ FILE_STRIDE = 1 << 32
 
 
 def read_json_arrays(spark: SparkSession, path: str, element_ddl: str) -> DataFrame:
-    """One row per array element with its fields, plus ``seq`` and any partition columns."""
-    raw = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
+    """One row per array element with its fields, plus ``seq`` and any partition columns.
+
+    Files are numbered from a listing that reads no file contents (the
+    binary-file source without its content column), so each file's text is
+    read once, by the task that parses it.
+    """
+    raw = spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_path").alias("file"))
     parsed = raw.withColumn(
         "rows", F.from_json("value", f"array<struct<{element_ddl}>>", {"mode": "FAILFAST"})
     ).drop("value")
-    # One row per file at this point, so the numbering window spans the file list only.
-    files = parsed.select("file").withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
+    # One row per file: the numbering window spans the file list only, which
+    # the planner already holds when it lists the folder.
+    listing = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"))
+    files = listing.withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
     extra = [c for c in parsed.columns if c not in ("file", "rows")]
     exploded = parsed.join(files, "file").select(
         "file_no", *extra, F.posexplode("rows").alias("pos", "r")
