@@ -39,11 +39,22 @@ def first_usable_results(batch: DataFrame) -> DataFrame:
 
 
 def settlements_of_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, open_coupons: DataFrame, state: str
+    spark: SparkSession, batch: DataFrame, batch_id: int, coupons: DataFrame, ledger: DataFrame, state: str
 ) -> DataFrame:
+    """Settlements of one micro-batch.
+
+    Only the batch's newly completed matches can settle, so the coupons and
+    the ledger are first cut down to those match ids (a small set, joined as
+    a broadcast filter on their scans); a trigger's work follows the batch,
+    not the size of the ledger.
+    """
+    scores = S.match_scores(first_usable_results(batch))
+    ids = scores.select("id")
+    coupons_hit = S.dedupe_coupons(coupons.join(ids, "id", "left_semi"))
+    in_ledger = ledger.select("id").join(ids, "id", "left_semi")
     done = earlier_batches(spark, state, SETTLED_SCHEMA, batch_id).select("id")
-    todo = open_coupons.join(done, "id", "left_anti")
-    graded = S.grade(todo, S.match_scores(first_usable_results(batch)))
+    todo = coupons_hit.join(in_ledger, "id", "left_anti").join(done, "id", "left_anti")
+    graded = S.grade(todo, scores)
     return graded.select(
         "id", "result_seq", "home", "away", "outcome", "odds", "stake", "sport", "time", "status", "profit", "score",
         F.col("seq").alias("coupon_seq"),
@@ -55,10 +66,9 @@ def start_settlement(
     processing_time: str | None = None,
 ):
     """Start streaming settlement; settled rows land in ``state`` one folder per batch."""
-    open_coupons = S.dedupe_coupons(coupons).join(ledger.select("id"), "id", "left_anti")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(settlements_of_batch(spark, batch, batch_id, open_coupons, state), state, batch_id)
+        write_batch(settlements_of_batch(spark, batch, batch_id, coupons, ledger, state), state, batch_id)
 
     return (
         results.writeStream.foreachBatch(each_batch)

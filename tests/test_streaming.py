@@ -6,7 +6,6 @@ from compare import diff
 from pyspark.sql import functions as F
 
 from edgebook.operators import market as M
-from edgebook.operators import settlement as S
 from edgebook.operators.replay import poll_picks
 from edgebook.sources.tables import read_table
 from edgebook.streaming import dashboard, landing, picks, settlement
@@ -81,9 +80,7 @@ def test_stream_settlement_settles_once(spark, scratch):
     # A retried batch overwrites its own folder and still settles m1 once.
     from edgebook.streaming.batches import write_batch
 
-    again = settlement.settlements_of_batch(
-        spark, table(spark, "score_polls", batches[0]), 0,
-        S.dedupe_coupons(coupons).join(ledger.select("id"), "id", "left_anti"), state)
+    again = settlement.settlements_of_batch(spark, table(spark, "score_polls", batches[0]), 0, coupons, ledger, state)
     write_batch(again, state, 0)
     assert settlement.read_settlements(spark, state).groupBy("id").count().filter("count > 1").count() == 0
 
