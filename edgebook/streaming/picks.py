@@ -33,10 +33,16 @@ def picks_of_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, tracked: DataFrame, policy: DataFrame,
     coupons: DataFrame, state: str, cfg: BettingConfig = DEFAULT,
 ) -> DataFrame:
-    """New picks of one micro-batch: first qualifying poll per match, unseen matches only."""
+    """New picks of one micro-batch: first qualifying poll per match, unseen matches only.
+
+    The coupon table is cut down to the batch's match ids (a light distinct,
+    joined as a broadcast filter on the coupon scan) before the anti join,
+    so a trigger's work follows the batch rather than the coupon table.
+    """
     picks = poll_picks(spread(batch), tracked, policy, cfg)
+    on_coupon = coupons.select("id").join(batch.select("id").distinct(), "id", "left_semi")
     seen = earlier_batches(spark, state, PICK_SCHEMA, batch_id).select("id")
-    fresh = picks.join(coupons.select("id"), "id", "left_anti").join(seen, "id", "left_anti")
+    fresh = picks.join(on_coupon, "id", "left_anti").join(seen, "id", "left_anti")
     return fresh.select(
         "id", F.col("seq").alias("poll_seq"), "sport", F.col("home_team").alias("home"),
         F.col("away_team").alias("away"), "outcome", F.col("best_price").alias("odds"), "stake", "edge",
