@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, DRAW, BettingConfig
@@ -219,30 +219,6 @@ def upcoming_unseen(
     return upcoming.join(leagues, "sport", "inner").join(coupons.select("id"), "id", "left_anti")
 
 
-def market_sizes(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
-    """One row per listed market of the given key: poll seq, bookmaker and market index, outcome count."""
-    books = polls.select("seq", F.posexplode("bookmakers").alias("b", "_b"))
-    markets = books.select("seq", "b", F.posexplode("_b.markets").alias("m", "_m")).filter(F.col("_m.key") == F.lit(market))
-    return markets.select("seq", "b", "m", F.coalesce(F.size("_m.outcomes"), F.lit(0)).alias("n"))
-
-
-def dense_first_pos(groups: DataFrame, polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
-    """Add ``first_pos``, the dense list position of each group's ``first_key``.
-
-    A quote's dense position is the number of quotes listed before it in its
-    poll: the outcomes of the poll's earlier markets of the key (in bookmaker,
-    then market order) plus its own outcome index. ``groups`` needs ``seq``
-    and ``first_key``, and one row per (seq, outcome); the market sizes are
-    light rows joined on ``seq``.
-    """
-    sizes = market_sizes(polls, market).withColumnRenamed("seq", "_seq")
-    key = F.col("first_key")
-    earlier = (F.col("b") < key["b"]) | ((F.col("b") == key["b"]) & (F.col("m") < key["m"]))
-    j = groups.join(sizes, (F.col("seq") == F.col("_seq")) & earlier, "left")
-    before = j.groupBy(*groups.columns).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_before"))
-    return before.select(*groups.columns, (F.col("_before") + key["o"]).cast("int").alias("first_pos"))
-
-
 def latest_consensus(polls: DataFrame, latest: DataFrame, market: str = DEFAULT.market) -> DataFrame:
     """Consensus per match and outcome in each match's latest poll (``latest``: id, seq).
 
@@ -251,19 +227,33 @@ def latest_consensus(polls: DataFrame, latest: DataFrame, market: str = DEFAULT.
     aggregation finishes the reduction), and only those light rows are
     joined to the latest poll ids; the nested bookmaker lists are never
     shuffled or joined.
+
+    ``first_pos`` is the dense list number of the outcome's first valid
+    quote. The generators emit a poll's quotes one after another in list
+    order inside one task, so an id taken right after them
+    (``monotonically_increasing_id``) is consecutive within the poll, and the
+    dense number is the quote's id minus the poll's first quote id (taken
+    over all of the poll's quotes, valid price or not).
     """
-    quotes = quote_rows(polls, ["seq", "id"], market).filter(F.col("price") > 0)
-    per_poll = quotes.groupBy("seq", "id", "outcome").agg(
-        F.count("*").alias("n_quotes"),
-        F.max("price").alias("best_price"),
-        F.avg(1.0 / F.col("price")).alias("fair_prob"),
-        F.min("quote_key").alias("first_key"),
+    rows = quote_rows(polls, ["seq", "id"], market).withColumn("_qid", F.monotonically_increasing_id())
+    valid = F.col("price") > 0
+    per_poll = rows.groupBy("seq", "id", "outcome").agg(
+        F.count_if(valid).alias("n_quotes"),
+        F.max(F.when(valid, F.col("price"))).alias("best_price"),
+        F.avg(F.when(valid, 1.0 / F.col("price"))).alias("fair_prob"),
+        F.min(F.when(valid, F.col("_qid"))).alias("_first_qid"),
+        F.min("_qid").alias("_any_qid"),
     )
     # An inner join (latest has one seq per id) keeps the reduction below the
     # join; a semi join would be pushed under the aggregation onto every quote.
     chosen = per_poll.join(latest.select("id", "seq"), ["id", "seq"], "inner")
-    with_pos = dense_first_pos(chosen, polls, market)
-    return with_pos.withColumn("edge", F.col("fair_prob") * F.col("best_price") - 1.0).drop("first_key")
+    # One window partition per poll: a handful of outcome rows.
+    base = F.min("_any_qid").over(Window.partitionBy("seq"))
+    numbered = chosen.withColumn("first_pos", (F.col("_first_qid") - base).cast("int"))
+    return numbered.filter(F.col("n_quotes") > 0).select(
+        "seq", "id", "outcome", "n_quotes", "best_price", "fair_prob", "first_pos",
+        (F.col("fair_prob") * F.col("best_price") - 1.0).alias("edge"),
+    )
 
 
 INFO = ("seq", "sport", "league_pos", "home_team", "away_team", "commence_time")
