@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from edgebook.config import LOSS, WIN
 from edgebook.functions.money import bet_profit
 from edgebook.functions.scores import is_completed, scores_usable, team_goals
+from edgebook.functions.times import parse_iso_utc
 
 COUPON_VALUES = ("home", "away", "outcome", "odds", "stake", "sport", "time")
 
@@ -88,6 +89,31 @@ def grade(coupons: DataFrame, scores: DataFrame, how: str = "inner") -> DataFram
     )
 
 
+def result_latency(results: DataFrame, lookback_days: int) -> DataFrame:
+    """Per league: how long after kick-off each match's first usable completed result landed.
+
+    A match counts once, at its earliest completed poll with usable scores;
+    its kick-off is that poll's own kick-off text (Z or +00:00 form). The lag
+    is in hours; ``late`` counts matches whose result landed after the
+    settlement job's look-back of ``lookback_days``, which that job would
+    never read.
+    """
+    usable = results.filter(is_completed("completed") & scores_usable("scores", "home_team", "away_team"))
+    first = usable.groupBy("id").agg(
+        F.min_by(F.struct("sport", "commence_time", "polled_at"), F.struct("polled_at", "seq")).alias("r")
+    )
+    kick = parse_iso_utc(F.col("r.commence_time"), require_offset=True)
+    lag = (F.unix_micros(F.col("r.polled_at")) - F.unix_micros(kick)) / F.lit(3_600_000_000.0)
+    timed = first.select(F.col("r.sport").alias("sport"), lag.alias("lag_hours"))
+    return timed.groupBy("sport").agg(
+        F.count("*").alias("matches"),
+        F.count("lag_hours").alias("timed"),
+        F.avg("lag_hours").alias("mean_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.count_if(F.col("lag_hours") > lookback_days * 24).alias("late"),
+    )
+
+
 def grade_coupons(coupons: DataFrame, results: DataFrame) -> DataFrame:
     """Deduplicated coupons graded against the latest usable completed results."""
     return grade(dedupe_coupons(coupons), match_scores(latest_results(results)))

@@ -249,3 +249,23 @@ def test_alert_kickoff_at_fixed_offset(spark):
     msg = O.pick_alerts(picks, tracked).first()["message"]
     for part in ("EPL", "Home FC vs Away FC", "02.07 | 00:30", "Pick: Home FC", "2.5", "250.00 PLN", "+12.3%"):
         assert part in msg
+
+
+def test_result_latency(spark):
+    def res(seq, match, kick, polled, completed, scores):
+        return (seq, "soccer_epl", polled, match, kick, completed, "H", "A", scores, None)
+
+    results = table(spark, "score_polls", [
+        res(0, "m1", "2024-01-10T12:00:00Z", utc(2024, 1, 10, 13), False, [("H", "1"), ("A", "0")]),
+        res(1, "m1", "2024-01-10T12:00:00Z", utc(2024, 1, 10, 15), True, [("H", "2"), ("A", "0")]),
+        res(2, "m1", "2024-01-10T12:00:00Z", utc(2024, 1, 12, 15), True, [("H", "2"), ("A", "0")]),
+        # A completed poll with an unusable score does not count; the usable one lands after three days.
+        res(3, "m2", "2024-01-10T12:00:00+00:00", utc(2024, 1, 11, 12), True, [("H", "N/A"), ("A", "0")]),
+        res(4, "m2", "2024-01-10T12:00:00+00:00", utc(2024, 1, 13, 20), True, [("H", "1"), ("A", "0")]),
+        # A junk kick-off leaves the match counted but untimed.
+        res(5, "m3", "TBD", utc(2024, 1, 11, 12), True, [("H", "1"), ("A", "1")]),
+    ])
+    row = S.result_latency(results, 3).collect()[0]
+    assert (row["sport"], row["matches"], row["timed"], row["late"]) == ("soccer_epl", 3, 2, 1)
+    assert row["mean_lag_hours"] == pytest.approx((3 + 80) / 2)
+    assert row["max_lag_hours"] == pytest.approx(80)
