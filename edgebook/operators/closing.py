@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, LOSS, WIN
+from edgebook.functions.times import parse_iso_utc
 from edgebook.operators.market import kickoff, quote_rows
 from edgebook.operators.settlement import dedupe_coupons
 
@@ -185,3 +186,27 @@ def bookmaker_best_price_share(polls: DataFrame, market: str = DEFAULT.market) -
         F.count_if(F.col("price") == F.col("best_price")).alias("best_quotes"),
     )
     return agg.withColumn("best_share", F.col("best_quotes") / F.col("quotes"))
+
+
+def bookmaker_quote_age(polls: DataFrame, stale_minutes: int = 30) -> DataFrame:
+    """Per bookmaker: how old its prices were when polled.
+
+    Every listing of a bookmaker in a poll counts once; its age is the poll
+    time minus the bookmaker's ``last_update`` (ISO text in the Z or +00:00
+    form; other text leaves the listing untimed). ``stale`` counts listings
+    older than ``stale_minutes``, whose prices may no longer be on offer and
+    so make false edges; ``ahead`` counts listings stamped after the poll,
+    a clock problem in the feed.
+    """
+    books = polls.select("polled_at", F.explode("bookmakers").alias("b"))
+    updated = parse_iso_utc(F.col("b.last_update"), require_offset=True)
+    age = (F.unix_micros(F.col("polled_at")) - F.unix_micros(updated)) / F.lit(60_000_000.0)
+    aged = books.select(F.col("b.key").alias("bookmaker"), age.alias("age_minutes"))
+    return aged.groupBy("bookmaker").agg(
+        F.count("*").alias("listings"),
+        F.count("age_minutes").alias("timed"),
+        F.avg("age_minutes").alias("mean_age_minutes"),
+        F.max("age_minutes").alias("max_age_minutes"),
+        F.count_if(F.col("age_minutes") > stale_minutes).alias("stale"),
+        F.count_if(F.col("age_minutes") < 0).alias("ahead"),
+    )

@@ -40,6 +40,11 @@ def bookmaker_best_price_share(spark: SparkSession, root: str) -> DataFrame:
     return C.bookmaker_best_price_share(spread(read_table(spark, root, "odds_polls")))
 
 
+def bookmaker_quote_age(spark: SparkSession, root: str, stale_minutes: int = 30) -> DataFrame:
+    """Per bookmaker: listings, timed ones, mean and largest age in minutes at poll time, stale and ahead counts."""
+    return C.bookmaker_quote_age(read_table(spark, root, "odds_polls"), stale_minutes)
+
+
 # Reference SQL (DuckDB) of the market reviews.
 
 _PRE_KICKOFF = f"""
@@ -106,3 +111,14 @@ SELECT bookmaker, sport, count(*) AS quotes, count(*) FILTER (WHERE q.price = b.
        count(*) FILTER (WHERE q.price = b.best_price) / count(*) AS best_share
 FROM quotes q JOIN best b USING (id, outcome_key)
 GROUP BY bookmaker, sport"""
+
+BOOKMAKER_QUOTE_AGE_SQL = f"""
+WITH books AS (SELECT polled_at, unnest(bookmakers) AS bk FROM odds_polls),
+aged AS (
+  SELECT bk.key AS bookmaker,
+         (epoch_us(timezone('UTC', polled_at)) - epoch_us({P.iso_utc('bk.last_update', True)})) / 60000000.0 AS age_minutes
+  FROM books)
+SELECT bookmaker, count(*) AS listings, count(age_minutes) AS timed, avg(age_minutes) AS mean_age_minutes,
+       max(age_minutes) AS max_age_minutes, count(*) FILTER (WHERE age_minutes > 30) AS stale,
+       count(*) FILTER (WHERE age_minutes < 0) AS ahead
+FROM aged GROUP BY bookmaker"""

@@ -179,3 +179,22 @@ def test_spread_only_widens_few_split_scans(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
     assert spread(half) is half
+
+
+def test_bookmaker_quote_age(spark):
+    polled = utc(2024, 1, 16, 12)
+    polls = table(spark, "odds_polls", [
+        (1, "soccer_x", polled, "m1", KICK, "Home FC", "Away FC", [
+            ("bookA", "2024-01-16T11:50:00Z", []),
+            # Older than the stale bound, stamped after the poll, and unparseable.
+            ("bookB", "2024-01-16T11:00:00+00:00", []),
+            ("bookB", "2024-01-16T12:05:00Z", []),
+            ("bookA", "soon", []),
+        ]),
+        (2, "soccer_x", polled, "m2", KICK, "Home FC", "Away FC", None),
+    ])
+    rows = {r["bookmaker"]: r for r in C.bookmaker_quote_age(polls, stale_minutes=30).collect()}
+    a, b = rows["bookA"], rows["bookB"]
+    assert (a["listings"], a["timed"], a["mean_age_minutes"], a["stale"], a["ahead"]) == (2, 1, 10.0, 0, 0)
+    assert (b["listings"], b["timed"], b["max_age_minutes"], b["stale"], b["ahead"]) == (2, 2, 60.0, 1, 1)
+    assert b["mean_age_minutes"] == pytest.approx((60 - 5) / 2)
