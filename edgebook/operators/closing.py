@@ -115,6 +115,21 @@ def closing_line_by_league(clv: DataFrame) -> DataFrame:
     )
 
 
+def closing_line_trend(clv: DataFrame) -> DataFrame:
+    """Per league and week (Monday, UTC) of the closing poll: priced picks, how many
+    beat the close, mean clv and mean closing edge, to see whether the market
+    is catching up with the picks over time. Picks without a closing price
+    have no week and are left out."""
+    priced = clv.filter(F.col("closing_price").isNotNull())
+    week = F.to_date(F.date_trunc("week", F.col("closing_polled_at")))
+    return priced.groupBy("sport", week.alias("week")).agg(
+        F.count("*").alias("picks"),
+        F.count_if(F.col("beat_close")).alias("beat_close"),
+        F.avg("clv").alias("mean_clv"),
+        F.avg("closing_edge").alias("mean_closing_edge"),
+    )
+
+
 def _first_market(b: Column, market: str) -> Column:
     """Outcomes of a bookmaker's first listed market with the given key (null if none)."""
     return F.get(F.filter(F.coalesce(b["markets"], F.array()), lambda m: m["key"] == F.lit(market)), 0)["outcomes"]

@@ -30,6 +30,11 @@ def closing_line_by_league(spark: SparkSession, root: str) -> DataFrame:
     return C.closing_line_by_league(closing_line_value(spark, root))
 
 
+def closing_line_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per league and week of the closing poll: priced picks, picks beating the close, mean clv and closing edge."""
+    return C.closing_line_trend(closing_line_value(spark, root))
+
+
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker and league: closing markets counted and their mean, lowest and highest overround."""
     return C.bookmaker_margin(spread(read_table(spark, root, "odds_polls")))
@@ -78,6 +83,11 @@ SELECT sport, state, count(*) AS picks, count(closing_price) AS priced,
             THEN count(*) FILTER (WHERE beat_close) / count(closing_price) END AS beat_share
 FROM ({CLOSING_LINE_VALUE_SQL}) GROUP BY sport, state"""
 
+CLOSING_LINE_TREND_SQL = f"""
+SELECT sport, CAST(date_trunc('week', closing_polled_at) AS DATE) AS week, count(*) AS picks,
+       count(*) FILTER (WHERE beat_close) AS beat_close, avg(clv) AS mean_clv, avg(closing_edge) AS mean_closing_edge
+FROM ({CLOSING_LINE_VALUE_SQL}) WHERE closing_price IS NOT NULL GROUP BY 1, 2"""
+
 _CLOSING_MARKETS_CTE = f"""
 {_PRE_KICKOFF},
 books AS (

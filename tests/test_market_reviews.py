@@ -65,6 +65,11 @@ def test_closing_line_value(spark):
     assert (summary["open"]["beat_share"], summary["settled"]["beat_share"]) == (1.0, 0.0)
     assert summary["settled"]["mean_clv"] == pytest.approx(-0.04)
 
+    # Both priced picks closed on Tuesday 16 January, in the week starting Monday 15 January.
+    (week,) = C.closing_line_trend(clv).collect()
+    assert (week["sport"], str(week["week"]), week["picks"], week["beat_close"]) == ("soccer_x", "2024-01-15", 2, 1)
+    assert week["mean_clv"] == pytest.approx(((2.0 / 1.95 - 1) - 0.04) / 2)
+
 
 def test_bookmaker_margin(spark):
     polls = table(spark, "odds_polls", [

@@ -36,7 +36,7 @@ QUERIES = {
     snapshots: ["snapshot_history_check", "credit_snapshot", "dashboard_snapshot", "summary_snapshot",
                 "dashboard_view"],
     backtest: ["pick_backtest", "backtest_by_edge", "bankroll_replay", "stake_tier_history"],
-    review: ["closing_line_value", "closing_line_by_league", "bookmaker_margin", "bookmaker_best_price_share",
+    review: ["closing_line_value", "closing_line_by_league", "closing_line_trend", "bookmaker_margin", "bookmaker_best_price_share",
              "bookmaker_quote_age"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
