@@ -114,6 +114,34 @@ def result_latency(results: DataFrame, lookback_days: int) -> DataFrame:
     )
 
 
+def league_exposure(coupons: DataFrame, ledger: DataFrame, profits: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per league key of the open coupons: open bets and stake beside the league's
+    ledger profit and, for tracked leagues, the stake and required edge in force.
+
+    Open coupons are counted as settlement sees them: one per match id (last
+    values) and none already in the ledger. ``profits`` is the ledger profit
+    per exact league key; ``policy`` the stake policy per tracked league.
+    """
+    open_ = dedupe_coupons(coupons).join(ledger.select("id"), "id", "left_anti")
+    per_league = open_.groupBy("sport").agg(
+        F.count("*").alias("open_bets"),
+        F.sum(F.coalesce(F.col("stake").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")))
+        .cast("decimal(18,2)").alias("open_stake"),
+    )
+    rules = policy.select(
+        F.col("league_key").alias("sport"), F.lit(True).alias("tracked"), F.col("stake").alias("policy_stake"),
+        "min_edge",
+    )
+    out = per_league.join(profits.withColumnRenamed("profit", "league_profit"), "sport", "left").join(
+        rules, "sport", "left"
+    )
+    return out.select(
+        "sport", "open_bets", "open_stake",
+        F.coalesce(F.col("league_profit"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("league_profit"),
+        F.coalesce(F.col("tracked"), F.lit(False)).alias("tracked"), "policy_stake", "min_edge",
+    )
+
+
 def grade_coupons(coupons: DataFrame, results: DataFrame) -> DataFrame:
     """Deduplicated coupons graded against the latest usable completed results."""
     return grade(dedupe_coupons(coupons), match_scores(latest_results(results)))

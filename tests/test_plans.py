@@ -19,6 +19,7 @@ QUERIES = {
     settle: [
         "dedupe_coupons", "latest_results", "open_leagues", "match_scores", "grade_coupons", "pending_coupons",
         "settle_coupons", "append_settlements", "stale_coupons", "double_settlements", "result_latency",
+        "league_exposure",
     ],
     reports: [
         "active_bets", "bankroll_totals", "settled_yield", "hit_rate", "win_rate", "trailing_profit", "day_profit",

@@ -269,3 +269,26 @@ def test_result_latency(spark):
     assert (row["sport"], row["matches"], row["timed"], row["late"]) == ("soccer_epl", 3, 2, 1)
     assert row["mean_lag_hours"] == pytest.approx((3 + 80) / 2)
     assert row["max_lag_hours"] == pytest.approx(80)
+
+
+def test_league_exposure(spark):
+    coupons = table(spark, "coupons", [
+        (0, "m1", "H", "A", "H", 2.0, 250.0, "soccer_x", "t"),
+        (1, "m1", "H", "A", "H", 2.1, 300.0, "soccer_x", "t"),
+        # Already settled, so no longer open.
+        (2, "m2", "H", "A", "H", 2.0, 125.0, "soccer_x", "t"),
+        (3, "m3", "H", "A", "H", 2.0, 250.0, "old_key", "t"),
+    ])
+    ledger = table(spark, "bet_ledger", [
+        ledger_row(10, "soccer_x", 125.0, None, 100.0, "WIN", "t", id_="m2"),
+        ledger_row(11, "soccer_x", 250.0, None, -900.0, "LOSS", "t"),
+    ])
+    tracked = table(spark, "tracked_leagues", [(1, "soccer_x", "x")])
+    profits = M.league_profit(ledger)
+    rows = {r["sport"]: r for r in S.league_exposure(coupons, ledger, profits, M.stake_policy(tracked, profits)).collect()}
+    x = rows["soccer_x"]
+    assert (x["open_bets"], str(x["open_stake"]), str(x["league_profit"]), x["tracked"]) == (1, "300.00", "-800.00", True)
+    assert (str(x["policy_stake"]), str(x["min_edge"])) == ("125.00", "0.080")
+    old = rows["old_key"]
+    assert (old["open_bets"], str(old["open_stake"]), str(old["league_profit"]), old["tracked"]) == (1, "250.00", "0.00", False)
+    assert old["policy_stake"] is None
