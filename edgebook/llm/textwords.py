@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 PIECE_ROWS = 60_000
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C13)

@@ -2,7 +2,7 @@
 
 Iterative quantisation learns rotations after which the signs of a vector's
 coordinates (against their medians, so that codes are balanced) keep its angles.
-The codes of ``ROTATIONS`` rotations are cut into bytes, and each byte indexes
+The codes of several rotations are cut into bytes, and each byte indexes
 one Hamming table: vectors that share a byte at the same place are compared by
 the cosine of their original coordinates in double precision.
 
@@ -27,7 +27,8 @@ from edgebook.llm.components import connected_components
 from edgebook.llm.storage import keep, schema_text, table
 
 SIMILAR = 0.93
-ROTATIONS = 2
+#: Least number of Hamming tables; each rotation gives one per eight coordinates.
+TABLES = 16
 SAMPLE_VECTORS = 10_000
 #: Vectors of one tile of a table's bucket.
 TILE_ROWS = 2048
@@ -69,7 +70,7 @@ def learn_codes(vectors: DataFrame) -> dict[int, list[tuple[np.ndarray, np.ndarr
         drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_003)) < SAMPLE_VECTORS / count * 1_000_003
         rows = own.where(drawn).select("embedding").toArrow().column("embedding").combine_chunks()
         sample = unit(_matrix(rows, width)) if len(rows) else np.eye(width)
-        learnt[width] = [learn_rotation(sample, seed) for seed in range(ROTATIONS)]
+        learnt[width] = [learn_rotation(sample, seed) for seed in range(-(-TABLES // -(-width // 8)))]
     return learnt
 
 
