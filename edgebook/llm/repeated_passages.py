@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,32 @@ from edgebook.llm.storage import schema_text, table
 WINDOW = 13
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _HASH_BYTES = 7
-_BLOCKS = "bucket int, hashes binary, texts binary, ids binary, tags binary, repeats binary"
-_REPEATS = "doc_id bigint, tag bigint, repeats binary"
+_LOW = np.uint64((1 << 8 * _HASH_BYTES) - 1)
+_REPEATS = "home int, ids binary, tags binary, sizes binary, repeats binary"
+_BLOCKS = f"bucket int, hashes binary, texts binary, {_REPEATS}"
+_NAMES = ["bucket", "hashes", "texts", "home", "ids", "tags", "sizes", "repeats"]
+
+
+def _repeats_by_home(hashes, text, ids, tags, homes: int) -> pa.Table:
+    """Repeated windows, packed per group of documents that are stripped together."""
+    home = (ids % homes + tags) % homes
+    order = np.lexsort((text, home[text]))
+    hashes, text = hashes[order], text[order]
+    starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else np.empty(0, dtype=np.int64)
+    owner, sizes = text[starts], np.diff(np.append(starts, len(text)))
+    used, first = np.unique(home[owner], return_index=True)
+    texts = np.append(first, len(owner))
+    windows = np.append(starts, len(text))[texts]
+    return pa.table(
+        [
+            pa.array(used, pa.int32()),
+            hb.binary_array(ids[owner].astype("<i8").view(np.uint8), texts * 8),
+            hb.binary_array(tags[owner].astype("<u4").view(np.uint8), texts * 4),
+            hb.binary_array(sizes.astype("<u4").view(np.uint8), texts * 4),
+            hb.binary_array(hb.byte_columns(hashes, _HASH_BYTES), windows * _HASH_BYTES),
+        ],
+        names=["home", "ids", "tags", "sizes", "repeats"],
+    )
 
 
 def _window_blocks(buckets: int):
@@ -47,7 +72,11 @@ def _window_blocks(buckets: int):
             hashes, text = hashes[order], text[order]
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
             earliest = ids[text[first]][np.cumsum(first) - 1]
-            yield from _repeat_rows(hashes, text, ids[text] > earliest, ids, tags, buckets)
+            late = ids[text] > earliest
+            known = _repeats_by_home(hashes[late], text[late], ids, tags, buckets)
+            for batch in known.to_batches():
+                nothing = pa.nulls(batch.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("home"), nothing, nothing, *batch.columns], names=_NAMES)
             send = np.sort(order[first])
             back = np.empty(len(order), dtype=np.int64)
             back[order] = np.arange(len(order))
@@ -59,65 +88,39 @@ def _window_blocks(buckets: int):
                     pa.array(used, pa.int32()),
                     packed,
                     index,
+                    pa.nulls(rows, pa.int32()),
                     pa.array([ids.astype("<i8").tobytes()] * rows, pa.binary()),
                     pa.array([tags.astype("<u4").tobytes()] * rows, pa.binary()),
                     pa.nulls(rows, pa.binary()),
+                    pa.nulls(rows, pa.binary()),
                 ],
-                names=["bucket", "hashes", "texts", "ids", "tags", "repeats"],
+                names=_NAMES,
             )
 
     return run
 
 
-def _by_text(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """(indices of texts, the low hash bytes of each as one binary value)."""
-    order = np.argsort(text, kind="stable")
-    owners, sizes = np.unique(text[order], return_counts=True)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    return owners, hb.binary_array(hb.byte_columns(hashes[order], _HASH_BYTES), bounds * _HASH_BYTES)
-
-
-def _repeat_rows(hashes, text, repeated, ids, tags, buckets) -> Iterator[pa.RecordBatch]:
-    """Rows that pass through their bucket: windows known to be repeats."""
-    if not repeated.any():
-        return
-    owners, found = _by_text(hashes[repeated], text[repeated])
-    rows = len(owners)
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.abs(ids[owners]) % buckets, pa.int32()),
-            pa.nulls(rows, pa.binary()),
-            pa.nulls(rows, pa.binary()),
-            hb.binary_array(ids[owners].astype("<i8").view(np.uint8), np.arange(rows + 1) * 8),
-            hb.binary_array(tags[owners].astype("<u4").view(np.uint8), np.arange(rows + 1) * 4),
-            found,
-        ],
-        names=["bucket", "hashes", "texts", "ids", "tags", "repeats"],
-    )
-
-
-def _later_windows(group: pa.Table) -> pa.Table:
+def _later_windows(homes: int):
     """For one bucket: the windows of each text that start in an earlier document."""
-    known = group.filter(group.column("repeats").is_valid())
-    blocks = group.filter(group.column("hashes").is_valid())
-    known_ids, _ = hb.joined(known.column("ids"), "<i8")
-    known_tags, _ = hb.joined(known.column("tags"), "<u4")
-    out = [pa.table([known_ids, known_tags.astype(np.int64), known.column("repeats").combine_chunks()], names=["doc_id", "tag", "repeats"])]
-    if blocks.num_rows:
-        raw, _ = hb.joined(blocks.column("hashes"), "u1")
-        hashes = hb.from_bytes(raw, _HASH_BYTES)
+
+    def run(group: pa.Table) -> pa.Table:
+        known = group.filter(group.column("repeats").is_valid()).select(_NAMES[3:])
+        blocks = group.filter(group.column("hashes").is_valid())
+        if not blocks.num_rows:
+            return known
+        hashes = hb.from_bytes(hb.joined(blocks.column("hashes"), "u1")[0], _HASH_BYTES)
         text, sizes = hb.joined(blocks.column("texts"), "<u2")
         ids, per_block = hb.joined(blocks.column("ids"), "<i8")
-        tags, _ = hb.joined(blocks.column("tags"), "<u4")
+        tags = hb.joined(blocks.column("tags"), "<u4")[0].astype(np.int64)
         text = text + np.repeat(np.cumsum(per_block) - per_block, sizes)
         order = np.argsort(hashes, kind="stable")
         new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
         owner = ids[text[order]]
         earliest = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
         late = order[owner > earliest]
-        owners, found = _by_text(hashes[late], text[late])
-        out.append(pa.table([ids[owners], tags[owners].astype(np.int64), found], names=["doc_id", "tag", "repeats"]))
-    return pa.concat_tables(out)
+        return pa.concat_tables([known, _repeats_by_home(hashes[late], text[late], ids, tags, homes)])
+
+    return run
 
 
 def _covered(words: int, windows: np.ndarray) -> np.ndarray:
@@ -128,41 +131,30 @@ def _covered(words: int, windows: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:words]) > 0
 
 
-def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of their repeated windows."""
-    for piece in tw.pieces(batches):
+def _strip(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """Texts of one home without the words of their repeated windows."""
+    repeats: dict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
+    for ids, tags, sizes, hashes in zip(*(found.column(c) for c in _NAMES[4:]), strict=True):
+        ids, tags, sizes = (np.frombuffer(x.as_buffer(), t) for x, t in ((ids, "<i8"), (tags, "<u4"), (sizes, "<u4")))
+        hashes = hb.from_bytes(np.frombuffer(hashes.as_buffer(), np.uint8), _HASH_BYTES)
+        for key, own in zip(zip(ids.tolist(), tags.tolist(), strict=True), np.split(hashes, np.cumsum(sizes)[:-1]), strict=True):
+            repeats[key].append(own)
+    out = []
+    for piece in tw.pieces(texts.to_batches()):
         words, counts = tw.hash_words(piece.column("text"), tw.SPACED)
         ends = np.cumsum(counts)
         removed = np.zeros(piece.num_rows, dtype=np.int64)
         kept = piece.column("text").to_pylist()
-        for i, parts in enumerate(piece.column("repeats")):
-            if not parts.is_valid:
-                continue
-            repeats = np.concatenate([hb.from_bytes(np.frombuffer(x.as_buffer(), np.uint8), _HASH_BYTES) for x in parts.values])
-            own, _ = tw.hash_sequences(words[ends[i] - counts[i] : ends[i]], counts[i : i + 1], WINDOW, short_texts=False)
-            gone = _covered(int(counts[i]), np.isin(own & np.uint64((1 << 8 * _HASH_BYTES) - 1), repeats).astype(np.int64))
-            removed[i] = gone.sum()
-            kept[i] = " ".join(w for w, out in zip(WORD.findall(kept[i]), gone, strict=True) if not out)
-        columns = {n: piece.column(n) for n in piece.schema.names if n != "repeats"}
-        columns |= {
-            "n_words": pa.array(counts, pa.int64()),
-            "n_removed": pa.array(removed),
-            "kept_text": pa.array(kept, pa.string()),
-        }
-        yield pa.RecordBatch.from_pydict(columns)
-
-
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, tag, repeats): per text, lists of the hashes of its repeated windows.
-
-    ``tag`` is the checksum of the text, which tells rows with one id apart.
-    """
-    keyed = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("bigint"), F.crc32("text").alias("tag"), "text"
-    )
-    blocks = keyed.mapInArrow(_window_blocks(hb.bucket_count(keyed)), _BLOCKS)
-    found = blocks.groupBy("bucket").applyInArrow(_later_windows, _REPEATS)
-    return found.groupBy("doc_id", "tag").agg(F.collect_list("repeats").alias("repeats"))
+        for i, key in enumerate(zip(piece.column("doc_id").to_pylist(), piece.column("tag").to_pylist(), strict=True)):
+            if key in repeats:
+                own, _ = tw.hash_sequences(words[ends[i] - counts[i] : ends[i]], counts[i : i + 1], WINDOW, short_texts=False)
+                gone = _covered(int(counts[i]), np.isin(own & _LOW, np.concatenate(repeats[key])).astype(np.int64))
+                removed[i] = gone.sum()
+                kept[i] = " ".join(w for w, out in zip(WORD.findall(kept[i]), gone, strict=True) if not out)
+        columns = {n: piece.column(n) for n in piece.schema.names if n not in ("home", "tag")}
+        columns |= {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed), "kept_text": pa.array(kept, pa.string())}
+        out.append(pa.RecordBatch.from_pydict(columns))
+    return pa.Table.from_batches(out)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -172,10 +164,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     words joined by one space elsewhere.
     """
     passed = ["row"] if "row" in docs.columns else []
-    tagged = docs.select(F.col("doc_id").cast("bigint"), "text", F.crc32("text").alias("tag"), *passed)
-    joined = tagged.join(repeated_windows(docs), ["doc_id", "tag"], "left").select("doc_id", "text", *passed, "repeats")
-    fields = schema_text(joined.drop("repeats"))
-    return joined.mapInArrow(_strip, f"{fields}, n_words bigint, n_removed bigint, kept_text string")
+    # The checksum tells rows with one id apart.
+    tagged = docs.select(F.col("doc_id").cast("bigint"), "text", *passed, F.crc32(F.coalesce("text", F.lit(""))).alias("tag"))
+    homes = hb.bucket_count(docs)
+    blocks = tagged.where("doc_id is not null").drop("row").mapInArrow(_window_blocks(homes), _BLOCKS)
+    found = blocks.groupBy("bucket").applyInArrow(_later_windows(homes), _REPEATS)
+    home = F.pmod(F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(homes)) + F.col("tag"), F.lit(homes)).cast("int")
+    housed = tagged.withColumn("home", home)
+    fields = f"{schema_text(tagged.drop('tag'))}, n_words bigint, n_removed bigint, kept_text string"
+    return housed.groupBy("home").cogroup(found.groupBy("home")).applyInArrow(_strip, fields)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
