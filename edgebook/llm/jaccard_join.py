@@ -41,11 +41,13 @@ SHINGLE = 5
 SIMILAR = 80
 REACH = 1 - SIMILAR / 100
 #: Shingles of one tile of a region.
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 200_000
 PIVOTS = 8
 SMALL_CELL = 64
 
-_HASH_BYTES = 5
+#: With the bucket these tell all but 1 in 3000 shingles apart; a mix-up only
+#: lets a set through to the exact comparison.
+_HASH_BYTES = 4
 _SEVERAL = 0xFFFF
 _BLOCKS = "bucket int, hashes binary, texts binary, piece bigint, ids binary, prints binary, sizes binary, seen binary"
 _NAMES = ["bucket", "hashes", "texts", "piece", "ids", "prints", "sizes", "seen"]
@@ -156,12 +158,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def candidate_regions(sets: DataFrame) -> DataFrame:
     """(print, region): sets that may link share a region."""
-    members = sets.select("print", "n", F.explode("shingles").alias("shingle"))
+    members = sets.select("print", F.explode("shingles").alias("shingle"))
     common = members.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     ranked = (
         members.join(common, "shingle")
-        .groupBy("print", "n")
+        .groupBy("print")
         .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("used"))
+        .join(sets.select("print", "n"), "print")
         # Shingles of no other set are the rarest and fill the first places.
         .withColumn("places", F.expr(f"n - cast(ceil(n * {SIMILAR} / 100) as bigint) + 1 - (n - size(used))").cast("int"))
         .where("places > 0")
@@ -245,9 +248,10 @@ def _region_links(group: pa.Table) -> pa.Table:
 
 def similar_sets(sets: DataFrame) -> DataFrame:
     """(a, b): links that connect all sets of ``sets`` which similarity connects."""
-    placed = keep(sets.join(candidate_regions(sets), "print"))
-    tiles = placed.groupBy("region").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"))
-    dealt = placed.join(tiles, "region").withColumn("tile", F.expr("cast(pmod(xxhash64(print), tiles) as int)"))
+    regions = keep(candidate_regions(sets).join(sets.select("print", "n"), "print"))
+    tiles = regions.groupBy("region").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("tiles"))
+    placed = regions.drop("n").join(tiles, "region")
+    dealt = sets.join(placed, "print").withColumn("tile", F.expr("cast(pmod(xxhash64(print), tiles) as int)"))
     paired = dealt.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
         "region", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "print", "n", "shingles"
     )
