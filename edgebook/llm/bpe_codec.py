@@ -240,7 +240,7 @@ class Codec:
         split = [self.split.split(x) if self.split else [x] for x in texts]
         split = [[self.words(part) if i % 2 == 0 else part for i, part in enumerate(parts)] for parts in split]
         used = set().union(*(words for parts in split for words in parts[::2]))
-        if missing := list(used - self.known.keys()):
+        if missing := [w for w in used if w not in self.known]:
             self.learn(missing)
         coded = []
         for parts in split:

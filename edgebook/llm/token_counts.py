@@ -81,19 +81,12 @@ def _count(definition: str, frequent: Broadcast):
             if known is None or len(known) > CACHE_ENTRIES:
                 _caches.clear()
                 known = _caches[frequent.value[0]] = dict(frequent.value[1])
-            counts = []
-            for text in piece.column("text").to_pylist():
-                parts = special.split(text or "") if special else [text or ""]
-                n = len(parts) // 2
-                for part in parts[::2]:
-                    words = _pre_tokens(definition, part)
-                    try:
-                        n += sum(map(known.__getitem__, words))
-                    except KeyError:
-                        missing = list(set(words) - known.keys())
-                        known.update(zip(missing, _lengths(definition, missing), strict=True))
-                        n += sum(map(known.__getitem__, words))
-                counts.append(n)
+            texts = [special.split(x or "") if special else [x or ""] for x in piece.column("text").to_pylist()]
+            words = [[w for part in parts[::2] for w in _pre_tokens(definition, part)] for parts in texts]
+            missing = [w for w in set().union(*words) if w not in known]
+            known.update(zip(missing, _lengths(definition, missing), strict=True))
+            length = known.__getitem__
+            counts = [len(parts) // 2 + sum(map(length, own)) for parts, own in zip(texts, words, strict=True)]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("n_bytes"), pa.array(counts, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
     return run
