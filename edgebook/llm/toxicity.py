@@ -28,7 +28,7 @@ from edgebook.llm.storage import in_fold, keep, table
 FEATURES = 1 << 20
 #: Bytes of a word's starts.
 STEMS = (5, 6, 7)
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 8_000
 LEAST_TEXTS = 5
 SHARDS, ROUNDS = 4, 10
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
@@ -77,36 +77,57 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic"), lists], names=["doc_id", "toxic", "places"])
 
 
-def _learn_shard(z: np.ndarray, n: np.ndarray, common: np.ndarray):
-    def run(shard: pa.Table) -> pa.Table:
-        own_z, own_n = z.copy(), n.copy()
-        shard = shard.sort_by("turn")
-        for places, toxic in zip(shard.column("places"), shard.column("toxic").to_pylist(), strict=True):
-            own = places.values.to_numpy()
-            learn(own_z, own_n, own[common[own]], toxic)
+def _common_slots(common: np.ndarray):
+    """Replace places by their slot among the common ones, and drop the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("places").flatten().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), batch.column("places").value_lengths().to_numpy())
+            slots = np.minimum(np.searchsorted(common, places), len(common) - 1)
+            kept = common[slots] == places
+            ends = np.searchsorted(owner[kept], np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(slots[kept].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], names=["toxic", "slots"])
+
+    return run
+
+
+def _learn_shard(z: np.ndarray, n: np.ndarray):
+    """One pass of a task over its texts; gives the changes to the state."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_z, own_n = z.astype(np.float64), n.astype(np.float64)
+        for batch in batches:
+            for slots, toxic in zip(batch.column("slots"), batch.column("toxic").to_pylist(), strict=True):
+                learn(own_z, own_n, slots.values.to_numpy(), toxic)
         used = np.flatnonzero(own_n != n)
-        return pa.table([used, (own_z - z)[used], (own_n - n)[used]], names=["place", "z", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array((own_z - z)[used]), pa.array((own_n - n)[used])], names=["slot", "z", "n"])
 
     return run
 
 
 def train(labelled: DataFrame) -> np.ndarray:
     """Weights of all places, from ``doc_id``, ``text`` and ``toxic``."""
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(_feature_rows, "doc_id bigint, toxic int, places array<int>")
-    dealt = F.xxhash64("doc_id")
-    rows = keep(rows.select("toxic", "places", dealt.alias("turn"), F.pmod(dealt, F.lit(SHARDS)).alias("shard")))
-    uses = rows.select(F.explode("places").alias("place")).groupBy("place").count().where(F.col("count") >= LEAST_TEXTS)
-    common = np.zeros(FEATURES, dtype=bool)
-    common[uses.toArrow().column("place").to_numpy()] = True
-    common[0] = True
-    z, n = np.zeros(FEATURES), np.zeros(FEATURES)
+    rows = keep(
+        labelled.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(_feature_rows, "doc_id bigint, toxic int, places array<int>")
+    )
+    uses = rows.select(F.explode("places").alias("place")).groupBy("place").count()
+    common = np.sort(uses.where((F.col("count") >= LEAST_TEXTS) | (F.col("place") == 0)).toArrow().column("place").to_numpy())
+    weights = np.zeros(FEATURES)
+    if not len(common):
+        return weights
+    # Dealt once and written, so that no round moves texts again.
+    shards = keep(rows.mapInArrow(_common_slots(common), "toxic int, slots array<int>").repartition(SHARDS))
+    z, n = np.zeros(len(common)), np.zeros(len(common))
     for _ in range(ROUNDS):
-        changes = rows.groupBy("shard").applyInArrow(_learn_shard(z, n, common), "place bigint, z double, n double").toArrow()
-        place = changes.column("place").to_numpy()
-        shards = np.maximum(np.bincount(place, minlength=FEATURES), 1)
-        z += np.bincount(place, changes.column("z").to_numpy(), FEATURES) / shards
-        n += np.bincount(place, changes.column("n").to_numpy(), FEATURES) / shards
-    return weights_of(z, n)
+        changes = shards.mapInArrow(_learn_shard(z, n), "slot bigint, z double, n double").toArrow()
+        slot = changes.column("slot").to_numpy()
+        seen = np.maximum(np.bincount(slot, minlength=len(common)), 1)
+        z += np.bincount(slot, changes.column("z").to_numpy(), len(common)) / seen
+        n += np.bincount(slot, changes.column("n").to_numpy(), len(common)) / seen
+    weights[common] = weights_of(z, n)
+    return weights
 
 
 def _score(places: np.ndarray, weights: np.ndarray):
