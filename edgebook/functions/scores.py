@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 _INTEGER_TEXT = r"^\s*[0-9]+\s*$"
 
 
+def _is_goals(score: Column) -> Column:
+    """Whether a score text is an integer that fits."""
+    return F.coalesce(score.rlike(_INTEGER_TEXT) & F.trim(score).try_cast("int").isNotNull(), F.lit(False))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,8 +35,18 @@ def scores_usable(scores: Column | str, home: Column | str, away: Column | str)
     """True when the list is present and every entry of the two teams is integer text."""
     sc, h, a = _col(scores), _col(home), _col(away)
     entries = F.filter(sc, lambda s: (s["name"] == h) | (s["name"] == a))
-    valid = F.forall(entries, lambda s: F.coalesce(s["score"].rlike(_INTEGER_TEXT), F.lit(False)))
-    return sc.isNotNull() & F.coalesce(valid, F.lit(False))
+    return sc.isNotNull() & F.coalesce(F.forall(entries, lambda s: _is_goals(s["score"])), F.lit(False))
+
+
+def used_scores_usable(scores: Column | str, home: Column | str, away: Column | str) -> Column:
+    """True when the list is present and the entry that counts for each team is integer text."""
+    sc = _col(scores)
+
+    def last_is_goals(team: Column) -> Column:
+        entries = F.filter(sc, lambda s: s["name"] == team)
+        return (F.size(entries) == 0) | _is_goals(F.try_element_at(entries, F.lit(-1))["score"])
+
+    return sc.isNotNull() & F.coalesce(last_is_goals(_col(home)) & last_is_goals(_col(away)), F.lit(False))
 
 
 def is_completed(completed: Column | str) -> Column:

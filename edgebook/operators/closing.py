@@ -79,8 +79,9 @@ PICK_COLUMNS = ("id", "seq", "sport", "home", "away", "outcome", "odds", "stake"
 
 
 def placed_picks(coupons: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every pick placed: open coupons (one per match id) and the ledger's WIN and LOSS bets."""
-    open_ = dedupe_coupons(coupons).select(F.lit("open").alias("state"), *PICK_COLUMNS)
+    """Every pick placed: open coupons (one per match id, none already in the ledger) and the ledger's WIN and LOSS bets."""
+    waiting = coupons.join(ledger.select("id"), "id", "left_anti")
+    open_ = dedupe_coupons(waiting).select(F.lit("open").alias("state"), *PICK_COLUMNS)
     settled = ledger.filter(F.col("status").isin(WIN, LOSS)).select(F.lit("settled").alias("state"), *PICK_COLUMNS)
     return open_.unionByName(settled)
 

@@ -263,23 +263,19 @@ def chosen_consensus(
     polls: DataFrame,
     chosen: DataFrame,
     as_of: datetime,
-    tracked_keys: list[str],
     cfg: BettingConfig = DEFAULT,
 ) -> DataFrame:
     """Consensus per outcome of the chosen polls, carrying each poll's details.
 
     The nested bookmaker lists never enter a join: the scan is narrowed by
     row-local filters that every chosen poll satisfies (poll time at or
-    before as_of, tracked league as a literal list, which prunes
-    league-partitioned folders and pushes into Parquet, and kick-off inside
-    the horizon), those polls' quotes are reduced to one row per poll and
+    before as_of and kick-off inside the horizon), those polls' quotes are reduced to one row per poll and
     outcome where they are read, and only those light rows are joined to the
     chosen polls. A join on the nested column would let the planner
     broadcast or shuffle it whenever its compressed size looks small.
     """
     heavy = polls.select("seq", "polled_at", "sport", "commence_time", "bookmakers").filter(
         (F.col("polled_at") <= ts_literal(as_of))
-        & F.col("sport").isin(tracked_keys)
         & in_horizon(kickoff("commence_time"), as_of, cfg.horizon_hours)
     )
     quotes = quote_rows(heavy, ["seq"], cfg.market).filter(F.col("price") > 0)

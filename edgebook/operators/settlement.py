@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edgebook.config import LOSS, WIN
 from edgebook.functions.money import bet_profit
-from edgebook.functions.scores import is_completed, scores_usable, team_goals
+from edgebook.functions.scores import is_completed, scores_usable, team_goals, used_scores_usable
 from edgebook.functions.times import parse_iso_utc
 
 COUPON_VALUES = ("home", "away", "outcome", "odds", "stake", "sport", "time")
@@ -42,11 +42,14 @@ def open_leagues(coupons: DataFrame) -> DataFrame:
     return coupons.select("sport").filter(F.col("sport").isNotNull()).distinct()
 
 
-def match_scores(latest: DataFrame) -> DataFrame:
-    """Goals per match whose latest result is completed with usable scores."""
-    usable = latest.filter(
-        is_completed("completed") & scores_usable("scores", "home_team", "away_team")
-    )
+def match_scores(latest: DataFrame, every_entry: bool = False) -> DataFrame:
+    """Goals per match whose latest result is completed with usable scores.
+
+    With ``every_entry``, an entry of a team that a later one replaces must be
+    usable too, as settling asks.
+    """
+    judge = scores_usable if every_entry else used_scores_usable
+    usable = latest.filter(is_completed("completed") & judge("scores", "home_team", "away_team"))
     home = team_goals("scores", "home_team")
     away = team_goals("scores", "away_team")
     return usable.select(
@@ -144,7 +147,8 @@ def league_exposure(coupons: DataFrame, ledger: DataFrame, profits: DataFrame, p
 
 def grade_coupons(coupons: DataFrame, results: DataFrame) -> DataFrame:
     """Deduplicated coupons graded against the latest usable completed results."""
-    return grade(dedupe_coupons(coupons), match_scores(latest_results(results)))
+    needed = results.join(coupons.select("id").distinct(), "id", "left_semi")
+    return grade(dedupe_coupons(coupons), match_scores(latest_results(needed)))
 
 
 def pending_coupons(deduped: DataFrame, scores: DataFrame) -> DataFrame:
@@ -182,7 +186,9 @@ def settle_rows(coupons: DataFrame, results: DataFrame, ledger: DataFrame) -> Da
     PENDING; pending rows carry null status, profit and score.
     """
     deduped = dedupe_coupons(coupons).join(ledger.select("id"), "id", "left_anti")
-    scores = match_scores(latest_results(results))
+    # Only results of open coupons can settle one: the others go before any aggregation.
+    needed = results.select("seq", "id", "completed", "home_team", "away_team", "scores").join(coupons.select("id").distinct(), "id", "left_semi")
+    scores = match_scores(latest_results(needed), every_entry=True)
     graded = grade(deduped, scores, how="left")
     out = graded.select(*deduped.columns, "status", "profit", "score", "result_seq")
     return out.withColumn(

@@ -17,17 +17,14 @@ from edgebook.operators import market as M
 from edgebook.operators import replay as RP
 from edgebook.operators import settlement as S
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import bounded_broadcast, dimension_rows, read_dimension, read_table, spread
+from edgebook.sources.tables import read_table
 
 
 def first_poll_picks(spark: SparkSession, root: str) -> DataFrame:
     """Per match, the pick of its lowest-seq poll that yields one (no coupon exclusion)."""
-    tracked = read_dimension(spark, root, "tracked_leagues")
-    policy = bounded_broadcast(
-        M.stake_policy(tracked, M.league_profit(read_table(spark, root, "bet_ledger"))),
-        dimension_rows(spark, root, "tracked_leagues"),
-    )
-    return RP.poll_picks(spread(read_table(spark, root, "odds_polls")), tracked, policy)
+    tracked = read_table(spark, root, "tracked_leagues")
+    policy = M.stake_policy(tracked, M.league_profit(read_table(spark, root, "bet_ledger")))
+    return RP.poll_picks(read_table(spark, root, "odds_polls"), tracked, policy)
 
 
 def graded_first_picks(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +60,9 @@ def backtest_by_edge(spark: SparkSession, root: str, band_width: float = 0.025)
 
     Tells whether larger edges really earned more, to tune the required edge.
     """
-    low = (F.floor(F.col("edge") / F.lit(band_width)) * F.lit(band_width)).cast("decimal(8,3)")
+    # Decimals, so that an edge right at a band's limit is not rounded into the band below.
+    width = F.lit(band_width).cast("decimal(8,3)")
+    low = (F.floor(F.col("edge").cast("decimal(18,9)") / width) * width).cast("decimal(8,3)")
     graded = graded_first_picks(spark, root).withColumn("edge_low", low)
     out = _backtest_figures(graded, "edge_low")
     return out.select(
@@ -112,7 +111,7 @@ first_pick AS (
 BACKTEST_BY_EDGE_SQL = f"""
 WITH {FIRST_POLL_PICKS_CTE}, {P.MATCH_SCORES_CTE},
 picks AS (SELECT id, sport, outcome, best_price AS odds, stake,
-                 CAST(floor(edge / 0.025) * 0.025 AS DECIMAL(8,3)) AS edge_low FROM first_pick),
+                 CAST(floor(CAST(edge AS DECIMAL(18,9)) * 40) * 0.025 AS DECIMAL(8,3)) AS edge_low FROM first_pick),
 graded AS ({P.graded_select('picks')}),
 agg AS (
   SELECT p.edge_low, count(*) AS picks, count(g.id) AS graded, count(*) FILTER (WHERE g.status = 'WIN') AS wins,

@@ -19,7 +19,7 @@ from edgebook.operators import maintenance as MT
 from edgebook.operators import outbox as O
 from edgebook.operators import reporting as R
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import read_dimension, read_table
+from edgebook.sources.tables import read_table
 
 EXAMPLE_DAY = date(2026, 3, 19)
 
@@ -209,12 +209,12 @@ def ledger_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_country(spark: SparkSession, root: str) -> DataFrame:
-    return MT.league_country(_ledger(spark, root), read_dimension(spark, root, "country_rules"))
+    return MT.league_country(_ledger(spark, root), read_table(spark, root, "country_rules"))
 
 
 def league_table_flags(spark: SparkSession, root: str) -> DataFrame:
     table = R.league_breakdown(_ledger(spark, root))
-    flagged = MT.with_country(table, read_dimension(spark, root, "country_rules"))
+    flagged = MT.with_country(table, read_table(spark, root, "country_rules"))
     return flagged.select("sport", "code", "profit", "bets", "position")
 
 
@@ -226,7 +226,7 @@ def country_profit(spark: SparkSession, root: str) -> DataFrame:
     """
     active = R.active_bets(_ledger(spark, root)).select("sport", "profit")
     per_league = active.groupBy("sport").agg(money_sum("profit").alias("profit"), F.count("*").alias("bets"))
-    coded = MT.with_country(per_league, read_dimension(spark, root, "country_rules"))
+    coded = MT.with_country(per_league, read_table(spark, root, "country_rules"))
     return coded.groupBy("code").agg(
         F.sum("profit").cast(MONEY).alias("profit"),
         F.sum("bets").cast("long").alias("bets"),
@@ -235,7 +235,7 @@ def country_profit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alias_league_profit(spark: SparkSession, root: str) -> DataFrame:
-    return MT.alias_league_profit(_ledger(spark, root), read_dimension(spark, root, "league_aliases"))
+    return MT.alias_league_profit(_ledger(spark, root), read_table(spark, root, "league_aliases"))
 
 
 # Reference SQL (DuckDB) of the report queries.

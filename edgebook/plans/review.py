@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgebook.operators import closing as C
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import read_table, spread
+from edgebook.sources.tables import read_table
 
 
 def closing_line_value(spark: SparkSession, root: str) -> DataFrame:
     """Every placed pick with its outcome's closing price, clv, closing edge and whether it beat the close."""
-    polls = spread(read_table(spark, root, "odds_polls"))
+    polls = read_table(spark, root, "odds_polls")
     picks = C.placed_picks(read_table(spark, root, "coupons"), read_table(spark, root, "bet_ledger"))
     return C.closing_line_value(picks, C.closing_prices(polls))
 
@@ -37,12 +37,12 @@ def closing_line_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def bookmaker_margin(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker and league: closing markets counted and their mean, lowest and highest overround."""
-    return C.bookmaker_margin(spread(read_table(spark, root, "odds_polls")))
+    return C.bookmaker_margin(read_table(spark, root, "odds_polls"))
 
 
 def bookmaker_best_price_share(spark: SparkSession, root: str) -> DataFrame:
     """Per bookmaker and league: closing quotes, how many were the match's best price, and that share."""
-    return C.bookmaker_best_price_share(spread(read_table(spark, root, "odds_polls")))
+    return C.bookmaker_best_price_share(read_table(spark, root, "odds_polls"))
 
 
 def bookmaker_quote_age(spark: SparkSession, root: str, stale_minutes: int = 30) -> DataFrame:
@@ -67,6 +67,7 @@ closing AS (
                  FROM poll_prices) WHERE rn = 1),
 picks AS (
   SELECT 'open' AS state, id, seq, sport, home, away, outcome, odds, stake FROM deduped
+  WHERE id NOT IN (SELECT id FROM bet_ledger WHERE id IS NOT NULL)
   UNION ALL
   SELECT 'settled', id, seq, sport, home, away, outcome, odds, stake FROM bet_ledger WHERE status IN ('WIN', 'LOSS'))
 SELECT p.state, p.id, p.seq, p.sport, p.home, p.away, p.outcome, p.odds, p.stake,

@@ -28,9 +28,7 @@ from edgebook.operators import market as M
 from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
-from edgebook.sources.tables import (
-    bounded_broadcast, dimension_rows, dimension_values, read_dimension, read_table, spread,
-)
+from edgebook.sources.tables import read_table
 
 
 @dataclass
@@ -39,8 +37,6 @@ class ScanInputs:
     coupons: DataFrame
     ledger: DataFrame
     tracked: DataFrame
-    # Row count of the tracked-league dimension; it bounds the stake policy.
-    tracked_rows: int = 0
 
 
 def load(spark: SparkSession, root: str) -> ScanInputs:
@@ -48,21 +44,18 @@ def load(spark: SparkSession, root: str) -> ScanInputs:
         polls=read_table(spark, root, "odds_polls"),
         coupons=read_table(spark, root, "coupons"),
         ledger=read_table(spark, root, "bet_ledger"),
-        tracked=read_dimension(spark, root, "tracked_leagues"),
-        tracked_rows=dimension_rows(spark, root, "tracked_leagues"),
+        tracked=read_table(spark, root, "tracked_leagues"),
     )
 
 
 def policy_of(inputs: ScanInputs, cfg: BettingConfig = DEFAULT) -> DataFrame:
-    # One row per tracked league, so the policy is broadcast within the dimension bound.
-    return bounded_broadcast(M.stake_policy(inputs.tracked, M.league_profit(inputs.ledger), cfg), inputs.tracked_rows)
+    return M.stake_policy(inputs.tracked, M.league_profit(inputs.ledger), cfg)
 
 
 def candidates_of(inputs: ScanInputs, as_of: datetime, cfg: BettingConfig = DEFAULT) -> DataFrame:
     """Value candidates of one scan, each carrying its poll's details."""
     chosen = M.upcoming_unseen(inputs.polls, inputs.tracked, inputs.coupons, as_of, cfg)
-    keys = dimension_values(inputs.tracked, "league_key")
-    consensus = M.chosen_consensus(inputs.polls, chosen, as_of, keys, cfg)
+    consensus = M.chosen_consensus(inputs.polls, chosen, as_of, cfg)
     return M.value_candidates(consensus, None, policy_of(inputs, cfg), cfg)
 
 
@@ -84,7 +77,7 @@ def scan_value_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS
 
 def tracked_events(spark: SparkSession, root: str) -> DataFrame:
     polls = read_table(spark, root, "odds_polls").select("seq", "id", "sport")
-    return M.tracked_events(polls, read_dimension(spark, root, "tracked_leagues")).select(
+    return M.tracked_events(polls, read_table(spark, root, "tracked_leagues")).select(
         "seq", "id", "sport", "league_pos"
     )
 
@@ -102,13 +95,13 @@ def latest_odds_poll(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_A
 
 
 def flatten_quotes(spark: SparkSession, root: str, market: str = DEFAULT.market) -> DataFrame:
-    return M.flatten_quotes(spread(read_table(spark, root, "odds_polls")), market)
+    return M.flatten_quotes(read_table(spark, root, "odds_polls"), market)
 
 
 def market_consensus(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     polls = read_table(spark, root, "odds_polls")
     latest = M.latest_odds_poll(polls.select("seq", "id", "polled_at", "sport", "commence_time", "home_team", "away_team"), as_of)
-    kept = spread(polls.filter(F.col("polled_at") <= ts_literal(as_of)))
+    kept = polls.filter(F.col("polled_at") <= ts_literal(as_of))
     cons = M.latest_consensus(kept, latest)
     return cons.select("id", "outcome", "n_quotes", "best_price", "fair_prob", "edge", "first_pos")
 
@@ -159,7 +152,7 @@ def append_coupons(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_
     inputs = load(spark, root)
     new = coupon_rows(picks_of(inputs, as_of), inputs.polls)
     out = append_with_seq(inputs.coupons, new, "_order").drop("_order")
-    return out.select("seq", "id", "home", "away", "outcome", "odds", "stake", "sport", "time", "is_new")
+    return out.select("seq", "id", "outcome", "odds", "stake", "sport", "time", "is_new")
 
 
 def pick_alerts(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
@@ -274,8 +267,8 @@ SELECT seq, id FROM odds_polls p WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE
 APPEND_COUPONS_SQL = f"""
 WITH {_CANDIDATES_CTE},
 span AS (SELECT coalesce(max(seq), 0) + 1 AS span FROM odds_polls)
-SELECT seq, id, home, away, outcome, odds, stake, sport, time, false AS is_new FROM coupons
+SELECT seq, id, outcome, odds, stake, sport, time, false AS is_new FROM coupons
 UNION ALL
-SELECT (SELECT coalesce(max(seq), -1) + 1 FROM coupons) + league_pos * span + poll_seq, id, home_team, away_team,
+SELECT (SELECT coalesce(max(seq), -1) + 1 FROM coupons) + league_pos * span + poll_seq, id,
        outcome, best_price, CAST(stake AS DOUBLE), sport, commence_time, true
 FROM best, span"""

@@ -19,7 +19,7 @@ from edgebook.functions.times import sync_text, ts_literal
 from edgebook.operators import maintenance as MT
 from edgebook.operators import reporting as R
 from edgebook.plans import sqlparts as P
-from edgebook.sources.tables import read_dimension, read_table
+from edgebook.sources.tables import read_table
 
 DASHBOARD_SCHEMA = (
     "bankroll double, zysk_total double, zysk_24h double, obrot double, yield double, last_sync string, "
@@ -143,7 +143,7 @@ def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
     """
     ledger = read_table(spark, root, "bet_ledger")
     coupons = read_table(spark, root, "coupons")
-    rules = read_dimension(spark, root, "country_rules")
+    rules = read_table(spark, root, "country_rules")
     snap = MT.latest_snapshot(read_table(spark, root, "dashboard_snapshots"))
 
     def row(panel, position, label, value, code=None):

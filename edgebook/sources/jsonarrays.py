@@ -26,12 +26,18 @@ def read_json_arrays(spark: SparkSession, path: str, element_ddl: str) -> DataFr
     parsed = raw.withColumn(
         "rows", F.from_json("value", f"array<struct<{element_ddl}>>", {"mode": "FAILFAST"})
     ).drop("value")
+    # A crashed writer leaves an empty or blank file, which must not read as an empty table.
+    blank = F.raise_error(F.concat(F.lit("no JSON array in "), F.col("file"))).cast(parsed.schema["rows"].dataType)
     # One row per file: the numbering window spans the file list only, which
     # the planner already holds when it lists the folder.
-    listing = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"))
+    listing = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
+    # Scans skip files without a byte, which the file index still lists.
+    if len(raw.inputFiles()) > listing.count():
+        raise ValueError(f"empty file in {path}")
     files = listing.withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
     extra = [c for c in parsed.columns if c not in ("file", "rows")]
-    exploded = parsed.join(files, "file").select(
+    complete = files.join(parsed, "file", "left").withColumn("rows", F.coalesce("rows", blank))
+    exploded = complete.select(
         "file_no", *extra, F.posexplode("rows").alias("pos", "r")
     )
     seq = F.col("file_no").cast("long") * F.lit(FILE_STRIDE) + F.col("pos")

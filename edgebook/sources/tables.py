@@ -9,7 +9,8 @@ the table is broadcast into joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from edgebook.session import configure
 
 OUTCOME = "struct<name: string, price: double, point: double>"
 MARKET = f"struct<key: string, outcomes: array<{OUTCOME}>>"
@@ -51,78 +52,20 @@ SCHEMAS = {
 
 DIMENSIONS = ("league_catalog", "tracked_leagues", "league_aliases", "country_rules")
 
-# A dimension is broadcast into joins only up to this many rows.
-MAX_DIMENSION_ROWS = 100_000
-
-_checked_sizes: dict[str, int] = {}
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def dimension_rows(spark: SparkSession, root: str, name: str) -> int:
-    """Row count of a dimension table, counted once per path."""
-    path = table_path(root, name)
-    if path not in _checked_sizes:
-        _checked_sizes[path] = read_table(spark, root, name).count()
-    return _checked_sizes[path]
-
-
-def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is within the dimension bound.
-
-    For a table derived one row per dimension row (such as the stake policy
-    per tracked league), ``rows`` is that dimension's count; beyond the bound
-    the planner falls back to a shuffle join.
-    """
-    return F.broadcast(df) if rows <= MAX_DIMENSION_ROWS else df
-
-
-def read_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a dimension table, broadcast when its row count is within bounds.
+    """Read one landed table with its declared schema, in a UTC session.
 
-    A dimension that has outgrown the bound is returned plain, so the planner
-    falls back to a shuffle join.
+    A table without one of the declared columns raises; read with a schema
+    alone, a renamed column would pass as nulls.
     """
-    return bounded_broadcast(read_table(spark, root, name), dimension_rows(spark, root, name))
-
-
-# A scan is spread when it has at most this share of the session's cores as splits.
-SPREAD_SHARE = 4
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields far fewer partitions than the session has cores.
-
-    A Parquet row group is read by one task, so a table landed as a few large
-    row groups scans in a few tasks, and CPU-heavy work that follows it
-    (unnesting bookmaker lists) would use only those cores. A scan with at
-    most a quarter as many splits as cores is redistributed round-robin;
-    column pruning and filters still apply below the exchange. Any larger
-    scan, which every large table has, is returned unchanged, so this never
-    adds a shuffle of big inputs.
-
-    ``df`` must be a scan with at most filters and projections on top, so
-    that counting its partitions plans the file splits without running
-    anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * SPREAD_SHARE <= cores else df
-
-
-def dimension_values(df: DataFrame, column: str, max_rows: int = MAX_DIMENSION_ROWS) -> list:
-    """The values of one column of a small dimension, for literal IN filters.
-
-    Raises when the dimension holds more than ``max_rows`` rows, so an
-    unbounded table is never pulled to the driver.
-    """
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; join it instead")
-    return [r[0] for r in rows]
+    configure(spark)
+    path = table_path(root, name)
+    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
+    missing = set(declared.columns) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    return declared

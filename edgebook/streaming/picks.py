@@ -19,7 +19,7 @@ from edgebook.operators import market as M
 from edgebook.operators.replay import poll_picks
 from edgebook.plans.backtest import FIRST_POLL_PICKS_CTE
 from edgebook.session import new_work_dir
-from edgebook.sources.tables import bounded_broadcast, dimension_rows, read_dimension, read_table, spread
+from edgebook.sources.tables import read_table
 from edgebook.streaming.batches import earlier_batches, read_all, write_batch
 from edgebook.streaming.sources import table_stream, trigger_options
 
@@ -39,7 +39,7 @@ def picks_of_batch(
     joined as a broadcast filter on the coupon scan) before the anti join,
     so a trigger's work follows the batch rather than the coupon table.
     """
-    picks = poll_picks(spread(batch), tracked, policy, cfg)
+    picks = poll_picks(batch, tracked, policy, cfg)
     on_coupon = coupons.select("id").join(batch.select("id").distinct(), "id", "left_semi")
     seen = earlier_batches(spark, state, PICK_SCHEMA, batch_id).select("id")
     fresh = picks.join(on_coupon, "id", "left_anti").join(seen, "id", "left_anti")
@@ -53,14 +53,9 @@ def picks_of_batch(
 def start_picks(
     spark: SparkSession, polls: DataFrame, tracked: DataFrame, ledger: DataFrame, coupons: DataFrame,
     state: str, checkpoint: str, processing_time: str | None = None, cfg: BettingConfig = DEFAULT,
-    tracked_rows: int = 0,
 ):
-    """Start the streaming scan; picks land in ``state`` one folder per micro-batch.
-
-    ``tracked_rows`` is the tracked-league count; within the dimension bound
-    the stake policy (one row per tracked league) is broadcast.
-    """
-    policy = bounded_broadcast(M.stake_policy(tracked, M.league_profit(ledger), cfg), tracked_rows)
+    """Start the streaming scan; picks land in ``state`` one folder per micro-batch."""
+    policy = M.stake_policy(tracked, M.league_profit(ledger), cfg)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(picks_of_batch(spark, batch, batch_id, tracked, policy, coupons, state, cfg), state, batch_id)
@@ -81,9 +76,9 @@ def stream_picks(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming scan over the landed odds polls and return its picks."""
     work = new_work_dir(spark, "stream-picks")
     q = start_picks(
-        spark, table_stream(spark, root, "odds_polls"), read_dimension(spark, root, "tracked_leagues"),
+        spark, table_stream(spark, root, "odds_polls"), read_table(spark, root, "tracked_leagues"),
         read_table(spark, root, "bet_ledger"), read_table(spark, root, "coupons"),
-        f"{work}/state", f"{work}/checkpoint", tracked_rows=dimension_rows(spark, root, "tracked_leagues"),
+        f"{work}/state", f"{work}/checkpoint",
     )
     q.awaitTermination()
     return read_picks(spark, f"{work}/state").select("id", "poll_seq", "outcome", "odds", "stake", "edge")

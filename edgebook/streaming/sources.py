@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgebook.sources.tables import SCHEMAS
+from edgebook.sources.tables import SCHEMAS, table_path
 
 
 def read_stream(
@@ -30,8 +30,12 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Stream one table of a folder of landed tables (``<root>/<table>.parquet``)."""
-    return read_stream(spark, root, table, file_glob=f"{table}.parquet")
+    """Stream one landed table: the file ``<root>/<table>.parquet`` or the files in that folder."""
+    path = table_path(root, table)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if any(file.rstrip("/").endswith(f"/{table}.parquet") for file in files):
+        return read_stream(spark, root, table, file_glob=f"{table}.parquet")
+    return read_stream(spark, path, table)
 
 
 def trigger_options(processing_time: str | None) -> dict:

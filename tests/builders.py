@@ -50,33 +50,17 @@ def six_row_ledger(spark: SparkSession) -> DataFrame:
     ])
 
 
-# Country rules of the dashboard, lowest priority first: code and its keywords.
-DEFAULT_COUNTRY_RULES = [
-    ("us", ["nhl", "nba", "usa"]),
-    ("es", ["spain", "la_liga"]),
-    ("de", ["germany", "bundesliga", "del"]),
-    ("it", ["italy", "serie"]),
-    ("pl", ["poland", "ekstraklasa"]),
-    ("fr", ["france", "ligue"]),
-    ("ch", ["switzerland", "swiss", "nla"]),
-    ("nl", ["netherlands", "eredivisie"]),
-    ("pt", ["portugal", "primeira"]),
-    ("gb", ["england", "epl", "championship"]),
-    ("eu", ["euroleague"]),
-    ("se", ["sweden", "allsvenskan", "shl"]),
-    ("fi", ["finland", "liiga"]),
-    ("cz", ["czech", "extraliga"]),
-    ("at", ["austria", "bundesliga"]),
-    ("no", ["norway", "eliteserien"]),
-    ("dk", ["denmark", "superliga", "metal"]),
-    ("sk", ["slovakia", "extraliga"]),
-    ("gr", ["greece", "super_league"]),
+# Made-up country rules, lowest priority first; "cup" belongs to two of them.
+COUNTRY_RULES = [
+    ("aa", ["northland", "cup"]),
+    ("bb", ["southland", "coast"]),
+    ("cc", ["eastland", "cup"]),
 ]
 
 
 def country_rules(spark: SparkSession) -> DataFrame:
     rows, priority = [], 0
-    for code, words in DEFAULT_COUNTRY_RULES:
+    for code, words in COUNTRY_RULES:
         for w in words:
             priority += 1
             rows.append((priority, code, w))

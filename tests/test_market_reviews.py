@@ -1,4 +1,4 @@
-"""Worked cases of the market reviews, the league drawdown, odds bands, the latest-poll consensus and scan spreading.
+"""Worked cases of the market reviews, the league drawdown, odds bands and the latest-poll consensus.
 
 Every team, bookmaker, league and price below is made up for the tests.
 """
@@ -11,7 +11,6 @@ from builders import h2h_books, ledger_row, table, utc
 from edgebook.operators import closing as C
 from edgebook.operators import market as M
 from edgebook.operators import reporting as R
-from edgebook.sources.tables import spread
 
 KICK = "2024-01-16T12:00:00Z"
 
@@ -43,7 +42,10 @@ def test_closing_line_value(spark):
         ledger_row(21, "FINANCE", 0.0, None, 500.0, "DEPOSIT", "2024-01-15T08:00:00", outcome=None, odds=1.0),
     ])
     closing = C.closing_prices(polls)
-    rows = {(r["state"], r["seq"]): r for r in C.closing_line_value(C.placed_picks(coupons, ledger), closing).collect()}
+    # A coupon whose match is in the ledger already counts once, as settled.
+    assert {(r["state"], r["seq"]) for r in C.placed_picks(coupons, ledger).collect()} == {("open", 11), ("settled", 20)}
+    picks = C.placed_picks(coupons, ledger.limit(0)).unionByName(C.placed_picks(coupons.limit(0), ledger))
+    rows = {(r["state"], r["seq"]): r for r in C.closing_line_value(picks, closing).collect()}
     assert set(rows) == {("open", 10), ("open", 11), ("settled", 20)}
 
     home = rows[("open", 10)]
@@ -177,15 +179,6 @@ def test_latest_consensus_dense_first_position(spark):
     }
 
 
-def test_spread_only_widens_few_split_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, 1, 1)
-    half = spark.range(0, 1000, 1, max(cores // 2, 2))
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(1000))
-    assert spread(half) is half
-
-
 def test_bookmaker_quote_age(spark):
     polled = utc(2024, 1, 16, 12)
     polls = table(spark, "odds_polls", [

@@ -210,14 +210,9 @@ def test_remap_is_single_step(spark):
 
 
 def test_country_rules_first_keyword_wins(spark):
-    keys = ["icehockey_nhl", "soccer_epl", "icehockey_liiga", "icehockey_ahl", None,
-            "soccer_austria_bundesliga", "soccer_turkey_super_league", "icehockey_finland_liiga"]
-    df = spark.createDataFrame([(k,) for k in keys], "sport string")
-    codes = {r["sport"]: r["code"] for r in MT.league_country(df, country_rules(spark)).collect()}
-    assert codes == {
-        "icehockey_nhl": "us", "soccer_epl": "gb", "icehockey_liiga": "fi", "icehockey_ahl": "un", None: "un",
-        "soccer_austria_bundesliga": "de", "soccer_turkey_super_league": "gr", "icehockey_finland_liiga": "ch",
-    }
+    codes = {"hockey_northland": "aa", "football_coast_cup": "aa", "football_coast": "bb", "eastland_league": "cc", "moon": "un", None: "un"}
+    df = spark.createDataFrame([(k,) for k in codes], "sport string")
+    assert {r["sport"]: r["code"] for r in MT.league_country(df, country_rules(spark)).collect()} == codes
 
 
 def test_cash_rows(spark):
