@@ -61,7 +61,7 @@ def test_closing_line_value(spark):
     unseen = rows[("open", 11)]
     assert unseen["closing_price"] is None and unseen["beat_close"] is None
 
-    clv = C.closing_line_value(C.placed_picks(coupons, ledger), closing)
+    clv = C.closing_line_value(picks, closing)
     summary = {r["state"]: r for r in C.closing_line_by_league(clv).collect()}
     assert (summary["open"]["picks"], summary["open"]["priced"], summary["open"]["beat_close"]) == (2, 1, 1)
     assert (summary["open"]["beat_share"], summary["settled"]["beat_share"]) == (1.0, 0.0)
