@@ -28,11 +28,11 @@ from edgebook.llm.storage import in_fold, keep, table
 FEATURES = 1 << 20
 #: Bytes of a word's starts.
 STEMS = (5, 6, 7)
-SAMPLE_TEXTS = 8_000
-LEAST_TEXTS = 5
-SHARDS, ROUNDS = 4, 10
+SAMPLE_TEXTS = 5_000
+LEAST_TEXTS = 10
+SHARDS, ROUNDS = 4, 5
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 6.0, 0.0
+ALPHA, BETA, L1, L2 = 0.5, 1.0, 4.0, 0.0
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +121,7 @@ def train(labelled: DataFrame) -> np.ndarray:
     shards = keep(rows.mapInArrow(_common_slots(common), "toxic int, slots array<int>").repartition(SHARDS))
     z, n = np.zeros(len(common)), np.zeros(len(common))
     for _ in range(ROUNDS):
-        changes = shards.mapInArrow(_learn_shard(z, n), "slot bigint, z double, n double").toArrow()
+        changes = shards.mapInArrow(_learn_shard(z.astype(np.float32), n.astype(np.float32)), "slot bigint, z double, n double").toArrow()
         slot = changes.column("slot").to_numpy()
         seen = np.maximum(np.bincount(slot, minlength=len(common)), 1)
         z += np.bincount(slot, changes.column("z").to_numpy(), len(common)) / seen
