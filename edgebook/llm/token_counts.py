@@ -56,6 +56,8 @@ def frequent_pre_tokens(docs: DataFrame) -> list[str]:
     merged = (
         words.groupBy(F.expr("pmod(spark_partition_id(), 16)").alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+        # Grouped by a constant, as an ungrouped sketch can't be empty in any task.
+        .groupBy(F.lit(0).alias("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     )
     found = merged.selectExpr(f"approx_top_k_estimate(sketch, {FREQUENT}) as top").first()
