@@ -170,9 +170,13 @@ def backfill_scores(ledger: DataFrame, results: DataFrame) -> DataFrame:
 
     The result must be completed with at least two score entries; the first
     two entries' texts are copied uncast, in list order (not by team name).
-    Status and profit are never regraded. ``filled`` flags changed rows.
+    Status and profit are never regraded. ``filled`` flags changed rows. Only
+    rows without a score, and the results of their ids, are joined.
     """
-    latest = latest_results(results.select("seq", "id", "completed", "scores")).filter(
+    missing = missing_scores(ledger)
+    scored = ledger.filter(F.col("score").isNotNull() & (F.col("score") != NO_SCORE))
+    needed = results.select("seq", "id", "completed", "scores").join(missing.select("id").distinct(), "id", "left_semi")
+    latest = latest_results(needed).filter(
         is_completed("completed") & (F.size("scores") >= 2)
     )
     fill = latest.select(
@@ -181,12 +185,9 @@ def backfill_scores(ledger: DataFrame, results: DataFrame) -> DataFrame:
             F.get(F.col("scores"), 0)["score"], F.lit(":"), F.get(F.col("scores"), 1)["score"]
         ).alias("_fill"),
     )
-    missing = F.col("score").isNull() | (F.col("score") == NO_SCORE)
-    j = ledger.join(fill, ledger["id"] == fill["_rid"], "left")
-    filled = missing & F.col("_fill").isNotNull()
-    return j.withColumn("filled", filled).withColumn(
-        "score", F.when(filled, F.col("_fill")).otherwise(F.col("score"))
-    ).drop("_rid", "_fill")
+    j = missing.join(fill, missing["id"] == fill["_rid"], "left")
+    done = j.withColumn("filled", F.col("_fill").isNotNull()).withColumn("score", F.coalesce("_fill", "score"))
+    return scored.withColumn("filled", F.lit(False)).unionByName(done.drop("_rid", "_fill"))
 
 
 def check_league_catalog(catalog: DataFrame, families: tuple[str, ...] = ("soccer", "icehockey")) -> DataFrame:

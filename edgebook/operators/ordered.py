@@ -31,9 +31,10 @@ def _ranged(df: DataFrame, order: Sequence[Column], group: list[str], partitions
     """Range-partition on (group, order), tag each row with its partition and
     materialise the result once, so every later read sees the same cut."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    ranged = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+    keys = [*[F.col(g).asc_nulls_first() for g in group], *order]
+    # Without a number, adaptive execution sizes the ranges by their bytes.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     return ranged.withColumn(PART, F.spark_partition_id()).checkpoint(eager=True)
 
 

@@ -6,6 +6,7 @@ returns one DataFrame; none collects data to the driver.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,8 @@ from edgebook.operators import reporting as R
 from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 EXAMPLE_DAY = date(2026, 3, 19)
 
 
@@ -144,9 +147,11 @@ def dashboard_tiles(spark: SparkSession, root: str) -> DataFrame:
 def full_report(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """Overall, today, month and discipline sections from one grouping-sets aggregation.
 
-    An empty ledger gives no rows (the job then sends a notice instead).
+    An empty ledger gives no rows and a notice in the log.
     """
     ledger = _ledger(spark, root)
+    if ledger.isEmpty():
+        log.warning("The ledger has no bets yet: the report is empty.")
     t = parse_iso_utc("time")
     today = F.to_date(ts_literal(as_of))
     rows = ledger.select(

@@ -19,6 +19,7 @@ from edgebook.functions.times import sync_text, ts_literal
 from edgebook.operators import maintenance as MT
 from edgebook.operators import reporting as R
 from edgebook.plans import sqlparts as P
+from edgebook.session import new_work_dir
 from edgebook.sources.tables import read_table
 
 DASHBOARD_SCHEMA = (
@@ -26,6 +27,11 @@ DASHBOARD_SCHEMA = (
     "upcoming_val bigint, history_graph array<double>"
 )
 
+SUMMARY_SCHEMA = (
+    "bankroll decimal(18,2), total_profit decimal(18,2), last_24h decimal(18,2), accuracy double, yield double, "
+    "total_matches bigint, last_update string, history_preview array<bigint>"
+)
+
 
 def _points_list(points: DataFrame, order_col: str, value_col: str):
     """A scalar subquery: the values of at most n rows as a list in order_col order."""
@@ -80,7 +86,10 @@ def build_summary_snapshot(ledger: DataFrame, as_of: datetime, cfg=DEFAULT) -> D
 
 
 def summary_snapshot(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
-    return build_summary_snapshot(read_table(spark, root, "bet_ledger"), as_of)
+    """Publish the summary as a JSON document of its own and read it back."""
+    path = new_work_dir(spark, "summary")
+    publish_snapshot(build_summary_snapshot(read_table(spark, root, "bet_ledger"), as_of), path)
+    return spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
 def publish_snapshot(snapshot: DataFrame, path: str) -> None:
@@ -98,8 +107,6 @@ def read_published_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def export_snapshot(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
     """Publish the dashboard snapshot and read it back with the published field names."""
-    from edgebook.session import new_work_dir
-
     path = new_work_dir(spark, "snapshot")
     publish_snapshot(dashboard_snapshot(spark, root, as_of), path)
     return read_published_snapshot(spark, path)

@@ -4,13 +4,16 @@ Ledger rows stream in; active rows (not cash, not archived) are counted per
 exact league key and in one overall total row. Each row is expanded into its
 league group and the total group before a single streaming aggregation, so
 both kinds of figures come from one stateful operator. Every trigger
-publishes the complete current table into its own epoch folder; readers take
-the newest epoch. After a ledger rewrite (purge, reset, backfill) the stream
-is restarted from a new checkpoint, since its state described the old rows.
+publishes the complete current table into its own epoch folder below that of
+the run; readers take the newest run's newest epoch. After a ledger rewrite
+(purge, reset, backfill) the stream is restarted from a new checkpoint, since
+its state described the old rows; epochs then count from 0 in a new run.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +41,10 @@ def league_totals(ledger_stream: DataFrame) -> DataFrame:
 def start_dashboard(
     spark: SparkSession, ledger_stream: DataFrame, out: str, checkpoint: str, processing_time: str | None = "120 seconds"
 ):
+    run = time.time_ns()
+
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        batch.write.mode("overwrite").parquet(f"{out}/run={run}/epoch={epoch}")
 
     return (
         league_totals(ledger_stream).writeStream.outputMode("complete").foreachBatch(publish)
@@ -51,9 +56,9 @@ def start_dashboard(
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
     """The most recently published complete table."""
-    rows = spark.read.schema(f"{TOTALS_SCHEMA}, epoch bigint").parquet(out)
-    last = rows.agg(F.max("epoch")).scalar()
-    return rows.filter(F.col("epoch") == last).drop("epoch")
+    rows = spark.read.schema(f"{TOTALS_SCHEMA}, run bigint, epoch bigint").parquet(out)
+    last = rows.agg(F.max(F.struct("run", "epoch"))).scalar()
+    return rows.filter(F.struct("run", "epoch") == last).drop("run", "epoch")
 
 
 def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,10 @@ Odds polls arrive in landing order. Every poll is judged alone at its own poll
 time (see :func:`edgebook.operators.replay.poll_picks`); a match already on
 a coupon, or picked by an earlier micro-batch, is skipped, and within a
 batch the lowest-seq qualifying poll wins. A poll that fails leaves its match
-open for the next one. The appended coupon rows (one folder per batch) are
-the stream's state, so the result equals a batch replay in seq order and a
-restart from the checkpoint emits nothing twice.
+open for the next one. The appended coupon rows (one folder per batch, with
+seq values above all earlier coupons) are the stream's state, so the result
+equals a batch replay in seq order and a restart from the checkpoint emits
+nothing twice. :func:`coupons_with_picks` is the coupon table as it now stands.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from edgebook.config import DEFAULT, BettingConfig
 from edgebook.operators import market as M
 from edgebook.operators.replay import poll_picks
+from edgebook.operators.settlement import next_seq_base
 from edgebook.plans.backtest import FIRST_POLL_PICKS_CTE
 from edgebook.session import new_work_dir
 from edgebook.sources.tables import read_table
@@ -25,7 +27,7 @@ from edgebook.streaming.sources import table_stream, trigger_options
 
 PICK_SCHEMA = (
     "id string, poll_seq bigint, sport string, home string, away string, outcome string, odds double, "
-    "stake decimal(18,2), edge double, time string"
+    "stake decimal(18,2), edge double, time string, seq bigint"
 )
 
 
@@ -41,12 +43,13 @@ def picks_of_batch(
     """
     picks = poll_picks(batch, tracked, policy, cfg)
     on_coupon = coupons.select("id").join(batch.select("id").distinct(), "id", "left_semi")
-    seen = earlier_batches(spark, state, PICK_SCHEMA, batch_id).select("id")
-    fresh = picks.join(on_coupon, "id", "left_anti").join(seen, "id", "left_anti")
+    seen = earlier_batches(spark, state, PICK_SCHEMA, batch_id)
+    fresh = picks.join(on_coupon, "id", "left_anti").join(seen.select("id"), "id", "left_anti")
+    base = F.greatest(next_seq_base(coupons), next_seq_base(seen))
     return fresh.select(
         "id", F.col("seq").alias("poll_seq"), "sport", F.col("home_team").alias("home"),
         F.col("away_team").alias("away"), "outcome", F.col("best_price").alias("odds"), "stake", "edge",
-        F.col("commence_time").alias("time"),
+        F.col("commence_time").alias("time"), (base + F.col("seq")).alias("seq"),
     )
 
 
@@ -72,6 +75,14 @@ def read_picks(spark: SparkSession, state: str) -> DataFrame:
     return read_all(spark, state, PICK_SCHEMA)
 
 
+def coupons_with_picks(coupons: DataFrame, picks: DataFrame) -> DataFrame:
+    """The coupon table followed by the streamed picks, in batch then poll order."""
+    new = picks.select(
+        "seq", "id", "home", "away", "outcome", "odds", F.col("stake").cast("double").alias("stake"), "sport", "time"
+    )
+    return coupons.unionByName(new)
+
+
 def stream_picks(spark: SparkSession, root: str) -> DataFrame:
     """Run the streaming scan over the landed odds polls and return its picks."""
     work = new_work_dir(spark, "stream-picks")

@@ -4,8 +4,9 @@ Result polls arrive in landing order. Within a micro-batch, the lowest-seq
 poll of each match that is completed with usable scores grades the match's
 coupon (deduplicated, and never one already in the ledger). Matches settled
 by earlier batches are skipped, so a result polled again days later adds
-nothing. Each batch's settlements are written to their own folder, which a
-retried batch overwrites; the folders are the rows to append to the ledger.
+nothing. Each batch appends its settlements to the ledger: they get seq values
+above all earlier rows and land in the batch's own folder, which a retried
+batch overwrites. :func:`ledger_with_settlements` is the ledger as it now stands.
 
 No watermark is needed: settling once is guaranteed by the anti join against
 the ledger and earlier batches, and the only state kept is the settled rows
@@ -27,7 +28,7 @@ from edgebook.streaming.sources import table_stream, trigger_options
 
 SETTLED_SCHEMA = (
     "id string, result_seq bigint, home string, away string, outcome string, odds double, stake double, "
-    "sport string, time string, status string, profit decimal(18,2), score string, coupon_seq bigint"
+    "sport string, time string, status string, profit decimal(18,2), score string, coupon_seq bigint, seq bigint"
 )
 
 
@@ -52,12 +53,13 @@ def settlements_of_batch(
     ids = scores.select("id")
     coupons_hit = S.dedupe_coupons(coupons.join(ids, "id", "left_semi"))
     in_ledger = ledger.select("id").join(ids, "id", "left_semi")
-    done = earlier_batches(spark, state, SETTLED_SCHEMA, batch_id).select("id")
-    todo = coupons_hit.join(in_ledger, "id", "left_anti").join(done, "id", "left_anti")
+    done = earlier_batches(spark, state, SETTLED_SCHEMA, batch_id)
+    todo = coupons_hit.join(in_ledger, "id", "left_anti").join(done.select("id"), "id", "left_anti")
     graded = S.grade(todo, scores)
+    base = F.greatest(S.next_seq_base(ledger), S.next_seq_base(done))
     return graded.select(
         "id", "result_seq", "home", "away", "outcome", "odds", "stake", "sport", "time", "status", "profit", "score",
-        F.col("seq").alias("coupon_seq"),
+        F.col("seq").alias("coupon_seq"), (base + F.col("seq")).alias("seq"),
     )
 
 
@@ -84,12 +86,11 @@ def read_settlements(spark: SparkSession, state: str) -> DataFrame:
 
 def ledger_with_settlements(ledger: DataFrame, settled: DataFrame) -> DataFrame:
     """The ledger followed by the streamed settlements, in batch then coupon order."""
-    order = F.col("batch_id") * F.lit(1 << 32) + F.col("coupon_seq")
     new = settled.select(
-        "id", "home", "away", "outcome", "odds", "stake", "sport", "time",
-        F.col("profit").cast("double").alias("profit"), "status", "score", order.alias("_order"),
+        "seq", "id", "home", "away", "outcome", "odds", "stake", "sport", "time",
+        F.col("profit").cast("double").alias("profit"), "status", "score", F.lit(True).alias("is_new"),
     )
-    return S.append_with_seq(ledger, new, "_order").drop("_order")
+    return ledger.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
 
 def stream_settlement(spark: SparkSession, root: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import os
 
+from builders import ledger_row, table, utc
 from pyspark.sql import functions as F
 
 from edgebook.config import EXAMPLE_AS_OF
 from edgebook.operators import reporting as R
 from edgebook.plans import maintenance as MP
-from edgebook.plans import scan, settle
+from edgebook.plans import reports, scan, settle
 from edgebook.plans.snapshots import build_dashboard_snapshot, publish_snapshot, read_published_snapshot
 from edgebook.operators import maintenance as MT
+from edgebook.sources import ledger as L
 from edgebook.sources.tables import read_table
 
 
@@ -60,8 +62,51 @@ def test_maintenance_jobs_skip_noop_writes(spark, data_dir, scratch):
     assert purged["removed"] > 0
     again = MP.run_purge(spark, spark.read.parquet(purged["ledger"]), f"{scratch}/purge2")
     assert again["removed"] == 0 and again["ledger"] is None
-    filled = MP.run_backfill(spark, ledger, read_table(spark, root, "score_polls"), f"{scratch}/fill")
-    assert filled["filled"] >= 0
+
+
+def test_unchanged_ledger_is_not_written_again(spark, data_dir, scratch):
+    typed = L.typed_ledger(read_table(spark, f"{data_dir}/odd", "bet_ledger"))
+    first = L.write_typed_ledger(typed, f"{scratch}/one")
+    assert L.write_typed_ledger(typed, f"{scratch}/two", first) == first
+    assert not os.path.exists(f"{scratch}/two")
+    changed = typed.withColumn("status", F.lit("ARCHIVED"))
+    assert L.write_typed_ledger(changed, f"{scratch}/three", first) == f"{scratch}/three"
+
+
+def test_backfill_takes_the_latest_result_in_list_order(spark):
+    # Made-up bets and results: m0 was in play when first polled, m2 has a score already.
+    ledger = table(spark, "bet_ledger", [
+        ledger_row(0, "soccer_epl", 250.0, None, 250.0, "WIN", None),
+        ledger_row(1, "soccer_epl", 250.0, None, -250.0, "LOSS", None, score="-:-"),
+        ledger_row(2, "soccer_epl", 250.0, None, -250.0, "LOSS", None, score="0:1"),
+        ledger_row(3, "soccer_epl", 250.0, None, -250.0, "LOSS", None),
+    ])
+
+    def result(seq, match, completed, scores):
+        return (seq, "soccer_epl", utc(2024, 1, 1), match, "t", completed, "H", "A", scores, None)
+
+    results = table(spark, "score_polls", [
+        result(0, "m0", True, [("H", "1"), ("A", "0")]), result(1, "m0", True, [("A", "2"), ("H", "3")]),
+        result(2, "m1", True, [("H", "1"), ("A", "1")]), result(3, "m1", False, None),
+        result(4, "m2", True, [("H", "5"), ("A", "5")]),
+    ])
+    rows = {r["seq"]: (r["score"], r["filled"]) for r in MT.backfill_scores(ledger, results).collect()}
+    assert rows == {0: ("2:3", True), 1: ("-:-", False), 2: ("0:1", False), 3: (None, False)}
+
+
+def test_empty_ledger_gives_no_report_but_a_notice(spark, scratch, caplog):
+    table(spark, "bet_ledger", []).write.parquet(f"{scratch}/bet_ledger.parquet")
+    assert reports.full_report(spark, scratch).count() == 0
+    assert "no bets" in caplog.text
+
+
+def test_days_do_not_depend_on_the_callers_time_zone(spark, data_dir):
+    want = reports.day_profit(spark, f"{data_dir}/sf0.01").collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert reports.day_profit(spark, f"{data_dir}/sf0.01").collect() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_snapshot_round_trip_and_deposit_credit(spark, data_dir, scratch):

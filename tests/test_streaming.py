@@ -48,6 +48,9 @@ def test_stream_picks_equal_batch_replay_across_restart(spark, data_dir, scratch
     batch = poll_picks(polls, tracked, policy).join(coupons.select("id"), "id", "left_anti")
     want = batch.select("id", F.col("seq").alias("poll_seq"), "outcome", F.col("best_price").alias("odds"), "stake", "edge")
     assert not diff(got.select(*want.columns).collect(), want.collect())
+    table = picks.coupons_with_picks(coupons, got)
+    assert table.count() == table.select("seq").distinct().count() == coupons.count() + got.count()
+    assert got.agg(F.min("seq")).first()[0] > coupons.agg(F.max("seq")).first()[0]
 
 
 def test_stream_settlement_settles_once(spark, scratch):
@@ -77,6 +80,8 @@ def test_stream_settlement_settles_once(spark, scratch):
     rows = {r["id"]: (r["batch_id"], r["result_seq"], r["status"], str(r["profit"]))
             for r in settlement.read_settlements(spark, state).collect()}
     assert rows == {"m1": (0, 0, "WIN", "250.00"), "m2": (1, 2, "LOSS", "-125.00")}
+    seqs = [r["seq"] for r in settlement.read_settlements(spark, state).orderBy("batch_id").collect()]
+    assert seqs == sorted(set(seqs))
     # A retried batch overwrites its own folder and still settles m1 once.
     from edgebook.streaming.batches import write_batch
 
@@ -108,6 +113,13 @@ def test_stream_dashboard_equals_batch(spark, data_dir, scratch):
     got = dashboard.read_latest(spark, f"{scratch}/out")
     want = dashboard.league_totals(ledger)
     assert not diff(got.collect(), want.select(*got.columns).collect())
+    # After a rewrite, a stream with a new checkpoint starts at epoch 0 again.
+    kept = ledger.filter("seq % 2 = 0")
+    kept.write.parquet(f"{scratch}/rewritten")
+    stream = read_stream(spark, f"{scratch}/rewritten", "bet_ledger")
+    _drain(dashboard.start_dashboard(spark, stream, f"{scratch}/out", f"{scratch}/ck2", None))
+    got = dashboard.read_latest(spark, f"{scratch}/out")
+    assert not diff(got.collect(), dashboard.league_totals(kept).select(*got.columns).collect())
 
 
 def test_streamed_settlements_append_after_the_ledger(spark, data_dir, scratch):
