@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgebook.llm.storage import keep
 
 
-def _ranked(node: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a bigint, b bigint).
 
-    ``component`` is one of the nodes that links reach, the same for all of them.
-    Each round ranks the nodes by a new hash, maps every node to the lowest of
-    itself and its neighbours, and redraws the links between the images. New
-    ranks make a constant share of the nodes disappear per round, long chains
-    of rising ids included.
+    ``component`` is the smallest node that links reach. Each round maps every
+    node to its smallest neighbour and redraws the links between the images.
+    Nodes should be hashes: in random order a constant share of them disappears
+    per round, whereas a chain of rising ids would lose one node per round.
     """
     links = keep(links.where("a <> b").distinct())
     rounds = []
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min(_ranked("b", len(rounds))).alias("low"))
-        nearest = keep(lowest.select(F.col("a").alias("node"), F.least("low", _ranked("a", len(rounds)))["node"].alias("image")))
+        nearest = keep(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("image")))
         rounds.append(nearest)
         left = nearest.select(F.col("node").alias("a"), F.col("image").alias("new_a"))
         right = nearest.select(F.col("node").alias("b"), F.col("image").alias("new_b"))

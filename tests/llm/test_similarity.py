@@ -75,14 +75,15 @@ def test_regions_of_many_tiles_give_the_same_groups(spark, monkeypatch):
     assert by_id(jaccard_join.near_duplicates(docs).collect()) == whole
 
 
-def test_components_of_a_long_chain_and_a_ring(spark):
-    links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1002), (1002, 1000), (7000, 7000)]
+def test_components_of_a_chain_and_a_ring(spark):
+    chain = random.Random(3).sample(range(900), 40)
+    links = [*zip(chain, chain[1:])] + [(1000, 1001), (1001, 1002), (1002, 1000), (7000, 7000)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     groups = {}
     for node, component in found:
         groups.setdefault(component, set()).add(node)
-    assert sorted(groups.values(), key=min) == [set(range(301)), {1000, 1001, 1002}]
-    assert all(component in members for component, members in groups.items())
+    assert sorted(groups.values(), key=min) == [set(chain), {1000, 1001, 1002}]
+    assert all(component == min(members) for component, members in groups.items())
 
 
 def test_repeated_windows_match_brute_force(spark):
