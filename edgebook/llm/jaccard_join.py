@@ -45,9 +45,9 @@ TILE_SHINGLES = 200_000
 PIVOTS = 8
 SMALL_CELL = 64
 
-#: With the bucket these tell all but 1 in 3000 shingles apart; a mix-up only
-#: lets a set through to the exact comparison.
-_HASH_BYTES = 4
+#: With the bucket these tell about 15 of 16 shingles apart; a mix-up counts a
+#: shingle as seen, so it only lets a set through to the exact comparison.
+_HASH_BYTES = 3
 _SEVERAL = 0xFFFF
 _BLOCKS = "bucket int, hashes binary, texts binary, piece bigint, ids binary, prints binary, sizes binary, seen binary"
 _NAMES = ["bucket", "hashes", "texts", "piece", "ids", "prints", "sizes", "seen"]
