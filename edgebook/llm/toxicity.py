@@ -15,10 +15,12 @@ labels every score is 0.5.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,11 @@ from edgebook.llm.storage import in_fold, keep, table
 FEATURES = 1 << 20
 #: Bytes of a word's starts.
 STEMS = (5, 6, 7)
-SAMPLE_TEXTS = 5_000
-LEAST_TEXTS = 10
-SHARDS, ROUNDS = 4, 5
+SAMPLE_TEXTS = 20_000
+LEAST_TEXTS = 5
+SHARDS, ROUNDS = 4, 10
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 4.0, 0.0
+ALPHA, BETA, L1, L2 = 0.5, 1.0, 6.0, 0.0
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,63 +71,83 @@ def learn(z: np.ndarray, n: np.ndarray, places: np.ndarray, toxic: int) -> None:
     n[places] = after
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Ascending places as compressed gaps, about a third of their size as integers."""
+    gaps = np.diff(places, prepend=0).astype("<u4")
+    # All low bytes come first, then all middle ones, which are mostly alike.
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes(), 1)
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    """The places that :func:`pack_places` got."""
+    low, middle, high = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(3, -1).astype(np.int64)
+    return np.cumsum(low | middle << 8 | high << 16)
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in tw.pieces(batches):
         places, owner = text_features(piece.column("text"))
-        ends = np.searchsorted(owner, np.arange(piece.num_rows + 1)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(places.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic"), lists], names=["doc_id", "toxic", "places"])
-
-
-def _common_slots(common: np.ndarray):
-    """Replace places by their slot among the common ones, and drop the others."""
+        ends = np.searchsorted(owner, np.arange(1, piece.num_rows))
+        lists = pa.array([pack_places(own) for own in np.split(places, ends)], pa.binary())
+        yield pa.RecordBatch.from_arrays([piece.column("toxic"), lists], names=["toxic", "places"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.column("places").flatten().to_numpy()
-            owner = np.repeat(np.arange(batch.num_rows), batch.column("places").value_lengths().to_numpy())
-            slots = np.minimum(np.searchsorted(common, places), len(common) - 1)
-            kept = common[slots] == places
-            ends = np.searchsorted(owner[kept], np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(slots[kept].astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], names=["toxic", "slots"])
 
-    return run
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each place occurs."""
+    uses = np.zeros(FEATURES, dtype="<i4")
+    for batch in batches:
+        for packed in batch.column("places"):
+            uses[unpack_places(packed.as_buffer())] += 1
+    yield pa.RecordBatch.from_arrays([pa.array([uses.tobytes()], pa.binary())], names=["uses"])
 
 
-def _learn_shard(z: np.ndarray, n: np.ndarray):
-    """One pass of a task over its texts; gives the changes to the state."""
+def _learn_shard(state: Broadcast):
+    """One pass of a task over its texts; gives the changed slots as bits, and their changes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, z, n = state.value
         own_z, own_n = z.astype(np.float64), n.astype(np.float64)
+        slot_of = np.full(FEATURES, -1)
+        slot_of[common] = np.arange(len(common))
         for batch in batches:
-            for slots, toxic in zip(batch.column("slots"), batch.column("toxic").to_pylist(), strict=True):
-                learn(own_z, own_n, slots.values.to_numpy(), toxic)
-        used = np.flatnonzero(own_n != n)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array((own_z - z)[used]), pa.array((own_n - n)[used])], names=["slot", "z", "n"])
+            for packed, toxic in zip(batch.column("places"), batch.column("toxic").to_pylist(), strict=True):
+                slots = slot_of[unpack_places(packed.as_buffer())]
+                learn(own_z, own_n, slots[slots >= 0], toxic)
+        used = own_n != n
+        changes = [np.packbits(used), (own_z - z)[used].astype("<f4"), (own_n - n)[used].astype("<f4")]
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in changes], names=["used", "z", "n"])
 
     return run
 
 
 def train(labelled: DataFrame) -> np.ndarray:
-    """Weights of all places, from ``doc_id``, ``text`` and ``toxic``."""
-    rows = keep(
-        labelled.select("doc_id", "text", F.col("toxic").cast("int")).mapInArrow(_feature_rows, "doc_id bigint, toxic int, places array<int>")
-    )
-    uses = rows.select(F.explode("places").alias("place")).groupBy("place").count()
-    common = np.sort(uses.where((F.col("count") >= LEAST_TEXTS) | (F.col("place") == 0)).toArrow().column("place").to_numpy())
+    """Weights of all places, from ``text`` and ``toxic``."""
+    rows = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_feature_rows, "toxic int, places binary")
+    # Dealt once and written, so that no round moves texts again.
+    shards = keep(rows.repartition(SHARDS))
+    uses = np.zeros(FEATURES, dtype=np.int64)
+    for counted in shards.mapInArrow(_count_uses, "uses binary").toArrow().column("uses"):
+        uses += np.frombuffer(counted.as_buffer(), dtype="<i4")
+    enough = uses >= LEAST_TEXTS
+    enough[0] = uses[0] > 0
+    common = np.flatnonzero(enough)
     weights = np.zeros(FEATURES)
     if not len(common):
         return weights
-    # Dealt once and written, so that no round moves texts again.
-    shards = keep(rows.mapInArrow(_common_slots(common), "toxic int, slots array<int>").repartition(SHARDS))
     z, n = np.zeros(len(common)), np.zeros(len(common))
     for _ in range(ROUNDS):
-        changes = shards.mapInArrow(_learn_shard(z.astype(np.float32), n.astype(np.float32)), "slot bigint, z double, n double").toArrow()
-        slot = changes.column("slot").to_numpy()
-        seen = np.maximum(np.bincount(slot, minlength=len(common)), 1)
-        z += np.bincount(slot, changes.column("z").to_numpy(), len(common)) / seen
-        n += np.bincount(slot, changes.column("n").to_numpy(), len(common)) / seen
+        # Dropped after its round, so that only one state takes up memory and disk.
+        state = labelled.sparkSession.sparkContext.broadcast((common.astype(np.int32), z.astype(np.float32), n.astype(np.float32)))
+        changes = shards.mapInArrow(_learn_shard(state), "used binary, z binary, n binary").toArrow()
+        state.destroy()
+        seen, more_z, more_n = np.zeros(len(common), dtype=np.int32), np.zeros(len(common)), np.zeros(len(common))
+        for used, own_z, own_n in zip(*changes.columns, strict=True):
+            slots = np.flatnonzero(np.unpackbits(np.frombuffer(used.as_buffer(), np.uint8), count=len(common)))
+            seen[slots] += 1
+            more_z[slots] += np.frombuffer(own_z.as_buffer(), "<f4")
+            more_n[slots] += np.frombuffer(own_n.as_buffer(), "<f4")
+        z += more_z / np.maximum(seen, 1)
+        n += more_n / np.maximum(seen, 1)
     weights[common] = weights_of(z, n)
     return weights
 

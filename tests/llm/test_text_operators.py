@@ -105,6 +105,21 @@ def test_toxic_words_are_learnt(spark):
     assert 0 <= scores[-1] < 0.5
 
 
+def test_toxic_words_of_few_texts_are_learnt(spark):
+    random.seed(7)
+    # Made-up labels: each of ten telling words is in 8 toxic texts and no other.
+    texts = [(i, " ".join(random.choices(GREEK, k=20) + [f"{i % 10:02}foul"] * (i < 80)), int(i < 80)) for i in range(240)]
+    weights = toxicity.train(spark.createDataFrame(texts, "doc_id long, text string, toxic int"))
+    alone = spark.createDataFrame([(i, f"{i:02}foul") for i in range(10)] + [(10, "unseen")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_texts(alone, weights).collect()}
+    assert all(scores[i] > scores[10] + 0.1 for i in range(10))
+
+
+def test_packed_places_read_back():
+    for places in ([0], [0, 1, 255, 256, 70_000, toxicity.FEATURES - 1]):
+        assert toxicity.unpack_places(toxicity.pack_places(np.array(places))).tolist() == places
+
+
 def test_likelihoods_count_words_exactly_and_sum_to_one():
     random.seed(6)
     model = markov_lm.MarkovModel(np.ones(2), np.array([[9.0, 1], [1, 9]]), np.random.default_rng(1).random((3, 2)))
