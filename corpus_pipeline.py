@@ -16,10 +16,10 @@ from edgebook.llm.tokenizer_files import tokenizer_path
 from edgebook.session import new_work_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language; those without a letter go."""
+def keep_readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents in some language, known or not; those without a letter go."""
     found = language_id.identify(packed(docs), language_id.train(docs))
-    return unpacked(found.where(F.col("lang_pred") != language_id.UNKNOWN), "text", docs.columns)
+    return unpacked(found.where("readable"), "text", docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", keep_readable),
     ("near duplicates", keep_one_of_each_group),
     ("repeated passages", cut_repeated_passages),
     ("benchmark decontamination", cut_benchmark_passages),

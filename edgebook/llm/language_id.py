@@ -132,15 +132,18 @@ def _predict(model: LanguageModel | None):
                     names = np.where(readable, np.array(model.languages, dtype=object)[best], UNKNOWN)
                     scores, unclear = np.where(readable, score, 0.0), unclear | close
                 columns = {n: part.column(n) for n in part.schema.names}
-                columns |= {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64()), "ambiguous": pa.array(unclear)}
+                columns |= {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64()), "ambiguous": pa.array(unclear), "readable": pa.array(readable)}
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` (with ``text``) plus ``lang_pred``, ``score`` and ``ambiguous``."""
-    return docs.mapInArrow(_predict(model), f"{schema_text(docs)}, lang_pred string, score double, ambiguous boolean")
+    """``docs`` (with ``text``) plus ``lang_pred``, ``score``, ``ambiguous`` and ``readable``.
+
+    A text is readable if it has a letter, whether or not there is a model.
+    """
+    return docs.mapInArrow(_predict(model), f"{schema_text(docs)}, lang_pred string, score double, ambiguous boolean, readable boolean")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
