@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds, if words are left."""
     found = repeated_passages.remove_repeats(packed(docs))
-    return unpacked(found.where("n_removed < n_words"), "kept_text", docs.columns)
+    return unpacked(found.where("n_removed < n_words or n_words = 0"), "kept_text", docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,3 +7,9 @@ def test_readable_documents_stay_without_language_labels(spark):
     rows = [(1, "some words", None), (2, "λόγος", None), (3, "12 !", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_readable(spark, docs, "").collect()) == [1, 2]
+
+
+def test_texts_without_words_have_no_repeats_to_lose(spark):
+    passage = " ".join(f"p{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, ""), (4, " \n"), (5, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()) == [1, 3, 4, 5]
