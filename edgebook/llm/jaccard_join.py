@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +72,12 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 def _shingle_blocks(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in tw.pieces(batches):
+        task = TaskContext.get().partitionId()
+        for number, piece in enumerate(tw.pieces(batches)):
             hashes, text, sizes, prints = shingle_sets(piece.column("text"))
             ids = piece.column("doc_id").to_numpy()
-            name = int(tw.mix(np.concatenate([ids.astype(np.uint64), prints.view(np.uint64)])).sum() >> np.uint64(1))
+            # Named by place, not by content: the same rows may come in several pieces.
+            name = task << 32 | number
             # One of equal sets speaks for all of them.
             speaks = np.zeros(len(ids), dtype=bool)
             speaks[np.unique(prints, return_index=True)[1]] = True
@@ -97,7 +100,7 @@ def _shingle_blocks(buckets: int):
                 )
             own = [ids.astype("<i8"), prints.astype("<i8"), sizes.astype("<u4"), np.where(speaks, seen, 0).astype("<u4")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name % buckets], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([name], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in own)],
+                [pa.array([(task + number) % buckets], pa.int32()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([name], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in own)],
                 names=_NAMES,
             )
 
@@ -132,7 +135,7 @@ def _count_seen(group: pa.Table) -> pa.Table:
 def _piece_rows(group: pa.Table) -> pa.Table:
     """One row per text of a piece, with the counts of all buckets added."""
     own = group.filter(group.column("sizes").is_valid())
-    ids, prints, sizes = (hb.joined(own.column(c).slice(0, 1), t)[0] for c, t in (("ids", "<i8"), ("prints", "<i8"), ("sizes", "<u4")))
+    ids, prints, sizes = (hb.joined(own.column(c), t)[0] for c, t in (("ids", "<i8"), ("prints", "<i8"), ("sizes", "<u4")))
     seen = np.zeros(len(ids), dtype=np.int64)
     for part in group.column("seen"):
         seen += np.frombuffer(part.as_buffer(), dtype="<u4")

@@ -68,6 +68,14 @@ def test_near_duplicates_match_all_pairs(spark):
             assert found[i, len(shingles)] == (None if i is None else root(i))
 
 
+def test_rows_repeated_in_another_partition_all_stay(spark):
+    once, twice = (
+        by_id(jaccard_join.near_duplicates(spark.createDataFrame(spark.sparkContext.parallelize(made_up_texts() * n, n), "doc_id bigint, text string")).collect())
+        for n in (1, 2)
+    )
+    assert twice == by_id(once * 2)
+
+
 def test_regions_of_many_tiles_give_the_same_groups(spark, monkeypatch):
     docs = spark.createDataFrame(made_up_texts(), "doc_id bigint, text string")
     whole = by_id(jaccard_join.near_duplicates(docs).collect())
