@@ -68,7 +68,7 @@ def _window_blocks(buckets: int):
                 continue
             ids = piece.column("doc_id").to_numpy()
             tags = piece.column("tag").to_numpy()
-            order = np.lexsort((ids[text], hashes))
+            order = np.lexsort((tags[text], ids[text], hashes))
             hashes, text = hashes[order], text[order]
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
             earliest = ids[text[first]][np.cumsum(first) - 1]
@@ -77,7 +77,9 @@ def _window_blocks(buckets: int):
             for batch in known.to_batches():
                 nothing = pa.nulls(batch.num_rows, pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("home"), nothing, nothing, *batch.columns], names=_NAMES)
-            send = np.sort(order[first])
+            # Texts that share the smallest id each send the window: any may repeat a document of another piece.
+            other = np.concatenate([[True], tags[text[1:]] != tags[text[:-1]]])
+            send = np.sort(order[~late & (first | other)])
             back = np.empty(len(order), dtype=np.int64)
             back[order] = np.arange(len(order))
             send = back[send]

@@ -115,6 +115,15 @@ def test_repeated_windows_match_brute_force(spark):
     assert sum(r[2] for r in expected) > 100
 
 
+def test_texts_of_one_id_all_lose_an_earlier_passage(spark):
+    # Made-up texts: the passage of document 1 is in two texts of id 5, which lie in another partition.
+    passage = " ".join(f"p{i}" for i in range(13))
+    rows = [(1, passage), (2, "z"), (5, f"{passage} x"), (5, f"{passage} y")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id bigint, text string")
+    found = repeated_passages.remove_repeats(docs).collect()
+    assert by_id((r.doc_id, r.n_removed, r.kept_text) for r in found) == [(1, 0, passage), (2, 0, "z"), (5, 13, "x"), (5, 13, "y")]
+
+
 def test_vector_links_recall_all_pairs(spark):
     random.seed(2)
     centre = [[random.gauss(0, 1) for _ in range(16)] for _ in range(6)]
