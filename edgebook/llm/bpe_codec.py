@@ -12,7 +12,7 @@ inside a text become their own id. A missing text gives no ids.
 
 from __future__ import annotations
 
-import gc
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -36,8 +36,12 @@ from edgebook.llm.tokenizer_files import (
 )
 
 WORD = re.compile(rf" ?([{LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+)")
-#: Words after which a worker starts its cache anew.
-CACHE_WORDS = 250_000
+#: Bytes of cached words after which a worker starts its cache anew.
+CACHE_BYTES = 64 << 20
+#: What a cached word takes besides its letters and ids.
+ENTRY_BYTES = 200
+#: Longer words are merged one by one through a heap.
+LONG_WORD = 256
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -59,6 +63,7 @@ class Codec:
         self.vocab: dict[str, int] = model["vocab"]
         self.names = {i: token for token, i in self.vocab.items()}
         self.special = {x["content"]: x["id"] for x in described["added_tokens"]}
+        self.names |= {i: token for token, i in self.special.items()}
         self.split = special_splitter(list(self.special))
         self.letters = str.maketrans({chr(b): c for b, c in byte_alphabet().items()})
         self.ranks: dict[tuple[int, int], int] = {}
@@ -77,7 +82,8 @@ class Codec:
             self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 1))
         self.longest_final = max(map(len, self.final))
         self.compatible: dict[int, bool] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _merge_table(self) -> None:
         width = self.width = max(self.vocab.values()) + 1
@@ -154,10 +160,10 @@ class Codec:
             at = stop
 
     def _merge(self, words: list[str]) -> list[list[int]]:
-        """The exact merges of many words side by side, lowest rank first."""
+        """The exact merges of many words, lowest rank first: short ones side by side."""
         last = [self.vocab[w[-1] + self.end] for w in words]
         tokens = [[self.vocab[c] for c in w[:-1]] + [end] for w, end in zip(words, last, strict=True)]
-        by_length = sorted(range(len(words)), key=lambda i: len(tokens[i]))
+        by_length = sorted((i for i in range(len(words)) if len(tokens[i]) <= LONG_WORD), key=lambda i: len(tokens[i]))
         at = 0
         while at < len(by_length):
             # Rows of about one length, of bounded size together.
@@ -169,7 +175,33 @@ class Codec:
             for i, merged in zip(rows, self._merge_rows([tokens[i] for i in rows], width), strict=True):
                 tokens[i] = merged
             at = stop
-        return tokens
+        return [self._merge_long(word) if len(word) > LONG_WORD else word for word in tokens]
+
+    def _merge_long(self, word: list[int]) -> list[int]:
+        """The merges of one word of any length, in time that grows with its length.
+
+        Neighbours are linked, so a merge moves nothing; a heap gives the next
+        merge, and its entries for pairs that are gone are passed over.
+        """
+        size = len(word)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        ranks = self.ranks
+        heap = [ranks[pair] * size + i for i, pair in enumerate(zip(word, word[1:], strict=False)) if pair in ranks]
+        heapq.heapify(heap)
+        while heap:
+            rank, left = divmod(heapq.heappop(heap), size)
+            right = after[left]
+            if word[left] < 0 or right == size or ranks.get((word[left], word[right])) != rank:
+                continue
+            word[left], word[right] = int(self.merged[rank]), -1
+            following = after[left] = after[right]
+            if following < size:
+                before[following] = left
+                if (next_rank := ranks.get((word[left], word[following]))) is not None:
+                    heapq.heappush(heap, next_rank * size + left)
+            if (previous := before[left]) >= 0 and (next_rank := ranks.get((word[previous], word[left]))) is not None:
+                heapq.heappush(heap, next_rank * size + previous)
+        return [token for token in word if token >= 0]
 
     def _merge_rows(self, words: list[list[int]], width: int) -> list[list[int]]:
         sizes = np.array([len(w) for w in words])
@@ -221,10 +253,11 @@ class Codec:
         for i, tokens in zip(failed, self._merge([spelled[i] for i in failed]), strict=True):
             proposed[i] = tokens
         packed = np.array([t for p in proposed for t in p], dtype="<u4").tobytes()
-        name, start = self.names.__getitem__, 0
+        start = 0
         for word, tokens in zip(words, proposed, strict=True):
             end = start + 4 * len(tokens)
-            self.known[word] = packed[start:end], " ".join(map(name, tokens))
+            self.known[word] = packed[start:end]
+            self.known_bytes += ENTRY_BYTES + 5 * len(word) + end - start
             start = end
 
     def words(self, text: str) -> list[str]:
@@ -235,56 +268,62 @@ class Codec:
             return [text[a:b] for _, (a, b) in known.pre_tokenizer.pre_tokenize_str(text)]
         return WORD.findall(text.lower())
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """Per text: (ids as little-endian 32-bit integers, the text decoded from them)."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
+        if self.known_bytes > CACHE_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
         split = [self.split.split(x) if self.split else [x] for x in texts]
         split = [[self.words(part) if i % 2 == 0 else part for i, part in enumerate(parts)] for parts in split]
         used = set().union(*(words for parts in split for words in parts[::2]))
         if missing := [w for w in used if w not in self.known]:
             self.learn(missing)
-        coded = []
-        for parts in split:
-            found = []
-            for i, part in enumerate(parts):
-                if i % 2:
-                    found.append((self.special[part].to_bytes(4, "little"), part))
-                else:
-                    found += map(self.known.__getitem__, part)
-            coded.append((b"".join([ids for ids, _ in found]), " ".join([shown for _, shown in found])))
-        return coded
+        known = self.known.__getitem__
+        return [
+            b"".join(
+                self.special[part].to_bytes(4, "little") if i % 2 else b"".join(map(known, part))
+                for i, part in enumerate(parts)
+            )
+            for parts in split
+        ]
+
+    def decode(self, ids: bytes) -> str:
+        """The text that the ids stand for: the names of their tokens, joined by spaces."""
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 _codecs: dict[str, Codec] = {}
 
 
-def _encode(definition: str):
+def _encode(definition: str, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gc.disable()  # The cache is a great many small objects without cycles.
         codec = _codecs.get(definition) or _codecs.setdefault(definition, Codec(definition))
         for piece in tw.pieces(batches):
-            if len(codec.known) > CACHE_WORDS:
-                codec.known.clear()
             coded = codec.encode([text or "" for text in piece.column("text").to_pylist()])
-            columns = [
-                pa.array([len(ids) // 4 for ids, _ in coded], pa.int64()),
-                pa.array([ids for ids, _ in coded], pa.binary()),
-                pa.array([shown for _, shown in coded], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns], names=["doc_id", "n_tokens", "ids", "decoded"])
+            columns = {
+                "doc_id": piece.column("doc_id"),
+                "n_tokens": pa.array([len(ids) // 4 for ids in coded], pa.int64()),
+                "ids": pa.array(coded, pa.binary()),
+            }
+            if decoded:
+                columns["decoded"] = pa.array([codec.decode(ids) for ids in coded], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``ids`` (packed) and ``decoded`` text."""
-    return docs.select("doc_id", "text").mapInArrow(
-        _encode(read_file(tokenizer_file)), "doc_id bigint, n_tokens bigint, ids binary, decoded string"
-    )
+def encode_texts(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens`` and ``ids`` (packed).
+
+    With ``decoded``, also the text that the ids decode to.
+    """
+    schema = "doc_id bigint, n_tokens bigint, ids binary" + (", decoded string" if decoded else "")
+    return docs.select("doc_id", "text").mapInArrow(_encode(read_file(tokenizer_file), decoded), schema)
 
 
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of ids and decoded text."""
-    coded = encode_texts(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    coded = encode_texts(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), decoded=True)
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )

@@ -99,7 +99,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = read_file(tokenizer_file)
     words = frequent_pre_tokens(docs)
     lengths = dict(zip(words, _lengths(definition, words), strict=True))
-    frequent = docs.sparkSession.sparkContext.broadcast((hash(tuple(words)), lengths))
+    frequent = docs.sparkSession.sparkContext.broadcast((hash((definition, tuple(words))), lengths))
     sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
     return sized.mapInArrow(_count(definition, frequent), "doc_id bigint, n_bytes bigint, n_tokens bigint")
 

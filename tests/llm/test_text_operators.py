@@ -39,13 +39,25 @@ def documents(spark, texts):
 def test_ids_and_decoded_text_equal_the_library(spark):
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     texts = ODD_TEXTS + random_texts()
-    coded = bpe_codec.encode_texts(documents(spark, texts), tokenizer_path("word_bpe_49k.json")).where("doc_id is not null")
+    coded = bpe_codec.encode_texts(documents(spark, texts), tokenizer_path("word_bpe_49k.json"), decoded=True).where("doc_id is not null")
     for row in coded.collect():
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_million_letters_encode_like_the_library():
+    random.seed(8)
+    # Made up: one unbroken word, such as a gene sequence.
+    word = "".join(random.choices("acgt", k=1_000_000))
+    path = tokenizer_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = bpe_codec.Codec(file.read())
+    for text in (word, "a" * 3_000, word[:257]):
+        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == ids
+
+
 def test_token_counts_equal_the_library(spark):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     texts = ODD_TEXTS + random_texts()
@@ -55,6 +67,13 @@ def test_token_counts_equal_the_library(spark):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
 
 
+def test_workers_keep_the_lengths_of_two_tokenizers_apart(spark):
+    frame = spark.createDataFrame([(1, "it's they'll THEY'LL 12345")], "doc_id long, text string").coalesce(1)
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        expected = len(Tokenizer.from_file(tokenizer_path(name)).encode("it's they'll THEY'LL 12345", add_special_tokens=False).ids)
+        assert token_counts.count_tokens(frame, tokenizer_path(name)).first().n_tokens == expected
+
+
 def test_benchmark_passages_are_found_and_cut(spark, monkeypatch):
     words = [f"word{i}" for i in range(60)]
     items = [("b", " ".join(words[:14])), ("a", "  ".join(words[5:20])), ("short", "Hey You"), ("none", "..."), (None, "lost words here"), ("null", None)]
