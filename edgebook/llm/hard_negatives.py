@@ -99,7 +99,8 @@ class Tile:
         rows = rows.sort_by("vec_id").combine_chunks()
         self.ids, self.labels = (rows.column(c).to_numpy() for c in ("vec_id", "label"))
         self.steps = rows.column("steps").chunk(0).flatten().to_numpy().reshape(-1, width) if len(rows) else np.empty((0, width), np.int32)
-        self.codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint64).reshape(len(rows), CODES, -1)
+        codes = np.frombuffer(b"".join(rows.column("codes").to_pylist()), np.uint64).reshape(len(rows), CODES, -(-width // 64))
+        self.codes = np.ascontiguousarray(codes.transpose(1, 2, 0))
         self.lengths = np.frombuffer(b"".join(rows.column("lengths").to_pylist())).reshape(len(rows), 2, CODES)
         self.width = width
 
@@ -114,11 +115,13 @@ class Tile:
             levels = np.rint((turned - low) / step).astype(np.int64)
             rounded = low + step * levels
             planes = _packed(levels >> np.arange(ANCHOR_BITS)[:, None] & 1 == 1)
-            codes = self.codes[rows, number]
-            counts = np.zeros(len(rows))
-            for bit, plane in enumerate(planes):
-                counts += np.bitwise_count(codes & plane).sum(axis=1, dtype=np.int64) << bit
-            positive = step * counts + low * np.bitwise_count(codes).sum(axis=1, dtype=np.int64)
+            signs, levels_there = np.zeros((2, len(rows)), dtype=np.uint32)
+            for place, words in enumerate(self.codes[number]):
+                words = words if len(rows) == len(words) else words[rows]
+                signs += np.bitwise_count(words)
+                for bit in range(ANCHOR_BITS):
+                    levels_there += np.left_shift(np.bitwise_count(words & planes[bit, place]), bit, dtype=np.uint32)
+            positive = low * signs + step * levels_there
             product = (2 * positive - rounded.sum()) / math.sqrt(self.width)
             aligned, rest = self.lengths[rows, 0, number], self.lengths[rows, 1, number]
             middle += aligned * product
