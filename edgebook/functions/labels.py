@@ -30,6 +30,12 @@ def report_label(sport: Column | str) -> Column:
     return F.coalesce(label, F.lit(NO_LEAGUE_LABEL))
 
 
+def discipline_label(sport: Column | str) -> Column:
+    """The report's group: lower-case soccer_ dropped, then upper case, so Soccer_x is SOCCER X."""
+    label = F.upper(F.replace(F.replace(_col(sport), F.lit("soccer_"), F.lit("")), F.lit("_"), F.lit(" ")))
+    return F.coalesce(label, F.lit(NO_LEAGUE_LABEL))
+
+
 def dashboard_label(sport: Column | str) -> Column:
     return F.replace(_col(sport), F.lit("_"), F.lit(" "))
 

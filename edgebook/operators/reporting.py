@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgebook.config import ARCHIVED, DEFAULT, FINANCE, LOSS, WIN, WITHDRAW
-from edgebook.functions.labels import report_label
+from edgebook.functions.labels import discipline_label
 from edgebook.functions.money import MONEY, money, money_sum, ratio_pct
 from edgebook.functions.times import has_utc_offset, parse_iso_utc, ts_literal
 from edgebook.operators.ordered import running_peak, running_totals
@@ -130,7 +130,7 @@ def monthly_profit(ledger: DataFrame) -> DataFrame:
 
 def discipline_ranking(ledger: DataFrame) -> DataFrame:
     """Profit per report label, highest first, ties by the group's first row."""
-    agg = ledger.groupBy(report_label("sport").alias("label")).agg(
+    agg = ledger.groupBy(discipline_label("sport").alias("label")).agg(
         money_sum("profit").alias("profit"), F.count("*").alias("rows"), F.min("seq").alias("first_seq")
     )
     return _rank(agg, [F.col("profit").desc(), F.col("first_seq").asc()]).drop("first_seq")

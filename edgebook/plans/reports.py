@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, EXAMPLE_AS_OF, LOSS, WIN
-from edgebook.functions.labels import alert_label, dashboard_label, report_label
+from edgebook.functions.labels import alert_label, dashboard_label, discipline_label, report_label
 from edgebook.functions.money import MONEY, money_sum, ratio_pct
 from edgebook.functions.times import parse_iso_utc, ts_literal
 from edgebook.operators import maintenance as MT
@@ -158,7 +158,7 @@ def full_report(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF)
         "seq",
         F.coalesce(F.col("profit").try_cast(MONEY), F.lit(0).cast(MONEY)).alias("p"),
         F.date_format(t, "yyyy-MM").alias("month"),
-        report_label("sport").alias("label"),
+        discipline_label("sport").alias("label"),
         (F.to_date(t) == today).alias("is_today"),
     )
     agg = rows.groupingSets([[], ["month"], ["label"]], "month", "label").agg(
@@ -177,7 +177,7 @@ def full_report(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF)
     )
     today_row = total.filter(F.col("n") > 0).select(
         F.lit("today").alias("section"), F.lit(1).alias("position"),
-        F.date_format(ts_literal(as_of), "yyyy-MM-dd").alias("label"),
+        F.date_format(ts_literal(as_of), "dd.MM").alias("label"),
         F.col("today_profit").alias("profit"), F.col("today_n").alias("n"),
         F.lit(None).cast("double").alias("win_rate"),
     )
@@ -289,7 +289,7 @@ FROM (SELECT strftime({P.iso_utc('time')}, '%Y-%m') AS month, {P.money_sum('prof
 
 DISCIPLINE_RANKING_SQL = f"""
 SELECT label, profit, rows, CAST(row_number() OVER (ORDER BY profit DESC, first_seq) AS INTEGER) AS position
-FROM (SELECT {P.REPORT_LABEL} AS label, {P.money_sum('profit')} AS profit, count(*) AS rows, min(seq) AS first_seq
+FROM (SELECT {P.DISCIPLINE_LABEL} AS label, {P.money_sum('profit')} AS profit, count(*) AS rows, min(seq) AS first_seq
       FROM bet_ledger GROUP BY 1)"""
 
 _BREAKDOWN = f"""
@@ -380,13 +380,13 @@ FROM (SELECT {P.money_sum(f"CASE WHEN {P.ACTIVE} THEN profit END")} AS profit,
 
 FULL_REPORT_SQL = f"""
 WITH r AS (
-  SELECT seq, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p, {P.iso_utc('time')} AS t, {P.REPORT_LABEL} AS label
+  SELECT seq, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS p, {P.iso_utc('time')} AS t, {P.DISCIPLINE_LABEL} AS label
   FROM bet_ledger)
 SELECT 'overall' AS section, 1 AS position, NULL AS label, CAST(sum(p) AS DECIMAL(18,2)) AS profit, count(*) AS n,
        round(count(*) FILTER (WHERE p > 0) / count(*) * 100, 1) AS win_rate, sum(p) >= 0 AS positive
 FROM r HAVING count(*) > 0
 UNION ALL
-SELECT 'today', 1, '2026-03-20', CAST(coalesce(sum(p) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), 0)
+SELECT 'today', 1, '20.03', CAST(coalesce(sum(p) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), 0)
        AS DECIMAL(18,2)), count(*) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), NULL,
        coalesce(sum(p) FILTER (WHERE CAST(t AS DATE) = DATE '2026-03-20'), 0) >= 0
 FROM r HAVING count(*) > 0

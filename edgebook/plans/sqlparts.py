@@ -36,7 +36,7 @@ def win_profit(stake: str, odds: str) -> str:
 
 ACTIVE = "(sport IS DISTINCT FROM 'FINANCE' AND status IS DISTINCT FROM 'ARCHIVED')"
 
-REPORT_LABEL = "coalesce(replace(replace(upper(sport), 'SOCCER_', ''), '_', ' '), 'INNE')"
+DISCIPLINE_LABEL = "coalesce(upper(replace(replace(sport, 'soccer_', ''), '_', ' ')), 'INNE')"
 
 # Per tracked league: past ledger profit, stake and required edge.
 POLICY_CTE = """
@@ -88,14 +88,28 @@ def goals(team: str) -> str:
     return f"coalesce(try_cast(trim(list_filter(scores, lambda s: s.name = {team})[-1].score) AS INTEGER), 0)"
 
 
-# Goals per match from its last landed result, when completed with usable scores.
-MATCH_SCORES_CTE = f"""
+
+def _last_usable(team: str) -> str:
+    entries = f"list_filter(scores, lambda s: s.name = {team})"
+    return rf"(len({entries}) = 0 OR coalesce(regexp_full_match({entries}[-1].score, '\s*[0-9]+\s*'), false))"
+
+
+# The same, asked only of the entry that counts for each team.
+USED_SCORES_USABLE = f"(scores IS NOT NULL AND {_last_usable('home_team')} AND {_last_usable('away_team')})"
+
+
+def match_scores_cte(usable: str) -> str:
+    """Goals per match from its last landed result, when completed with usable scores."""
+    return f"""
 latest_result AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM score_polls) WHERE rn = 1),
 match_scores AS (
   SELECT id, seq AS result_seq, home_team, away_team, {goals('home_team')} AS home_goals,
          {goals('away_team')} AS away_goals
-  FROM latest_result WHERE coalesce(completed, false) AND {SCORES_USABLE})"""
+  FROM latest_result WHERE coalesce(completed, false) AND {usable})"""
+
+
+MATCH_SCORES_CTE = match_scores_cte(USED_SCORES_USABLE)
 
 DEDUPED_COUPONS_CTE = """
 deduped AS (

@@ -8,7 +8,10 @@ the table is broadcast into joins.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgebook.session import configure
 
@@ -56,16 +59,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, may_be_missing: bool = False) -> DataFrame:
     """Read one landed table with its declared schema, in a UTC session.
 
-    A table without one of the declared columns raises; read with a schema
-    alone, a renamed column would pass as nulls.
+    A table without one of the declared columns raises, and so does a value that
+    doesn't fit its declared type. With ``may_be_missing``, no table is an empty one.
     """
     configure(spark)
-    path = table_path(root, name)
-    declared = spark.read.schema(SCHEMAS[name]).parquet(path)
-    missing = set(declared.columns) - set(spark.read.parquet(path).columns)
+    declared = StructType.fromDDL(SCHEMAS[name])
+    try:
+        landed = spark.read.parquet(table_path(root, name))
+    except AnalysisException as error:
+        if may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], declared)
+        raise
+    missing = set(declared.names) - set(landed.columns)
     if missing:
         raise ValueError(f"{name} lacks the columns {sorted(missing)}")
-    return declared
+    stored = {f.name: f.dataType.simpleString() for f in landed.schema}
+    return landed.select(
+        *(f.name if stored[f.name] == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name) for f in declared)
+    )

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgebook.functions.scores import is_completed, scores_usable
+from edgebook.functions.scores import is_completed, used_scores_usable
 from edgebook.operators import settlement as S
 from edgebook.plans import sqlparts as P
 from edgebook.session import new_work_dir
@@ -34,7 +34,7 @@ SETTLED_SCHEMA = (
 
 def first_usable_results(batch: DataFrame) -> DataFrame:
     """Per match, the lowest-seq poll of the batch that is completed with usable scores."""
-    usable = batch.filter(is_completed("completed") & scores_usable("scores", "home_team", "away_team"))
+    usable = batch.filter(is_completed("completed") & used_scores_usable("scores", "home_team", "away_team"))
     cols = [c for c in usable.columns if c != "id"]
     return usable.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("seq")).alias("r")).select("id", "r.*")
 
@@ -110,7 +110,7 @@ WITH {P.DEDUPED_COUPONS_CTE},
 open_coupons AS (SELECT * FROM deduped d WHERE NOT EXISTS (SELECT 1 FROM bet_ledger l WHERE l.id = d.id)),
 first_usable AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM score_polls
-                 WHERE coalesce(completed, false) AND {P.SCORES_USABLE}) WHERE rn = 1),
+                 WHERE coalesce(completed, false) AND {P.USED_SCORES_USABLE}) WHERE rn = 1),
 match_scores AS (
   SELECT id, seq AS result_seq, home_team, away_team, {P.goals('home_team')} AS home_goals,
          {P.goals('away_team')} AS away_goals FROM first_usable),
