@@ -125,3 +125,53 @@ def running_peak(
     # greatest() skips nulls: the first partition of a group has no earlier peak.
     peak = F.greatest(floor, F.col("_opeak"), F.col("_osum") + F.max("_lcum").over(within))
     return out.withColumn("cum", cum).withColumn("peak", peak).drop(PART, "_v", "_lcum", "_osum", "_opeak")
+
+
+def value_runs(
+    df: DataFrame, group: Sequence[str], at: str, value: str, partitions: int | None = None
+) -> DataFrame:
+    """Runs of equal values in series ordered by time: one row per run.
+
+    ``group`` names a series and ``at`` is unique within it. A run has its
+    ``value``, ``valid_from``, its number of rows (``n``) and ``valid_to``,
+    when the series' next value starts (null for the last run).
+
+    A series may span many range partitions. Each partition learns from the
+    one before which series and value that ended with and since when; this
+    table has one row per partition. A row that starts a run also ends the
+    one before, so runs are put together by one aggregation and no series is
+    gathered in a task.
+    """
+    group = list(group)
+    ranged = _ranged(df.select(*group, at, value), [F.col(at)], group, partitions)
+    series, here = F.struct(*group), Window.partitionBy(PART, *group).orderBy(at)
+    by_part = Window.orderBy(PART)
+    in_order = F.struct(*group, at)
+    ends = ranged.groupBy(PART).agg(F.max_by(F.struct(series.alias("s"), F.col(value).alias("v")), in_order).alias("end"))
+    ends = ends.select(PART, F.lag("end").over(by_part).alias("_end"))
+
+    goes_on = F.col("_end.s") == series
+    rows = ranged.join(F.broadcast(ends), PART)
+    before = F.coalesce(F.lag(value).over(here), F.when(goes_on, F.col("_end.v")))
+    marked = rows.withColumn("_start", F.when(before.isNull() | (before != F.col(value)), F.col(at)))
+    # When a run started that goes on in later partitions: the last start so far in its series.
+    starts = marked.groupBy(PART).agg(
+        F.max(F.when(F.col("_start").isNotNull(), F.struct(*group, "_start"))).alias("last"),
+    )
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(PART, F.max("last").over(earlier)["_start"].alias("_carried"))
+
+    since = F.coalesce(F.last("_start", ignorenulls=True).over(here), F.col("_carried"))
+    known = marked.join(F.broadcast(starts), PART).withColumn("valid_from", since)
+    last_since = F.coalesce(F.lag("valid_from").over(here), F.when(goes_on, F.col("_carried")))
+    known = known.withColumn("_ended", F.when(F.col("_start").isNotNull(), last_since))
+
+    def part(valid_from: str, held: Column, n: int, valid_to: Column) -> Column:
+        return F.struct(F.col(valid_from).alias("valid_from"), held.alias("value"), F.lit(n).alias("n"), valid_to.alias("valid_to"))
+
+    own = part("valid_from", F.col(value), 1, F.lit(None).cast(df.schema[at].dataType))
+    ended = part("_ended", F.lit(None).cast(df.schema[value].dataType), 0, F.col(at))
+    parts = known.select(*group, F.explode(F.when(F.col("_ended").isNull(), F.array(own)).otherwise(F.array(own, ended))).alias("r"))
+    return parts.groupBy(*group, F.col("r.valid_from").alias("valid_from")).agg(
+        F.max("r.valid_to").alias("valid_to"), F.max("r.value").alias(value), F.sum("r.n").cast("bigint").alias("n")
+    )
