@@ -60,7 +60,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, may_be_missing: bool = False) -> DataFrame:
-    """Read one landed table with its declared schema, in a UTC session.
+    """Read one landed table of a folder: see :func:`read_paths`."""
+    return read_paths(spark, name, table_path(root, name), may_be_missing=may_be_missing)
+
+
+def read_paths(spark: SparkSession, name: str, *paths: str, may_be_missing: bool = False) -> DataFrame:
+    """Read the parts of one table with its declared schema, in a UTC session.
 
     A table without one of the declared columns raises, and so does a value that
     doesn't fit its declared type. With ``may_be_missing``, no table is an empty one.
@@ -68,7 +73,7 @@ def read_table(spark: SparkSession, root: str, name: str, may_be_missing: bool =
     configure(spark)
     declared = StructType.fromDDL(SCHEMAS[name])
     try:
-        landed = spark.read.parquet(table_path(root, name))
+        landed = spark.read.parquet(*paths)
     except AnalysisException as error:
         if may_be_missing and error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], declared)
