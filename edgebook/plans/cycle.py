@@ -14,7 +14,6 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from edgebook.operators import settlement as S
 from edgebook.plans.settle import ledger_rows
 from edgebook.plans.snapshots import build_dashboard_snapshot, publish_snapshot
 from edgebook.session import new_work_dir
+from edgebook.sources.states import commit_state, last_state
 from edgebook.sources.tables import read_paths, read_table, table_path
 
 #: Parts of the ledger that are merged once there are as many.
@@ -51,19 +51,13 @@ class BookState:
 
 def current_state(spark: SparkSession, book: str) -> BookState | None:
     """The last committed state, or None for a book that was never opened."""
-    try:
-        row = spark.read.schema(STATE_SCHEMA).option("recursiveFileLookup", True).json(f"{book}/states").orderBy(F.desc("version")).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    row = last_state(spark, book, STATE_SCHEMA)
     return row and BookState(row["version"], tuple(row["ledger"]), row["coupons"], row["snapshot"])
 
 
 def commit(spark: SparkSession, book: str, state: BookState) -> BookState:
-    """Make a state the current one. Of two runs that commit the same version, one fails."""
-    record = spark.createDataFrame([(state.version, list(state.ledger), state.coupons, state.snapshot)], STATE_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{book}/states/{state.version:012d}")
+    """Make a state the current one."""
+    commit_state(spark, book, STATE_SCHEMA, state.version, list(state.ledger), state.coupons, state.snapshot)
     return state
 
 
