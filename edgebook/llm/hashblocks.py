@@ -12,6 +12,7 @@ per piece, not once per text.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,21 +48,54 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
-def split_by_bucket(hashes: np.ndarray, texts: np.ndarray, buckets: int, width: int) -> tuple:
-    """(bucket numbers, their hashes, the 16-bit text index of each hash).
+@dataclass(frozen=True)
+class Buckets:
+    """Hashes of a piece dealt to buckets, one value per bucket in use.
+
+    ``index`` numbers a hash's text among those that the bucket has of this
+    piece; ``members`` says which texts of the piece these are. So a row holds
+    only its own texts, however many buckets the corpus has.
+    """
+
+    used: np.ndarray
+    hashes: pa.Array
+    index: pa.Array
+    texts: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def members(self) -> pa.Array:
+        return self.per_text(np.arange(self.texts.max() + 1 if len(self.texts) else 0, dtype="<u2"))
+
+    def per_text(self, values: np.ndarray) -> pa.Array:
+        """Each bucket's part of an array that has one value per text of the piece."""
+        own = values[self.texts]
+        return binary_array(own.view(np.uint8), self.bounds * own.itemsize)
+
+
+def split_by_bucket(hashes: np.ndarray, texts: np.ndarray, buckets: int, width: int) -> Buckets:
+    """Deal hashes, in rising order of their 16-bit text numbers, to buckets.
 
     The bucket comes from the high half of the hash, the stored bytes are its
-    low ones. Both results are binary arrays with one value per bucket in use.
+    low ones.
     """
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     order = np.argsort(bucket.astype(np.uint16 if buckets <= 65536 else np.uint32), kind="stable")
-    sizes = np.bincount(bucket.astype(np.int64), minlength=1)
-    used = np.flatnonzero(sizes)
-    bounds = np.concatenate([[0], np.cumsum(sizes[used])])
-    return (
-        used,
+    bucket, text = bucket[order], texts[order]
+    opens = np.ones(len(order), dtype=bool)
+    opens[1:] = bucket[1:] != bucket[:-1]
+    new = opens.copy()
+    new[1:] |= text[1:] != text[:-1]
+    starts = np.flatnonzero(opens)
+    bounds = np.append(starts, len(order))
+    number = np.cumsum(new) - 1
+    index = number - np.repeat(number[starts], np.diff(bounds))
+    return Buckets(
+        bucket[starts].astype(np.int64),
         binary_array(byte_columns(hashes[order], width), bounds * width),
-        binary_array(texts[order].astype("<u2").view(np.uint8), bounds * 2),
+        binary_array(index.astype("<u2").view(np.uint8), bounds * 2),
+        text[new],
+        np.append(number[starts], new.sum()),
     )
 
 

@@ -49,7 +49,8 @@ SMALL_CELL = 64
 #: With the bucket these tell about 15 of 16 shingles apart; a mix-up counts a
 #: shingle as seen, so it only lets a set through to the exact comparison.
 _HASH_BYTES = 3
-_SEVERAL = 0xFFFF
+#: In place of a set's fingerprint: a shingle that several sets of a piece hold.
+_SEVERAL = np.iinfo(np.int64).min
 _BLOCKS = "bucket int, hashes binary, texts binary, piece bigint, ids binary, prints binary, sizes binary, seen binary"
 _NAMES = ["bucket", "hashes", "texts", "piece", "ids", "prints", "sizes", "seen"]
 
@@ -89,14 +90,14 @@ def _shingle_blocks(buckets: int):
             new[1:] = hashes[1:] != hashes[:-1]
             alone = new & np.append(new[1:], True)
             seen = np.bincount(text[~alone], minlength=len(ids))
-            owner = np.where(alone, text, _SEVERAL)[new]
+            owner = np.where(alone, text, len(ids))[new]
             back = np.argsort(owner, kind="stable")
-            used, packed, index = hb.split_by_bucket(hashes[new][back], owner[back], buckets, _HASH_BYTES)
-            rows, nothing = len(used), pa.nulls(len(used), pa.binary())
-            shared = pa.array([prints.astype("<i8").tobytes()] * rows, pa.binary())
+            dealt = hb.split_by_bucket(hashes[new][back], owner[back], buckets, _HASH_BYTES)
+            rows, nothing = len(dealt.used), pa.nulls(len(dealt.used), pa.binary())
             if rows:
+                tellers = dealt.per_text(np.append(prints, _SEVERAL).astype("<i8"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int32()), packed, index, pa.array([name] * rows, pa.int64()), nothing, shared, nothing, nothing], names=_NAMES
+                    [pa.array(dealt.used, pa.int32()), dealt.hashes, dealt.index, pa.array([name] * rows, pa.int64()), dealt.members, tellers, nothing, nothing], names=_NAMES
                 )
             own = [ids.astype("<i8"), prints.astype("<i8"), sizes.astype("<u4"), np.where(speaks, seen, 0).astype("<u4")]
             yield pa.RecordBatch.from_arrays(
@@ -108,7 +109,10 @@ def _shingle_blocks(buckets: int):
 
 
 def _count_seen(group: pa.Table) -> pa.Table:
-    """For one bucket and each piece: how many shingles of each set occur elsewhere."""
+    """For one bucket and each piece: how many shingles of each set occur elsewhere.
+
+    ``ids`` holds the numbers of these sets in their piece, where ``sizes`` is missing.
+    """
     columns = ["piece", "ids", "prints", "sizes", "seen"]
     out = [group.filter(group.column("sizes").is_valid()).select(columns)]
     blocks = group.filter(group.column("hashes").is_valid())
@@ -118,8 +122,8 @@ def _count_seen(group: pa.Table) -> pa.Table:
         text, sizes = hb.joined(blocks.column("texts"), "<u2")
         prints, per_block = hb.joined(blocks.column("prints"), "<i8")
         first = np.cumsum(per_block) - per_block
-        several = text == _SEVERAL
-        at = np.where(several, 0, text) + np.repeat(first, sizes)
+        at = text + np.repeat(first, sizes)
+        several = prints[at] == _SEVERAL
         order = np.argsort(hashes, kind="stable")
         starts = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
         owner = prints[at[order]]
@@ -128,7 +132,7 @@ def _count_seen(group: pa.Table) -> pa.Table:
         seen = np.bincount(at[order][repeated], minlength=len(prints)).astype("<u4")
         nothing = pa.nulls(blocks.num_rows, pa.binary())
         counts = hb.binary_array(seen.view(np.uint8), np.append(first, len(prints)) * 4)
-        out.append(pa.table([blocks.column("piece"), nothing, nothing, nothing, counts], names=columns))
+        out.append(pa.table([blocks.column("piece"), blocks.column("ids"), nothing, nothing, counts], names=columns))
     return pa.concat_tables(out)
 
 
@@ -136,9 +140,10 @@ def _piece_rows(group: pa.Table) -> pa.Table:
     """One row per text of a piece, with the counts of all buckets added."""
     own = group.filter(group.column("sizes").is_valid())
     ids, prints, sizes = (hb.joined(own.column(c), t)[0] for c, t in (("ids", "<i8"), ("prints", "<i8"), ("sizes", "<u4")))
-    seen = np.zeros(len(ids), dtype=np.int64)
-    for part in group.column("seen"):
-        seen += np.frombuffer(part.as_buffer(), dtype="<u4")
+    seen = hb.joined(own.column("seen"), "<u4")[0].astype(np.int64)
+    told = group.filter(group.column("sizes").is_null())
+    # The number after the last set stands for shingles of several sets.
+    seen += np.bincount(hb.joined(told.column("ids"), "<u2")[0], hb.joined(told.column("seen"), "<u4")[0], len(ids) + 1)[:-1].astype(np.int64)
     return pa.table([ids, prints, sizes.astype(np.int64), seen], names=["doc_id", "print", "n_shingles", "n_seen"])
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +94,11 @@ def _symbol_rows(frequent: np.ndarray):
 
 
 def _word_blocks(buckets: int, frequent: np.ndarray):
-    names = ["bucket", "hashes", "texts", "piece", "ids", "tags", "training"]
+    names = ["bucket", "hashes", "texts", "piece", "members", "ids", "tags", "training"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in tw.pieces(batches):
+        task = TaskContext.get().partitionId()
+        for number, piece in enumerate(tw.pieces(batches)):
             words, counts = hashed_tokens(piece.column("text"))
             text = np.repeat(np.arange(len(counts)), counts)
             if len(frequent):
@@ -106,13 +108,15 @@ def _word_blocks(buckets: int, frequent: np.ndarray):
             ids = piece.column("doc_id").fill_null(-1).to_numpy()
             tags = piece.column("tag").to_numpy()
             training = piece.column("training").to_numpy(zero_copy_only=False)
-            name = int(tw.mix(ids.astype(np.uint64) + tags.astype(np.uint64) * np.uint64(31)).sum() >> np.uint64(1))
-            used, packed, index = hb.split_by_bucket(words, text, buckets, _HASH_BYTES)
-            rows = len(used)
+            dealt = hb.split_by_bucket(words, text, buckets, _HASH_BYTES)
+            rows = len(dealt.used)
             if rows:
                 own = [pa.array([x.tobytes()] + [None] * (rows - 1), pa.binary()) for x in (ids.astype("<i8"), tags.astype("<u4"))]
-                flags = pa.array([training.astype("u1").tobytes()] * rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), packed, index, pa.array([name] * rows, pa.int64()), *own, flags], names=names)
+                # Named by place: pieces with the same rows stay apart.
+                name = pa.array([task << 32 | number] * rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(dealt.used, pa.int32()), dealt.hashes, dealt.index, name, dealt.members, *own, dealt.per_text(training.astype("u1"))], names=names
+                )
 
     return run
 
@@ -139,15 +143,16 @@ def _bucket_counts(group: pa.Table) -> pa.Table:
     totals = [np.bincount(ending[seen], w, ENDINGS) for w in (count[seen], None)]
     rows = group.num_rows
     once = pa.array([np.concatenate(totals).astype("<f8").tobytes()] + [None] * (rows - 1), pa.binary())
-    columns = [group.column("piece"), group.column("ids"), group.column("tags"), *sums, once]
-    return pa.table(columns, names=["piece", "ids", "tags", "logs", "known", "total", "endings"])
+    columns = [*(group.column(c) for c in ("piece", "members", "ids", "tags")), *sums, once]
+    return pa.table(columns, names=["piece", "members", "ids", "tags", "logs", "known", "total", "endings"])
 
 
 def _text_sums(group: pa.Table) -> pa.Table:
     """One row per text of a piece, with the sums of all buckets added."""
     first = [next(x for x in group.column(c) if x.is_valid) for c in ("ids", "tags")]
     ids, tags = (np.frombuffer(x.as_buffer(), dtype=t) for x, t in zip(first, ("<i8", "<u4"), strict=True))
-    sums = [sum(np.frombuffer(x.as_buffer(), dtype=t).astype(np.float64) for x in group.column(c)) for c, t in (("logs", "<f8"), ("known", "<u4"), ("total", "<u4"))]
+    members = hb.joined(group.column("members"), "<u2")[0]
+    sums = [np.bincount(members, hb.joined(group.column(c), t)[0], len(ids)) for c, t in (("logs", "<f8"), ("known", "<u4"), ("total", "<u4"))]
     return pa.table([ids, tags.astype(np.int64), *sums], names=["doc_id", "tag", "logs", "known", "total"])
 
 
@@ -311,10 +316,10 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
 
     blocks = keyed.mapInArrow(
         _word_blocks(hb.bucket_count(keyed, BUCKET_BYTES), frequent),
-        "bucket int, hashes binary, texts binary, piece bigint, ids binary, tags binary, training binary",
+        "bucket int, hashes binary, texts binary, piece bigint, members binary, ids binary, tags binary, training binary",
     )
     counted = keep(blocks.groupBy("bucket").applyInArrow(
-        _bucket_counts, "piece bigint, ids binary, tags binary, logs binary, known binary, total binary, endings binary"
+        _bucket_counts, "piece bigint, members binary, ids binary, tags binary, logs binary, known binary, total binary, endings binary"
     ))
     sums = counted.groupBy("piece").applyInArrow(_text_sums, "doc_id bigint, tag bigint, logs double, known double, total double")
     sums = sums.groupBy("doc_id", "tag").agg(*(F.sum(c).alias(c) for c in ("logs", "known", "total")))

@@ -83,18 +83,18 @@ def _window_blocks(buckets: int):
             back = np.empty(len(order), dtype=np.int64)
             back[order] = np.arange(len(order))
             send = back[send]
-            used, packed, index = hb.split_by_bucket(hashes[send], text[send], buckets, _HASH_BYTES)
-            rows = len(used)
+            dealt = hb.split_by_bucket(hashes[send], text[send], buckets, _HASH_BYTES)
+            nothing = pa.nulls(len(dealt.used), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(used, pa.int32()),
-                    packed,
-                    index,
-                    pa.nulls(rows, pa.int32()),
-                    pa.array([ids.astype("<i8").tobytes()] * rows, pa.binary()),
-                    pa.array([tags.astype("<u4").tobytes()] * rows, pa.binary()),
-                    pa.nulls(rows, pa.binary()),
-                    pa.nulls(rows, pa.binary()),
+                    pa.array(dealt.used, pa.int32()),
+                    dealt.hashes,
+                    dealt.index,
+                    pa.nulls(len(dealt.used), pa.int32()),
+                    dealt.per_text(ids.astype("<i8")),
+                    dealt.per_text(tags.astype("<u4")),
+                    nothing,
+                    nothing,
                 ],
                 names=_NAMES,
             )

@@ -6,9 +6,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from edgebook.llm import jaccard_join, repeated_passages, textwords, vector_links
+from edgebook.llm import hashblocks, jaccard_join, repeated_passages, textwords, vector_links
 from edgebook.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,3 +162,17 @@ def test_word_hashes_do_not_depend_on_slices(monkeypatch):
     monkeypatch.setattr(textwords, "SLICE_BYTES", 50)
     parts, same = textwords.hash_words(texts, textwords.SPACED)
     assert (whole == parts).all() and (counts == same).all()
+
+@pytest.mark.parametrize("buckets", [12, 600, 36_000])
+def test_a_piece_sends_each_bucket_only_its_own_texts(buckets):
+    draws = np.random.default_rng(3)
+    hashes, texts = draws.integers(0, 1 << 63, 200_000, dtype=np.uint64) * np.uint64(2), np.sort(draws.integers(0, 3_000, 200_000))
+    dealt = hashblocks.split_by_bucket(hashes, texts, buckets, 7)
+    sent = sum(len(x) for column in (dealt.hashes, dealt.index, dealt.per_text(np.arange(3_000, dtype="<i8"))) for x in column.to_pylist())
+    # Seven bytes a hash, two for its text, and at most one id each.
+    assert sent <= 200_000 * (7 + 2 + 8)
+    back = []
+    for packed, index, members in zip(dealt.hashes, dealt.index, dealt.members, strict=True):
+        own = np.frombuffer(members.as_buffer(), "<u2")[np.frombuffer(index.as_buffer(), "<u2")]
+        back += zip(hashblocks.from_bytes(np.frombuffer(packed.as_buffer(), np.uint8), 7).tolist(), own.tolist(), strict=True)
+    assert sorted(back) == sorted(zip((hashes & np.uint64((1 << 56) - 1)).tolist(), texts.tolist(), strict=True))
