@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgebook.llm import textwords as tw
-from edgebook.llm.storage import keep, schema_text, table
+from edgebook.llm.storage import keep, table, with_fields
 
 WINDOW = 10
 BLOCK_WINDOWS = 500_000
@@ -124,7 +124,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == k).collect()
         block = docs.sparkSession.sparkContext.broadcast(WindowBlock([tuple(r) for r in rows]))
-        found = found.mapInArrow(_scan(block), schema_text(found))
+        found = found.mapInArrow(_scan(block), found.schema)
         if k + 1 < blocks:
             found = keep(found)
     return found
@@ -153,7 +153,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The columns of :func:`find_passages` and ``clean_text`` without the hit words."""
     found = find_passages(docs, benchmark)
-    return found.mapInArrow(_cut, f"{schema_text(found)}, clean_text string")
+    return found.mapInArrow(_cut, with_fields(found, "clean_text string"))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgebook.llm import textwords as tw
-from edgebook.llm.storage import in_fold, schema_text, table
+from edgebook.llm.storage import in_fold, table, with_fields
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 3000
@@ -143,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     A text is readable if it has a letter, whether or not there is a model.
     """
-    return docs.mapInArrow(_predict(model), f"{schema_text(docs)}, lang_pred string, score double, ambiguous boolean, readable boolean")
+    return docs.mapInArrow(_predict(model), with_fields(docs, "lang_pred string, score double, ambiguous boolean, readable boolean"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

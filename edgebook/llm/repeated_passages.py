@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from edgebook.llm import hashblocks as hb
 from edgebook.llm import textwords as tw
-from edgebook.llm.storage import schema_text, table
+from edgebook.llm.storage import table, with_fields
 
 WINDOW = 13
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -173,7 +173,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = blocks.groupBy("bucket").applyInArrow(_later_windows(homes), _REPEATS)
     home = F.pmod(F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(homes)) + F.col("tag"), F.lit(homes)).cast("int")
     housed = tagged.withColumn("home", home)
-    fields = f"{schema_text(tagged.drop('tag'))}, n_words bigint, n_removed bigint, kept_text string"
+    fields = with_fields(tagged.drop("tag"), "n_words bigint, n_removed bigint, kept_text string")
     return housed.groupBy("home").cogroup(found.groupBy("home")).applyInArrow(_strip, fields)
 
 

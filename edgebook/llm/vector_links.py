@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgebook.llm.components import connected_components
-from edgebook.llm.storage import keep, schema_text, table
+from edgebook.llm.storage import keep, table, with_fields
 
 SIMILAR = 0.93
 #: Least number of Hamming tables; each rotation gives one per eight coordinates.
@@ -133,7 +133,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
         keyed.where("node is not null").groupBy("node", "label", "embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
-    coded = classes.mapInArrow(_codes(learn_codes(classes)), f"{schema_text(classes)}, code binary")
+    coded = classes.mapInArrow(_codes(learn_codes(classes)), with_fields(classes, "code binary"))
     indexed = keep(coded.select(
         "label", "node", "copies", "embedding", "code", F.size("embedding").alias("width"),
         F.posexplode(F.expr("transform(sequence(1, length(code)), i -> substring(code, i, 1))")).alias("place", "value"),
