@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgebook.llm import bpe_codec, decontamination, jaccard_join, language_id, repeated_passages
-from edgebook.llm.storage import packed, table, unpacked
+from edgebook.llm.storage import packed, quoted, table, unpacked
 from edgebook.llm.tokenizer_files import tokenizer_path
 from edgebook.session import new_work_dir
 
@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """
     found = jaccard_join.near_duplicates(docs)
     gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(gone, "doc_id", "left_anti").select(*quoted(docs.columns))
     twice = found.groupBy("doc_id").count().where("count > 1")
     return left.dropDuplicates() if not twice.isEmpty() else left
 
