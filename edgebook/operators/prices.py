@@ -7,11 +7,15 @@ at one moment only the last landed counts.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgebook.config import DEFAULT
-from edgebook.operators.market import quote_rows
+from edgebook.config import DEFAULT, DRAW
+from edgebook.functions.money import MONEY
+from edgebook.functions.times import ts_literal
+from edgebook.operators.market import EDGE_PLACES, kickoff, latest_odds_poll, quote_rows
 from edgebook.operators.ordered import value_runs
 
 SERIES = ("id", "bookmaker", "outcome")
@@ -40,3 +44,31 @@ def price_history(polls: DataFrame, market: str = DEFAULT.market, partitions: in
     """
     runs = value_runs(quoted_prices(polls, market), SERIES, "polled_at", "price", partitions)
     return runs.select(*SERIES, "valid_from", "valid_to", "price", F.col("n").alias("polls"))
+
+
+def sure_bets(polls: DataFrame, as_of: datetime, stake: float = DEFAULT.base_stake, market: str = DEFAULT.market) -> DataFrame:
+    """Upcoming matches whose best prices pay more than all results cost, with the stake for each.
+
+    A result may be spelt with spaces around it, a draw in any case. A match
+    with a listed result that nobody prices is left out.
+    """
+    light = polls.select("id", "seq", "polled_at", "sport", "commence_time", "home_team", "away_team")
+    upcoming = latest_odds_poll(light, as_of).filter(kickoff("commence_time") > ts_literal(as_of))
+    teams = upcoming.select("id", "seq", F.trim("home_team").alias("home"), F.trim("away_team").alias("away")).filter("home <> away")
+    read = polls.filter((F.col("polled_at") <= ts_literal(as_of)) & (kickoff("commence_time") > ts_literal(as_of)))
+    name = F.trim("outcome")
+    result = F.when(name == F.trim("home_team"), "home").when(name == F.trim("away_team"), "away").when(F.lower(name) == DRAW, DRAW)
+    paid = F.col("price") > 0
+    best = F.min_by(F.when(paid, F.struct("price", "bookmaker")), F.when(paid, F.struct(-F.col("price"), "quote_key")))
+    # Each poll's quotes are reduced where they are read; light rows are joined.
+    offers = quote_rows(read, ["seq", "home_team", "away_team"], market).withColumn("result", result).filter("result is not null")
+    per_result = offers.groupBy("seq", "result").agg(best.alias("best")).select("seq", F.struct("result", "best.*").alias("offer"))
+    matches = teams.join(per_result, "seq").groupBy("id").agg(
+        F.collect_list("offer").alias("offers"), F.sum(1.0 / F.col("offer.price")).alias("cost"),
+        F.count_if(F.col("offer.price").isNull()).alias("unpriced"), F.count_if(F.col("offer.result") != DRAW).alias("sides"),
+    )
+    margin = F.col("cost") - 1
+    sure = matches.filter((F.col("unpriced") == 0) & (F.col("sides") == 2) & (F.round(margin, EDGE_PLACES) < 0))
+    rows = sure.select("id", margin.alias("margin"), F.explode("offers").alias("o"))
+    share = F.lit(stake) / (F.col("o.price") * (1 + F.col("margin")))
+    return rows.select("id", "o.result", "o.bookmaker", "o.price", F.round(share, 2).cast(MONEY).alias("stake"), "margin")

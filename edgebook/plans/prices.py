@@ -6,9 +6,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgebook.config import EXAMPLE_AS_OF
 from edgebook.operators import prices as PR
 from edgebook.operators import settlement as S
 from edgebook.operators import winning
+from edgebook.plans import sqlparts as P
 from edgebook.sources.tables import read_table
 
 
@@ -17,6 +19,11 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return PR.price_history(read_table(spark, root, "odds_polls"))
 
 
+def sure_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
+    """Upcoming matches that pay whatever happens, with the stake for each result."""
+    return PR.sure_bets(read_table(spark, root, "odds_polls"), as_of)
+
+
 #: Matches kicking off before this teach how often prices come true.
 LEARN_UNTIL = datetime(2026, 3, 14, tzinfo=timezone.utc)
 
@@ -58,3 +65,23 @@ history AS (
 PRICE_HISTORY_SQL = f"""
 WITH {PRICE_HISTORY_CTE}
 SELECT id, bookmaker, outcome, valid_from, valid_to, price, polls FROM history"""
+
+SURE_BETS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, seq DESC) AS rn
+                 FROM odds_polls WHERE polled_at <= {P.AS_OF_TZ})
+  WHERE rn = 1 AND {P.iso_utc('commence_time', True)} > {P.AS_OF} AND trim(home_team) <> trim(away_team)),
+{P.quotes_cte('latest')},
+named AS (
+  SELECT q.*, CASE WHEN trim(outcome) = trim(home_team) THEN 'home' WHEN trim(outcome) = trim(away_team) THEN 'away'
+                   WHEN lower(trim(outcome)) = 'draw' THEN 'draw' END AS result
+  FROM quotes q JOIN latest l ON l.seq = q.seq),
+best AS (
+  SELECT id, result, max(price) FILTER (WHERE price > 0) AS price,
+         arg_min(bookmaker, -price * 1000000000 + quote_pos) FILTER (WHERE price > 0) AS bookmaker
+  FROM named WHERE result IS NOT NULL GROUP BY id, result),
+margins AS (
+  SELECT id, sum(1 / price) - 1 AS margin FROM best GROUP BY id
+  HAVING count(*) = count(price) AND count(*) FILTER (WHERE result <> 'draw') = 2)
+SELECT b.id, result, bookmaker, price, CAST(round(250 / (price * (1 + margin)), 2) AS DECIMAL(18,2)) AS stake, margin
+FROM best b JOIN margins m ON m.id = b.id WHERE round(margin, 9) < 0"""
