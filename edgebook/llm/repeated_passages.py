@@ -120,7 +120,10 @@ def _later_windows(homes: int):
         owner = ids[text[order]]
         earliest = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
         late = order[owner > earliest]
-        return pa.concat_tables([known, _repeats_by_home(hashes[late], text[late], ids, tags, homes)])
+        found = pa.concat_tables([known, _repeats_by_home(hashes[late], text[late], ids, tags, homes)])
+        del blocks, hashes, text, order, owner, earliest, late
+        tw.give_back_memory()
+        return found
 
     return run
 

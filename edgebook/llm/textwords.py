@@ -8,6 +8,7 @@ in slices that end between words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,6 +160,17 @@ def hash_sequences(
     return rolled, owner
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later tasks, and idle ones would hold on to
+    what their largest piece took.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``PIECE_BYTES`` of text."""
     for batch in batches:
@@ -169,3 +181,4 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         bounds = [0, *(np.flatnonzero(np.diff(block)) + 1), len(lengths)]
         for low, high in zip(bounds, bounds[1:], strict=False):
             yield batch.slice(low, high - low)
+    give_back_memory()
