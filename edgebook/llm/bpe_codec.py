@@ -38,6 +38,8 @@ from edgebook.llm.tokenizer_files import (
 WORD = re.compile(rf" ?([{LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+)")
 #: Bytes of cached words after which a worker starts its cache anew.
 CACHE_BYTES = 64 << 20
+#: Text whose words are Python objects at one time.
+ENCODED_BYTES = 1 << 20
 #: What a cached word takes besides its letters and ids.
 ENTRY_BYTES = 200
 #: Longer words are merged one by one through a heap.
@@ -298,7 +300,8 @@ _codecs: dict[str, Codec] = {}
 def _encode(definition: str, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codecs.get(definition) or _codecs.setdefault(definition, Codec(definition))
-        for piece in tw.pieces(batches):
+        tw.give_back_memory()
+        for piece in tw.pieces(batches, size=ENCODED_BYTES):
             coded = codec.encode([text or "" for text in piece.column("text").to_pylist()])
             columns = {
                 "doc_id": piece.column("doc_id"),

@@ -171,13 +171,13 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``PIECE_BYTES`` of text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        block = np.maximum(np.cumsum(lengths) // PIECE_BYTES, np.arange(len(lengths)) // PIECE_ROWS)
+        block = np.maximum(np.cumsum(lengths) // size, np.arange(len(lengths)) // PIECE_ROWS)
         bounds = [0, *(np.flatnonzero(np.diff(block)) + 1), len(lengths)]
         for low, high in zip(bounds, bounds[1:], strict=False):
             yield batch.slice(low, high - low)
