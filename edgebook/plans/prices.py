@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from edgebook.config import EXAMPLE_AS_OF
+from edgebook.operators import leads
 from edgebook.operators import prices as PR
 from edgebook.operators import settlement as S
 from edgebook.operators import winning
@@ -24,6 +25,11 @@ def sure_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -
     return PR.sure_bets(read_table(spark, root, "odds_polls"), as_of)
 
 
+def bookmaker_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Which bookmakers move their prices first, who follows them, and how fast."""
+    return leads.bookmaker_leads(price_history(spark, root))
+
+
 #: Matches kicking off before this teach how often prices come true.
 LEARN_UNTIL = datetime(2026, 3, 14, tzinfo=timezone.utc)
 
@@ -66,6 +72,20 @@ PRICE_HISTORY_SQL = f"""
 WITH {PRICE_HISTORY_CTE}
 SELECT id, bookmaker, outcome, valid_from, valid_to, price, polls FROM history"""
 
+BOOKMAKER_LEADS_SQL = f"""
+WITH {PRICE_HISTORY_CTE},
+stepped_runs AS (SELECT *, lag(price) OVER (PARTITION BY id, bookmaker, outcome ORDER BY valid_from) AS old FROM history),
+moves AS (SELECT id, bookmaker, outcome, valid_from AS at, price > old AS up FROM stepped_runs WHERE old IS NOT NULL),
+pairs AS (
+  SELECT l.bookmaker AS leader, f.bookmaker AS follower, f.id, date_diff('microsecond', l.at, f.at) / 60000000 AS lag,
+         rank() OVER (PARTITION BY f.id, f.outcome, f.bookmaker, f.at ORDER BY l.at DESC) AS rk
+  FROM moves f JOIN moves l ON l.id = f.id AND l.outcome = f.outcome AND l.up = f.up AND l.bookmaker <> f.bookmaker
+       AND l.at < f.at AND l.at >= f.at - INTERVAL 24 HOUR),
+led AS (
+  SELECT leader, follower, count(*) AS answers, count(DISTINCT id) AS matches, avg(lag) AS mean_lag
+  FROM pairs WHERE rk = 1 GROUP BY leader, follower)
+SELECT l.*, coalesce(b.answers, 0) AS answers_back FROM led l LEFT JOIN led b ON b.leader = l.follower AND b.follower = l.leader"""
+
 SURE_BETS_SQL = f"""
 WITH latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, seq DESC) AS rn

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from edgebook.config import DEFAULT, EXAMPLE_AS_OF, BettingConfig
 from edgebook.functions.times import ts_literal
 from edgebook.operators import market as M
+from edgebook.operators import staking
 from edgebook.plans import sqlparts as P
 from edgebook.operators.outbox import pick_alerts as alert_rows
 from edgebook.operators.settlement import append_with_seq
@@ -75,6 +76,13 @@ def scan_value_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS
     return picks_of(load(spark, root), as_of).drop("poll_seq", "league_pos")
 
 
+def stake_budget(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -> DataFrame:
+    """The scan's picks, staked so that together they never exceed the money that isn't tied up."""
+    inputs = load(spark, root)
+    picks = picks_of(inputs, as_of).select("id", "outcome", "odds", "edge")
+    return staking.budget_stakes(picks, staking.free_money(inputs.ledger, inputs.coupons))
+
+
 def tracked_events(spark: SparkSession, root: str) -> DataFrame:
     polls = read_table(spark, root, "odds_polls").select("seq", "id", "sport")
     return M.tracked_events(polls, read_table(spark, root, "tracked_leagues")).select(
