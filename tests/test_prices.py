@@ -46,6 +46,27 @@ def test_a_hot_series_is_put_together_across_partitions(spark):
     assert sum(r.valid_to is None for r in found) == 1
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 23])
+def test_long_matches_run_like_short_ones(spark, partitions):
+    rows = []
+    for i in range(240):
+        quotes = [("x", "A", 2.0 + i // 7 % 2), ("y", "A", 3.0)] if i % 5 else [("y", "A", 3.0 + i % 2)]
+        rows += [(*(r := poll(i, 0, *quotes, id_="long" if i % 6 else "short"))[:2], utc(2024, 1, 1, i // 60, i % 60), *r[3:])]
+    polls = table(spark, "odds_polls", rows)
+    whole = sorted(map(tuple, PR.price_history(polls).select("id", "bookmaker", "valid_from", "price", "polls").collect()))
+    parts = PR.price_histories(polls, partitions=partitions, long_match=50)
+    assert [{r.id for r in part.select("id").distinct().collect()} for part in parts] == [{"short"}, {"long"}]
+    split = PR.price_history(polls, partitions=partitions, long_match=50)
+    assert sorted(map(tuple, split.select("id", "bookmaker", "valid_from", "price", "polls").collect())) == whole
+
+
+def test_short_matches_are_shuffled_once(spark):
+    """Quotes are many times the size of the polls they come in."""
+    polls = table(spark, "odds_polls", [poll(1, 0, ("x", "A", 2.0)), poll(2, 10, ("x", "A", 2.5))])
+    plan = PR.price_history(polls)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_chances_are_better_than_the_average(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     found = {(r.id, r.team): r for r in prices.win_probabilities(spark, root).collect()}
