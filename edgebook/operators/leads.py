@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +17,11 @@ _HOUR = 3_600_000_000
 def price_moves(history: DataFrame) -> DataFrame:
     """Every change of a series' price: when it happened (``at``) and whether it went ``up``.
 
-    A run of equal prices says what held from its start and up to its end.
-    Both sides of a change meet in one aggregation, so a long series is never
-    gathered in a task.
+    A change starts a run and goes by the run before it, so the runs of one
+    series meet. A history that lies by match already isn't moved for that.
     """
-    nothing = F.lit(None).cast("double")
-    sides = F.array(
-        F.struct(F.col("valid_from").alias("at"), nothing.alias("old"), F.col("price").alias("new")),
-        F.struct(F.col("valid_to").alias("at"), F.col("price").alias("old"), nothing.alias("new")),
-    )
-    changes = history.select(*SERIES, F.explode(sides).alias("s")).select(*SERIES, "s.*").filter("at is not null")
-    both = changes.groupBy(*SERIES, "at").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    return both.filter("old is not null and new is not null").select(*SERIES, "at", (F.col("new") > F.col("old")).alias("up"))
+    before = F.lag("price").over(Window.partitionBy(*SERIES).orderBy("valid_from"))
+    return history.select(*SERIES, F.col("valid_from").alias("at"), (F.col("price") > before).alias("up")).filter("up is not null")
 
 
 def answered_moves(moves: DataFrame, hours: int = REACTION_HOURS) -> DataFrame:
@@ -58,12 +53,13 @@ def answered_moves(moves: DataFrame, hours: int = REACTION_HOURS) -> DataFrame:
     return pairs.filter((F.col("leader") != F.col("follower")) & (F.col("lag") <= hours * _HOUR))
 
 
-def bookmaker_leads(history: DataFrame, hours: int = REACTION_HOURS) -> DataFrame:
+def bookmaker_leads(*histories: DataFrame, hours: int = REACTION_HOURS) -> DataFrame:
     """Per leader and follower: how often, in how many matches and how fast the one answers the other.
 
     ``answers_back`` counts the opposite direction: a true leader has few.
+    A history may come in parts that each hold whole matches.
     """
-    pairs = answered_moves(price_moves(history), hours)
+    pairs = reduce(DataFrame.unionByName, [answered_moves(price_moves(part), hours) for part in histories])
     by_match = pairs.groupBy("leader", "follower", "id").agg(F.count("*").alias("n"), F.sum("lag").alias("lag"))
     found = by_match.groupBy("leader", "follower").agg(
         F.sum("n").alias("answers"), F.count("*").alias("matches"), (F.sum("lag") / F.sum("n") / 60_000_000).alias("mean_lag")

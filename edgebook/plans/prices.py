@@ -27,7 +27,7 @@ def sure_bets(spark: SparkSession, root: str, as_of: datetime = EXAMPLE_AS_OF) -
 
 def bookmaker_leads(spark: SparkSession, root: str) -> DataFrame:
     """Which bookmakers move their prices first, who follows them, and how fast."""
-    return leads.bookmaker_leads(price_history(spark, root))
+    return leads.bookmaker_leads(*PR.price_histories(read_table(spark, root, "odds_polls")))
 
 
 #: Matches kicking off before this teach how often prices come true.

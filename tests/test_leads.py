@@ -1,9 +1,10 @@
 """Who moves a price first. All prices are made up."""
 
 import pytest
-from builders import utc
+from builders import table, utc
 
 from edgebook.operators.leads import answered_moves, bookmaker_leads, price_moves
+from edgebook.operators.prices import price_histories
 
 HISTORY = "id string, bookmaker string, outcome string, valid_from timestamp, valid_to timestamp, price double, polls bigint"
 
@@ -49,3 +50,9 @@ def test_long_histories_are_spread_over_spans(spark):
         wanted += [(book, follower, hour - t) for book, t in moves if earlier and t == max(earlier) and book != follower]
     found = answered_moves(price_moves(history(spark, *books))).collect()
     assert sorted((r.leader, r.follower, r.lag / 3_600_000_000) for r in found) == sorted(wanted)
+
+
+def test_prices_stay_where_their_match_lies(spark):
+    """Only a match's polls are moved, then its counts per pair of bookmakers."""
+    moves = answered_moves(price_moves(*price_histories(table(spark, "odds_polls", []))))
+    assert moves._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
