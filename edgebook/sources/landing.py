@@ -13,8 +13,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgebook.operators.ordered import running_totals
 from edgebook.operators.settlement import next_seq_base
@@ -52,26 +53,41 @@ def start_feed(spark: SparkSession, folder: str, *tables: str) -> Feed:
     return _commit(spark, folder, Feed(0, tables, ()))
 
 
-def write_responses(events: DataFrame, path: str) -> None:
-    """Write responses as files: one for each row of ``sport``, ``polled_at`` and ``events``, a list."""
+def write_responses(matches: DataFrame, path: str) -> None:
+    """Write responses as files, one for each ``sport`` and ``polled_at``.
+
+    Each row is a match: its ``event`` and its ``place`` in the response. A
+    match is a line of the array, so a long response is never held as a whole.
+    """
     moment = F.date_format(F.to_utc_timestamp("polled_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    text = events.select("sport", moment.alias("polled_at"), F.to_json("events").alias("value"))
-    text.write.mode("errorifexists").partitionBy("sport", "polled_at").text(path)
+    lines = matches.select("sport", moment.alias("polled_at"), "place", F.to_json("event").alias("text"))
+    order = Window.partitionBy("sport", "polled_at").orderBy("place")
+    opening = F.when(F.lag("place").over(order).isNull(), "[").otherwise(",")
+    closing = F.when(F.lead("place").over(order).isNull(), "]").otherwise("")
+    text = lines.select("sport", "polled_at", "place", F.concat(opening, "text", closing).alias("value"))
+    text = text.sortWithinPartitions("sport", "polled_at", "place").drop("place")
+    text.write.mode("errorifexists").partitionBy("sport", "polled_at").text(path, compression="gzip")
 
 
-def read_new_responses(spark: SparkSession, path: str, event_ddl: str) -> DataFrame:
-    """One row per response: its key and its ``events``. Unreadable, cut or empty files raise."""
+def read_new_responses(spark: SparkSession, path: str) -> DataFrame:
+    """One row per response: its key and its ``file``. Empty files raise."""
     raw = spark.read.schema("value string, sport string, polled_at string").text(path, wholetext=True)
     # A scan passes over files without a byte, which a crashed writer leaves.
     if len(raw.inputFiles()) > raw.count():
         raise ValueError(f"empty response in {path}")
-    events = F.from_json("value", f"array<struct<{event_ddl}>>", {"mode": "FAILFAST"})
-    parsed = raw.select(
-        "sport", F.col("polled_at").cast("timestamp").alias("polled_at"), F.sha2("value", 256).alias("content"), events.alias("events")
+    # A blank text would read as a response without matches.
+    nothing = F.raise_error(F.concat(F.lit("no JSON array in a response of "), "sport")).cast("string")
+    content = F.when(F.col("value").rlike(r"\S"), F.sha2("value", 256)).otherwise(nothing)
+    return raw.select(
+        "sport", F.col("polled_at").cast("timestamp").alias("polled_at"), content.alias("content"), F.col("_metadata.file_path").alias("file")
     )
-    # A blank text parses to null instead of failing.
-    nothing = F.raise_error(F.concat(F.lit("no JSON array in a response of "), "sport")).cast(parsed.schema["events"].dataType)
-    return parsed.withColumn("events", F.coalesce("events", nothing))
+
+
+def read_matches(spark: SparkSession, path: str, event_ddl: str) -> DataFrame:
+    """One row per match of the responses, with its ``file``; ``line`` counts up within a file. Unreadable or cut files raise."""
+    found = spark.read.schema(event_ddl).json(path, multiLine=True, mode="FAILFAST")
+    events = StructType.fromDDL(event_ddl).names
+    return found.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"), *events)
 
 
 def land_responses(spark: SparkSession, folder: str, table: str, path: str) -> Feed:
@@ -80,22 +96,25 @@ def land_responses(spark: SparkSession, folder: str, table: str, path: str) -> F
     Rows and manifest are committed together; a landing that fails leaves the feed as it was.
     """
     feed = current_feed(spark, folder)
+    if not spark.read.text(path).inputFiles():
+        return feed
     part = f"{folder}/landings/{feed.version + 1:012d}-{uuid.uuid4().hex}"
-    found = read_new_responses(spark, path, EVENTS[table]).dropDuplicates(_KEY)
+    found = read_new_responses(spark, path).groupBy(*_KEY).agg(F.min("file").alias("file"))
     if feed.manifests:
         found = found.join(spark.read.schema(MANIFEST).parquet(*feed.manifests), _KEY, "left_anti")
     found.write.parquet(f"{part}/responses")
     new = spark.read.parquet(f"{part}/responses")
     if new.isEmpty():
         return feed
-    sizes = new.select(*_KEY, F.size("events").alias("n"))
+    # The matches are kept as first read, since their lines number them. Only rows per response are joined to them.
+    read_matches(spark, path, EVENTS[table]).join(F.broadcast(new.select("file")), "file").write.parquet(f"{part}/matches")
+    matches = spark.read.parquet(f"{part}/matches")
+    sizes = matches.groupBy("file").agg(F.min("line").alias("start"), F.count("*").alias("n")).join(new, "file")
     placed = running_totals(sizes, [F.col(c) for c in ("polled_at", "sport", "content")], {"through": F.col("n")})
     landed = read_paths(spark, table, *feed.rows)
     first = next_seq_base(landed) + F.col("through") - F.col("n")
-    rows = new.join(placed.select(*_KEY, first.alias("first")), _KEY).select(
-        "sport", "polled_at", "first", F.posexplode("events").alias("place", "event")
-    )
-    typed = rows.select((F.col("first") + F.col("place")).alias("seq"), "sport", "polled_at", "event.*")
+    rows = matches.join(F.broadcast(placed.select("file", "sport", "polled_at", "start", first.alias("first"))), "file")
+    typed = rows.withColumn("seq", F.col("first") + F.col("line") - F.col("start"))
     typed.select(*landed.columns).write.parquet(f"{part}/rows")
     new.select(*_KEY).write.parquet(f"{part}/manifest")
     return _commit(spark, folder, Feed(feed.version + 1, (*feed.rows, f"{part}/rows"), (*feed.manifests, f"{part}/manifest")))

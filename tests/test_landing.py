@@ -66,3 +66,21 @@ def test_a_broken_response_fails_and_lands_nothing(spark, scratch, feed, broken)
     with pytest.raises(Exception):
         landing.land_responses(spark, feed, "odds_polls", f"{scratch}/arriving")
     assert [r.id for r in rows(spark, feed)] == ["old"]
+
+
+def test_long_responses_are_written_in_order_and_landed(spark, scratch, feed):
+    matches = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 's1', 's2') AS sport", "timestamp'2024-01-02 10:00:00' AS polled_at", "2999 - id AS place",
+        "named_struct('id', string(2999 - id), 'home_team', 'A\n]') AS event",
+    )
+    landing.write_responses(matches.repartition(7), f"{scratch}/arriving")
+    landing.land_responses(spark, feed, "odds_polls", f"{scratch}/arriving")
+    found = rows(spark, feed)[1:]
+    assert [(r.sport, int(r.id)) for r in found] == sorted(("s1" if (2999 - i) % 3 == 0 else "s2", i) for i in range(3000))
+    assert [r.seq for r in found] == list(range(42, 3042)) and {r.home_team for r in found} == {"A\n]"}
+
+
+def test_nothing_arriving_changes_nothing(spark, scratch, feed):
+    before = landing.current_feed(spark, feed)
+    landing.write_responses(spark.createDataFrame([], "sport string, polled_at timestamp, place int, event struct<id: string>"), f"{scratch}/none")
+    assert landing.land_responses(spark, feed, "odds_polls", f"{scratch}/none") == before
