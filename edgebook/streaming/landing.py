@@ -16,6 +16,10 @@ from edgebook.sources.feeds import typed_odds, typed_scores
 from edgebook.streaming.sources import table_stream, trigger_options
 
 
+#: A task keeps files open for this many leagues. Only with more would it sort its polls, nested lists and all, by league.
+OPEN_LEAGUES = 100
+
+
 def land(
     stream: DataFrame, out_path: str, checkpoint: str, partition_by: str | None = "sport",
     processing_time: str | None = None,
@@ -24,6 +28,8 @@ def land(
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    # The sink looks this up with every batch, so it stays set.
+    stream.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_LEAGUES)
     return writer.trigger(**trigger_options(processing_time)).start(out_path)
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+from builders import table, utc
 from compare import diff
 from pyspark.sql import functions as F
 
@@ -134,3 +135,14 @@ def test_streamed_settlements_append_after_the_ledger(spark, data_dir, scratch):
     new = out.filter("is_new")
     assert new.count() == settled.count() > 0
     assert new.agg(F.min("seq")).first()[0] > top
+
+
+def test_landing_keeps_files_open_instead_of_sorting_polls(spark, scratch):
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.unset(option)
+    leagues = [(i, f"league{i % 41:02}", utc(2024, 1, 1), f"m{i}", "TBD", "A", "B", []) for i in range(82)]
+    table(spark, "odds_polls", leagues).coalesce(1).write.parquet(f"{scratch}/polls")
+    _drain(landing.land_odds(spark, read_stream(spark, f"{scratch}/polls", "odds_polls"), f"{scratch}/out", f"{scratch}/state"))
+    landed = spark.read.parquet(f"{scratch}/out")
+    assert sorted((r.seq, r.sport) for r in landed.select("seq", "sport").collect()) == [row[:2] for row in leagues]
+    assert int(spark.conf.get(option)) >= 41
