@@ -15,23 +15,27 @@ kick-off text (Z or +00:00 form); polls with junk or offset-less kick-offs do
 not count. Outcome names are matched after trimming and lower-casing, since
 feeds spell the same team with stray spaces or another case.
 
-Plan shape: every pre-kick-off poll's quotes are unnested and reduced to one
-row per poll and outcome before anything is shuffled; all quotes of a poll sit
-in one row, so the map-side partial aggregation already finishes that
-reduction and only small rows move. The latest poll per match and outcome (or
-per match and bookmaker) is then a partial ``max_by`` aggregation, so a match
-polled very often never lands whole in one task and the nested bookmaker
-lists are never shuffled or joined.
+Plan shape of the closing prices: every pre-kick-off poll's quotes are unnested
+and reduced to one row per poll and outcome before anything is shuffled; all
+quotes of a poll sit in one row, so the map-side partial aggregation already
+finishes that reduction and only small rows move. The latest poll per match and
+outcome is then a partial ``max_by`` aggregation. Closing markets per bookmaker
+keep most of what a poll lists, so there the polls are cut down and shuffled
+first (:func:`closing_markets`). Either way, a match polled very often never
+lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgebook.config import DEFAULT, LOSS, WIN
 from edgebook.functions.times import parse_iso_utc
 from edgebook.operators.market import kickoff, quote_rows
+from edgebook.operators.prices import LONG_MATCH
 from edgebook.operators.settlement import dedupe_coupons
 
 
@@ -136,68 +140,79 @@ def _first_market(b: Column, market: str) -> Column:
     return F.get(F.filter(F.coalesce(b["markets"], F.array()), lambda m: m["key"] == F.lit(market)), 0)["outcomes"]
 
 
-def bookmaker_markets(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
-    """One row per pre-kick-off poll and listed bookmaker whose market is complete.
+def with_their_match(polls: DataFrame, long_match: int = LONG_MATCH) -> DataFrame:
+    """The polls of a match in one place, or in many places if it has more than ``long_match``."""
+    long = polls.groupBy("id").count().filter(F.col("count") > long_match).select("id", F.lit(True).alias("_long"))
+    if long.isEmpty():
+        return polls.repartition("id")
+    dealt = polls.join(F.broadcast(long), "id", "left")
+    return dealt.repartition("id", F.when(F.col("_long"), F.col("seq"))).drop("_long")
+
+
+def closing_markets(
+    polls: DataFrame, keep: Callable[[Column], Column], market: str = DEFAULT.market, long_match: int = LONG_MATCH
+) -> DataFrame:
+    """Per bookmaker and match its closing market: the league (``sport``) and what ``keep`` makes of its outcomes (``kept``).
+
+    It is taken from the latest pre-kick-off poll in which the bookmaker lists
+    a complete market, from the first listing when it appears twice there. A
+    market is complete when it lists at least two outcomes and every price is
+    positive.
 
-    A market is complete when it lists at least two outcomes and every price
-    is positive; its overround is ``sum(1 / price) - 1``. The bookmaker's
-    position in the poll is kept so that a bookmaker listed twice counts once.
+    Where polls are read, each is only cut down to what is kept, row by row.
+    Listings are unnested and compared behind the shuffle, so the memory of a
+    task follows the size of a partition and not that of a file.
     """
-    books = pre_kickoff(polls).select(
-        "seq", "id", "sport", "polled_at",
-        F.posexplode(F.coalesce(F.col("bookmakers"), F.array())).alias("book_pos", "b"),
+    listed = F.transform(
+        F.coalesce("bookmakers", F.array()),
+        lambda b: F.struct(b["key"].alias("bookmaker"), _first_market(b, market).alias("outcomes")),
     )
-    outs = _first_market(F.col("b"), market)
-    complete = (F.size(outs) >= 2) & F.forall(outs, lambda o: F.coalesce(o["price"] > 0, F.lit(False)))
-    inverse_sum = F.aggregate(outs, F.lit(0.0), lambda acc, o: acc + 1.0 / o["price"])
-    return books.filter(complete).select(
-        "seq", "id", "sport", "polled_at", "book_pos",
-        F.col("b.key").alias("bookmaker"),
-        F.size(outs).alias("outcomes"),
-        (inverse_sum - 1.0).alias("overround"),
-        outs.alias("quotes"),
+    complete = F.filter(listed, lambda m: (F.size(m["outcomes"]) >= 2) & F.forall(m["outcomes"], lambda o: F.coalesce(o["price"] > 0, F.lit(False))))
+    kept = F.transform(complete, lambda m: F.struct(m["bookmaker"].alias("bookmaker"), keep(m["outcomes"]).alias("kept")))
+    light = pre_kickoff(polls).select("id", "seq", "polled_at", "sport", kept.alias("books"))
+    # An inner unnesting would have every list built twice, first to drop polls without any.
+    books = with_their_match(light, long_match).select("id", "seq", "polled_at", "sport", F.posexplode_outer("books").alias("pos", "b"))
+    latest = books.filter(F.col("b").isNotNull()).groupBy("id", F.col("b.bookmaker").alias("bookmaker")).agg(
+        F.max_by(F.struct("sport", "b.kept"), F.struct("polled_at", "seq", -F.col("pos"))).alias("m")
     )
+    return latest.select("id", "bookmaker", "m.sport", "m.kept")
 
 
-def bookmaker_margin(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
+def bookmaker_margin(polls: DataFrame, market: str = DEFAULT.market, long_match: int = LONG_MATCH) -> DataFrame:
     """Per bookmaker and league: mean, lowest and highest overround of its closing markets.
 
-    Each bookmaker's market per match is taken from the latest pre-kick-off
-    poll in which that bookmaker lists a complete market (its first listing
-    when it appears twice); the league is that poll's league key.
+    A market's overround is ``sum(1 / price) - 1``. See :func:`closing_markets`
+    for which market closes; the league is that poll's league key.
     """
-    markets = bookmaker_markets(polls, market)
-    latest = markets.groupBy("bookmaker", "id").agg(
-        F.max_by(F.struct("sport", "overround"), F.struct("polled_at", "seq", -F.col("book_pos"))).alias("m")
-    )
-    return latest.groupBy("bookmaker", F.col("m.sport").alias("sport")).agg(
+    def overround(outcomes: Column) -> Column:
+        return F.aggregate(outcomes, F.lit(0.0), lambda acc, o: acc + 1.0 / o["price"]) - 1.0
+
+    return closing_markets(polls, overround, market, long_match).groupBy("bookmaker", "sport").agg(
         F.count("*").alias("matches"),
-        F.avg("m.overround").alias("mean_overround"),
-        F.min("m.overround").alias("min_overround"),
-        F.max("m.overround").alias("max_overround"),
+        F.avg("kept").alias("mean_overround"),
+        F.min("kept").alias("min_overround"),
+        F.max("kept").alias("max_overround"),
     )
 
 
-def bookmaker_best_price_share(polls: DataFrame, market: str = DEFAULT.market) -> DataFrame:
+def bookmaker_best_price_share(polls: DataFrame, market: str = DEFAULT.market, long_match: int = LONG_MATCH) -> DataFrame:
     """Per bookmaker and league: how many closing quotes it gave and how many were the best price.
 
     Each bookmaker's closing market per match is chosen as in
     :func:`bookmaker_margin`; an outcome's best price is the highest among
     all bookmakers' closing markets of that match (outcome names matched
     trimmed and lower-cased). Ties count as best for every bookmaker that
-    quotes the top price. Only light quote rows are shuffled: one per
-    bookmaker, match and outcome.
+    quotes the top price.
     """
-    markets = bookmaker_markets(polls, market)
-    latest = markets.groupBy("bookmaker", "id").agg(
-        F.max_by(F.struct("sport", "quotes"), F.struct("polled_at", "seq", -F.col("book_pos"))).alias("m")
-    )
-    quotes = latest.select("bookmaker", "id", F.col("m.sport").alias("sport"), F.explode("m.quotes").alias("q")).select(
-        "bookmaker", "id", "sport", outcome_key("q.name").alias("outcome_key"), F.col("q.price").alias("price")
-    )
-    best = quotes.groupBy("id", "outcome_key").agg(F.max("price").alias("best_price"))
-    judged = quotes.join(best, ["id", "outcome_key"], "inner")
-    agg = judged.groupBy("bookmaker", "sport").agg(
+    def prices(outcomes: Column) -> Column:
+        return F.transform(outcomes, lambda o: F.struct(o["name"].alias("name"), o["price"].alias("price")))
+
+    latest = closing_markets(polls, prices, market, long_match)
+    quotes = latest.select("id", "bookmaker", "sport", F.explode("kept").alias("q")).select(
+        "id", "bookmaker", "sport", outcome_key("q.name").alias("outcome_key"), "q.price"
+    ).filter(F.col("outcome_key").isNotNull())
+    best = F.max("price").over(Window.partitionBy("id", "outcome_key"))
+    agg = quotes.withColumn("best_price", best).groupBy("bookmaker", "sport").agg(
         F.count("*").alias("quotes"),
         F.count_if(F.col("price") == F.col("best_price")).alias("best_quotes"),
     )

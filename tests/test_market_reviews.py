@@ -101,6 +101,28 @@ def test_bookmaker_margin(spark):
     assert share == {"bookA": (4, 3, 0.75), "bookB": (2, 1, 0.5)}
 
 
+def test_closing_listings_are_compared_behind_the_shuffle(spark):
+    """Unnested, a file's listings are many times its size: where it is read, no task may gather them."""
+    polls = table(spark, "odds_polls", [_poll(1, "m1", utc(2024, 1, 15, 10), [_book("bookA", ("H", 2.0), ("A", 2.0))])])
+    for review in (C.bookmaker_margin, C.bookmaker_best_price_share):
+        plan = review(polls)._jdf.queryExecution().executedPlan().toString()
+        where_read = plan[plan.rindex("Exchange "):]
+        assert not any(step in where_read for step in ("Sort", "Aggregate", "Window", "Generate"))
+
+
+def test_long_matches_close_like_short_ones(spark):
+    polls = table(spark, "odds_polls", [
+        _poll(10 * m + i, f"m{m}", utc(2024, 1, 15, 10, i // 2), [
+            _book(f"book{b}", ("H", 1.5 + (i * b + m) % 7 / 10), ("A", 2.0 + i / 10)) for b in range(4) if i % (b + 2)
+        ], sport=f"soccer_{i % 2}")
+        for m in range(3) for i in range(9 if m else 3)
+    ])
+    for review in (C.bookmaker_margin, C.bookmaker_best_price_share):
+        whole, split = (sorted(map(tuple, review(polls, long_match=n).collect())) for n in (100, 5))
+        assert len(whole) > 4 and [r[:2] for r in split] == [r[:2] for r in whole]
+        assert [r[2:] for r in split] == [pytest.approx(r[2:]) for r in whole]
+
+
 def test_league_drawdown(spark):
     ledger = table(spark, "bet_ledger", [
         ledger_row(0, "soccer_x", 250.0, None, 100.0, "WIN", "2024-01-01T10:00:00Z"),
