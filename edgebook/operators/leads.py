@@ -24,26 +24,35 @@ def price_moves(history: DataFrame) -> DataFrame:
     return history.select(*SERIES, F.col("valid_from").alias("at"), (F.col("price") > before).alias("up")).filter("up is not null")
 
 
-def answered_moves(moves: DataFrame, hours: int = REACTION_HOURS) -> DataFrame:
+def answered_moves(moves: DataFrame, hours: int = REACTION_HOURS, spread: bool = True) -> DataFrame:
     """Each move with the move of another bookmaker that it answers: ``leader``, ``follower``, ``id``, ``lag`` in microseconds.
 
     That is the latest earlier one in the same direction, if it isn't too old;
     of several bookmakers at that moment, each is answered.
 
-    Moves are first put together by moment. Each span of ``hours`` then looks
-    at its own moments and those of the span before, so a match with a long
-    history is spread over many tasks.
+    Moves are first put together by moment. With ``spread``, each span of
+    ``hours`` then looks at its own moments and those of the span before, so a
+    match with a long history is spread over many tasks. Without, a match's moves
+    are sorted once and each is held once, which suits matches that fit into a task.
     """
-    moment = moves.groupBy("id", "outcome", "up", "at").agg(F.sort_array(F.collect_set("bookmaker")).alias("books"))
-    span = F.floor(F.unix_micros("at") / F.lit(hours * _HOUR))
-    seen = moment.withColumn("own", span).withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
-    order = Window.partitionBy("id", "outcome", "up", "span").orderBy("at")
+    series = ["id", "outcome", "up"]
+    at_once = Window.partitionBy(*series, "at").orderBy("bookmaker")
+    books = F.collect_set("bookmaker").over(at_once.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moment = moves.filter("at is not null").select(*series, "at", F.sort_array(books).alias("books"), F.row_number().over(at_once).alias("nth"))
+    seen = moment.filter("nth = 1").drop("nth")
+    if spread:
+        seen = seen.withColumn("own", F.floor(F.unix_micros("at") / F.lit(hours * _HOUR)))
+        seen = seen.withColumn("span", F.explode(F.array("own", F.col("own") + 1)))
+        series.append("span")
+    order = Window.partitionBy(*series).orderBy("at")
     # A bookmaker who moved alone can't answer that moment, nor those just before at which it moved alone as well.
     alone = F.when(F.size("books") == 1, F.col("books")[0])
     seen = seen.withColumn("alone", alone).withColumn("before", F.lag(F.struct("at", "books", "alone")).over(order))
     other = F.when(F.col("alone").isNull() | ~F.col("before.alone").eqNullSafe(F.col("alone")), F.col("before"))
     seen = seen.withColumn("other", F.last(other, ignorenulls=True).over(order))
-    seen = seen.withColumn("before_other", F.lag("other").over(order)).filter("own = span")
+    seen = seen.withColumn("before_other", F.lag("other").over(order))
+    if spread:
+        seen = seen.filter("own = span")
 
     follower = seen.select("id", "at", "before", "before_other", F.explode("books").alias("follower"))
     answered = F.when(F.col("before.alone") == F.col("follower"), F.col("before_other")).otherwise(F.col("before"))
@@ -57,9 +66,11 @@ def bookmaker_leads(*histories: DataFrame, hours: int = REACTION_HOURS) -> DataF
     """Per leader and follower: how often, in how many matches and how fast the one answers the other.
 
     ``answers_back`` counts the opposite direction: a true leader has few.
-    A history may come in parts that each hold whole matches.
+    A history may come in parts that each hold whole matches. Those of the first
+    part must fit into a task each; the others are spread over many.
     """
-    pairs = reduce(DataFrame.unionByName, [answered_moves(price_moves(part), hours) for part in histories])
+    answered = [answered_moves(price_moves(part), hours, spread=k > 0) for k, part in enumerate(histories)]
+    pairs = reduce(DataFrame.unionByName, answered)
     by_match = pairs.groupBy("leader", "follower", "id").agg(F.count("*").alias("n"), F.sum("lag").alias("lag"))
     found = by_match.groupBy("leader", "follower").agg(
         F.sum("n").alias("answers"), F.count("*").alias("matches"), (F.sum("lag") / F.sum("n") / 60_000_000).alias("mean_lag")
