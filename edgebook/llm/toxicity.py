op6_document_toxicity sorts features instead of hashing them first

Symptom: op6_document_toxicity takes far more Python CPU than reading the texts' words.
Evidence: three quarters of the feature time went into np.unique, which puts every feature into a hash table before it sorts them: 15 of 20 seconds for 41 MB of text.
Fix: features are sorted and repeats dropped from the sorted list. Scoring first leaves out features whose weight is zero, as they add nothing.
Effect: at 0.6 GB of input CPU 800 -> 380 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6025 -> 1800 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 126 -> 37 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 400 -> 248 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -37,8 +37,11 @@ SHARDS, ROUNDS = 4, 10
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 6.0, 0.0
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct feature places of each text, the text of each); place 0 is the offset."""
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct feature places of each text, the text of each); place 0 is the offset.
+
+    With ``wanted``, which says so for every place, only the wanted ones.
+    """
     words, counts = tw.hash_words(texts, tw.ALPHANUMERIC_FOLDED)
     text = np.repeat(np.arange(len(counts)), counts)
     hashed, owner = [words], [text]
@@ -52,7 +55,13 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places = (np.concatenate(hashed) >> np.uint64(44)).astype(np.int64) % (FEATURES - 1) + 1
     places = np.concatenate([places, np.zeros(len(counts), dtype=np.int64)])
     owner = np.concatenate([*owner, np.arange(len(counts))])
-    both = np.unique(owner * FEATURES + places)
+    if wanted is not None:
+        among = wanted[places]
+        places, owner = places[among], owner[among]
+    # np.unique would hash the values before it sorts them, which takes far longer than sorting them all.
+    both = owner * FEATURES + places
+    both.sort()
+    both = both[np.diff(both, prepend=-1) > 0]
     return both % FEATURES, both // FEATURES
 
 
@@ -156,8 +165,10 @@ def _score(places: np.ndarray, weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(FEATURES, dtype=np.float64)
         table[places] = weights
+        # The other weights are zero and add nothing to a text's total.
+        weighty = table != 0
         for piece in tw.pieces(batches):
-            found, owner = text_features(piece.column("text"))
+            found, owner = text_features(piece.column("text"), weighty)
             total = np.bincount(owner, table[found], minlength=piece.num_rows)
             scores = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])

@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -134,6 +135,19 @@ def test_toxic_words_of_few_texts_are_learnt(spark):
     assert all(scores[i] > scores[10] + 0.1 for i in range(10))
 
 
+def test_wanted_features_are_found_alone():
+    texts = pa.array([*ODD_TEXTS, "Alfa alfa vita", "alfa vita", None])
+    places, owner = toxicity.text_features(texts)
+    found = list(zip(owner.tolist(), places.tolist(), strict=True))
+    assert found == sorted(set(found)) and [i for i, place in found if place == 0] == list(range(len(texts)))
+    assert (places[owner == 0] == [0]).all() and (places[owner == len(texts) - 1] == [0]).all()
+    wanted = np.zeros(toxicity.FEATURES, dtype=bool)
+    assert toxicity.text_features(texts, wanted)[0].size == 0
+    wanted[places[::3]] = True
+    some = toxicity.text_features(texts, wanted)
+    assert list(zip(some[1].tolist(), some[0].tolist(), strict=True)) == [(i, place) for i, place in found if wanted[place]]
+
+
 def test_packed_places_read_back():
     for places in ([0], [0, 1, 255, 256, 70_000, toxicity.FEATURES - 1]):
         assert toxicity.unpack_places(toxicity.pack_places(np.array(places))).tolist() == places
